@@ -1,0 +1,11 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+
+Each query's SQL lives beside its plan module as a ``*_SQL`` constant; this
+module only gathers them by query name for tests and external checks.
+"""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
