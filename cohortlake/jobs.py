@@ -478,3 +478,49 @@ def strict_parse_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_time_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event time formats, their share, and whether silver parses them."""
     return profiling.event_time_format_profile(_lake(spark, data_dir).bronze_events)
+
+
+# -- identity and propensity --------------------------------------------------
+def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User ids linked through shared emails or CRM ids, transitively."""
+    from cohortlake.plans import identity
+    from cohortlake.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    lk = _lake(spark, data_dir)
+    return identity.duplicate_account_clusters(lk.silver_users, lk.policy("raw_users"))
+
+
+def paid_conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood to pay from signup attributes and first-48-hour behaviour, with a fixed holdout."""
+    from cohortlake.plans import propensity
+
+    lk = _lake(spark, data_dir)
+    features = propensity.propensity_features(
+        lk.silver_events, lk.silver_users, lk.user_exposures, lk.settings, lk.policy("raw_users"), hot=lk.hot_event_users
+    )
+    return propensity.paid_conversion_propensity(features, lk.per_user_metrics)
+
+
+# -- stored pipeline runs -----------------------------------------------------
+def _store(spark: SparkSession, name: str):
+    from cohortlake.session import warehouse_dir
+    from cohortlake.sources.store import TableStore
+
+    return TableStore(spark, f"{warehouse_dir(spark)}/{name}")
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild bronze, silver and gold into the warehouse and return gold as written."""
+    from cohortlake.plans import refresh
+
+    lk = _lake(spark, data_dir)
+    return refresh.full_refresh(spark, lk.raw, _store(spark, "lifecycle"), lk.settings)
+
+
+def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild bronze and silver into the warehouse; row count of each written table."""
+    from cohortlake.plans import refresh
+
+    lk = _lake(spark, data_dir)
+    return refresh.silver_refresh(spark, lk.raw, _store(spark, "lifecycle"), lk.settings)

@@ -20,11 +20,20 @@ from cohortlake.sources.raw import read_all_raw
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], settings: Settings | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: dict[str, DataFrame],
+        settings: Settings | None = None,
+        row_bounds: dict[str, int] | None = None,
+    ):
         use_utc(spark)
         self.spark = spark
         self.raw = raw
         self.settings = settings or Settings()
+        if row_bounds is not None:
+            # Known upper bounds of the raw row counts (for example of a superset).
+            self.__dict__["raw_counts"] = dict(row_bounds)
 
     @classmethod
     def from_folder(

@@ -15,9 +15,9 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the cluster names it.
 
-    Uses the SparkContext's checkpoint folder, else ``spark.checkpoint.dir``.
-    Raises when neither is set: a machine-local fallback would not survive
-    the loss of an executor.
+    Uses the SparkContext's checkpoint folder, else ``spark.checkpoint.dir``,
+    else a ``_checkpoints`` folder under the session's warehouse (never a
+    machine-local temporary folder).
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -27,9 +27,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        configured = warehouse_dir(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
