@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlake.config import Settings
 from cohortlake.operators.joins import JoinPolicy, hot_keys
@@ -52,7 +53,12 @@ class Lake:
         cannot have more rows than the raw rows it came from), which decides
         whether a side may be broadcast.
         """
-        return {name: df.count() for name, df in self.raw.items()}
+        parts = [df.select(F.lit(name).alias("table")) for name, df in self.raw.items()]
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        counts = {row["table"]: row["count"] for row in union.groupBy("table").count().collect()}
+        return {name: counts.get(name, 0) for name in self.raw}
 
     def policy(self, *raw_names: str) -> JoinPolicy:
         """Join policy for a per-user side derived from the named raw inputs."""

@@ -30,6 +30,7 @@ from cohortlake.functions.times import (
     us_date_or_null,
     week_start,
 )
+from cohortlake.operators.columns import with_columns_once
 from cohortlake.operators.joins import JoinPolicy, keyed_join
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_type", "event_ts", "session_id", "event_date")
@@ -58,12 +59,11 @@ def parsed_events(
 ) -> DataFrame:
     """Events with an id and a user, and their time parsed (NULL when unparseable)."""
     etype = F.col("event_type") if event_type is None else event_type(F.col("event_type"))
-    return bronze.where(not_blank("event_id") & not_blank("user_id")).select(
-        "event_id",
-        "user_id",
-        etype.alias("event_type"),
-        parse(F.col("event_ts")).alias("event_ts"),
-        "session_id",
+    kept = bronze.where(not_blank("event_id") & not_blank("user_id"))
+    # The time parse is the costliest expression per row; compute it once so
+    # the plausibility filter that follows does not re-evaluate it.
+    return with_columns_once(
+        kept, ["event_id", "user_id"], {"event_type": etype, "event_ts": parse(F.col("event_ts")), "session_id": F.col("session_id")}
     )
 
 
@@ -108,9 +108,9 @@ def silver_events(
 # -- users and attribution ----------------------------------------------------
 def valid_users(bronze_users: DataFrame) -> DataFrame:
     """User rows with a non-blank id and their signup instant (malformed text fails the job)."""
-    return bronze_users.where(not_blank("user_id")).withColumn(
-        "signup_at", strict_timestamp("signup_date", "signup_date")
-    )
+    kept = bronze_users.where(not_blank("user_id"))
+    others = [c for c in kept.columns]
+    return with_columns_once(kept, others, {"signup_at": strict_timestamp("signup_date", "signup_date")})
 
 
 def earliest_prior_click(

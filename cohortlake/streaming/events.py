@@ -8,14 +8,15 @@ Exactly-once output:
 
 * ``ingest_event_files`` appends to a Parquet file sink, whose commit log
   makes each micro-batch visible exactly once.
-* The other jobs write through ``foreachBatch`` with idempotent merges: the
-  silver upsert keeps the smallest event_id per key (a replayed batch changes
-  nothing), and count tables replace the contribution of their batch id.
-
-Lateness: cleaned events are bounded to plausible times *before* the
-watermark, so far-future clock faults never advance it; the watermark delay
-(default four days) exceeds the lateness of the feed, so no valid row is
-dropped.
+* The other jobs write through ``foreachBatch`` with idempotent merges into
+  published tables: the silver upsert keeps the smallest event_id per key (a
+  replayed batch changes nothing), count tables recount the windows a batch
+  touched, and first activations keep a per-user minimum.
+
+Lateness: no job drops a row for arriving late.  Deduplication state is the
+published silver table itself, which keeps every key for as long as the table
+exists (far beyond the feed's few days of lateness), and plausibility bounds
+come from the run clock, never from the arrival order.
 """
 
 from __future__ import annotations
@@ -38,11 +39,6 @@ def read_event_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet"
     return reader.load(source_dir)
 
 
-def cleaned_stream(raw: DataFrame, settings: Settings, lateness: str) -> DataFrame:
-    """Silver cleaning of a raw event stream, bounded before the watermark."""
-    return silver.plausible(silver.parsed_events(raw), settings).withWatermark("event_ts", lateness)
-
-
 def _run(writer) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -61,64 +57,76 @@ def ingest_event_files(
     return spark.read.parquet(target_dir)
 
 
+def upsert_event_batch(store: TableStore, raw_batch: DataFrame, settings: Settings) -> DataFrame:
+    """Merge one micro-batch of raw events into the published silver events table.
+
+    The table itself is the deduplication state: the new version keeps, per
+    (user_id, event_type, event_ts), the smallest event_id over the table and
+    the batch.  That is exact for any lateness (a late row is merged like any
+    other, never dropped) and idempotent, so a replayed batch changes nothing.
+    Returns the batch's cleaned rows.
+    """
+    cleaned = silver.plausible(silver.parsed_events(raw_batch), settings)
+    merged = cleaned
+    if store.exists("silver_events"):
+        current = store.read("silver_events").select("event_id", "user_id", "event_type", "event_ts", "session_id")
+        merged = current.unionByName(cleaned)
+    store.replace("silver_events", silver.deduplicate_events(merged))
+    return cleaned
+
+
 def stream_silver_events(
     spark: SparkSession,
     source_dir: str,
     store: TableStore,
     checkpoint: str,
     settings: Settings | None = None,
-    lateness: str = "4 days",
     max_files: int | None = None,
 ) -> DataFrame:
-    """Maintain silver events from the raw stream by upserting each batch's updated keys."""
+    """Maintain silver events from the raw event stream, one idempotent upsert per micro-batch."""
     settings = settings or Settings()
-    cleaned = cleaned_stream(read_event_stream(spark, source_dir, max_files=max_files), settings, lateness)
-    best = cleaned.groupBy(*EVENT_KEY).agg(F.min(F.struct("event_id", "session_id")).alias("_kept")).select(
-        F.col("_kept.event_id").alias("event_id"), "user_id", "event_type", "event_ts",
-        F.col("_kept.session_id").alias("session_id"),
-    )
+    raw = read_event_stream(spark, source_dir, max_files=max_files)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if store.exists("silver_events"):
-            current = store.read("silver_events").select("event_id", "user_id", "event_type", "event_ts", "session_id")
-            batch = current.unionByName(batch)
-        store.replace("silver_events", silver.deduplicate_events(batch))
+        upsert_event_batch(store, batch, settings)
 
-    _run(best.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    _run(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
     return store.read("silver_events")
 
 
-def _replace_batch_rows(store: TableStore, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Idempotently set this batch's contribution: drop rows of the same batch id, add the new ones."""
-    tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if store.exists(table):
-        tagged = store.read(table).where(F.col("batch_id") != batch_id).unionByName(tagged)
-    store.replace(table, tagged)
-
-
 def stream_hourly_event_counts(
     spark: SparkSession,
     source_dir: str,
     store: TableStore,
     checkpoint: str,
     settings: Settings | None = None,
-    lateness: str = "4 days",
     max_files: int | None = None,
 ) -> DataFrame:
-    """Count deduplicated events per UTC hour and event type; late rows update their window."""
-    settings = settings or Settings()
-    cleaned = cleaned_stream(read_event_stream(spark, source_dir, max_files=max_files), settings, lateness)
-    first_seen = cleaned.dropDuplicates(EVENT_KEY)
+    """Silver events per UTC hour and event type, kept current as the stream arrives.
 
-    def add_counts(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.date_trunc("hour", "event_ts").alias("window_start"), "event_type").agg(
+    Each micro-batch is merged into silver events; then only the hour windows
+    the batch touched are recounted from that table and replaced in the counts
+    table, so a row arriving days late updates its own window.  Both steps are
+    idempotent, so a replayed batch leaves the same tables.
+    """
+    settings = settings or Settings()
+    raw = read_event_stream(spark, source_dir, max_files=max_files)
+    hour = F.date_trunc("hour", "event_ts")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        cleaned = upsert_event_batch(store, batch, settings)
+        touched = cleaned.select(hour.alias("window_start")).distinct()
+        events = store.read("silver_events").withColumn("window_start", hour)
+        recount = events.join(touched, "window_start", "left_semi").groupBy("window_start", "event_type").agg(
             F.count(F.lit(1)).alias("events")
         )
-        _replace_batch_rows(store, "hourly_event_counts_log", counts, batch_id)
+        if store.exists("hourly_event_counts"):
+            kept = store.read("hourly_event_counts").join(touched, "window_start", "left_anti")
+            recount = kept.unionByName(recount)
+        store.replace("hourly_event_counts", recount)
 
-    _run(first_seen.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(add_counts))
-    log = store.read("hourly_event_counts_log")
-    return log.groupBy("window_start", "event_type").agg(F.sum("events").cast("long").alias("events"))
+    _run(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update))
+    return store.read("hourly_event_counts")
 
 
 def stream_activation_counts(
