@@ -347,6 +347,331 @@ PRE_SIGNUP_SHARE_BY_TYPE_SQL = _query(
     "WHERE signup_at IS NOT NULL GROUP BY user_id) s ON e.user_id = s.user_id GROUP BY e.event_type"
 )
 
+
+def _us_time(x: str) -> str:
+    t = _trim(x)
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?)?') "
+        f"THEN coalesce(try_strptime({t}, '%m/%d/%Y %H:%M:%S'), try_strptime({t}, '%m/%d/%Y %H:%M'), "
+        f"try_strptime({t}, '%m/%d/%Y')) END)"
+    )
+
+
+def _silver_events_variant(time_expr: str, type_expr: str) -> str:
+    return _query(
+        "SELECT event_id, user_id, event_type, event_ts, session_id, CAST(event_ts AS DATE) AS event_date FROM ("
+        "SELECT *, row_number() OVER (PARTITION BY user_id, event_type, event_ts ORDER BY event_id, session_id NULLS FIRST) AS rn "
+        f"FROM (SELECT event_id, user_id, {type_expr} AS event_type, session_id, {time_expr} AS event_ts FROM raw_events "
+        f"WHERE NOT {_blank('event_id')} AND NOT {_blank('user_id')}) "
+        f"WHERE event_ts > {FLOOR} AND event_ts <= {AS_OF}) WHERE rn = 1"
+    )
+
+
+_STATS = (
+    "SELECT count(*) AS n, CAST(sum(activated) AS BIGINT) AS act, CAST(sum(started_trial) AS BIGINT) AS trials, "
+    "CAST(sum(paid) AS BIGINT) AS paid, min(activated) AS min_a, max(activated) AS max_a, min(retained_7d) AS min_r, "
+    "max(retained_7d) AS max_r, min(paid) AS min_p, max(paid) AS max_p, "
+    "CAST(sum(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS nu, "
+    "CAST(sum(CASE WHEN activated IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS na, "
+    "CAST(sum(CASE WHEN retained_7d IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS nr, "
+    "CAST(sum(CASE WHEN paid IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS np, "
+    "count(DISTINCT quickstart_exposed) AS qd, min(quickstart_exposed) AS qmin, max(quickstart_exposed) AS qmax "
+    "FROM gold_user_metrics"
+)
+_FUNNEL_CHECK = "CHECK — Users may skip steps (non-linear funnel)"
+_CHECK_SELECTS = {
+    "check_metric_range": (
+        "SELECT 'Metric Range Check' AS test_name, min_a AS min_activated, max_a AS max_activated, "
+        "min_r AS min_retained, max_r AS max_retained, min_p AS min_paid, max_p AS max_paid, "
+        "CASE WHEN min_a >= 0 AND max_a <= 1 AND min_r >= 0 AND max_r <= 1 AND min_p >= 0 AND max_p <= 1 "
+        "THEN 'PASS' ELSE 'FAIL' END AS status FROM stats"
+    ),
+    "check_not_null": (
+        "SELECT 'NULL Check - Key Columns' AS test_name, nu AS null_user_id, na AS null_activated, "
+        "nr AS null_retained, np AS null_paid, CASE WHEN coalesce(nu, 0) + coalesce(na, 0) + coalesce(nr, 0) "
+        "+ coalesce(np, 0) = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM stats"
+    ),
+    "check_funnel_monotonic": (
+        "SELECT 'Funnel Monotonicity Check' AS test_name, n AS total_signups, act AS activated, trials, paid, "
+        f"CASE WHEN act <= n AND trials <= act AND paid <= trials THEN 'PASS' ELSE '{_FUNNEL_CHECK}' END AS status "
+        "FROM stats"
+    ),
+    "check_binary_exposure": (
+        "SELECT 'QuickStart Binary Check' AS test_name, qd AS distinct_values, qmin AS min_value, qmax AS max_value, "
+        "CASE WHEN qd <= 2 AND qmin >= 0 AND qmax <= 1 THEN 'PASS' ELSE 'FAIL' END AS status FROM stats"
+    ),
+}
+
+
+def _with_stats(select: str) -> str:
+    return f"WITH {LAYERS_SQL}, stats AS ({_STATS})\n{select}"
+
+
+CHECK_METRIC_RANGE_SQL = _with_stats(_CHECK_SELECTS["check_metric_range"])
+CHECK_NOT_NULL_SQL = _with_stats(_CHECK_SELECTS["check_not_null"])
+CHECK_FUNNEL_MONOTONIC_SQL = _with_stats(_CHECK_SELECTS["check_funnel_monotonic"])
+CHECK_BINARY_EXPOSURE_SQL = _with_stats(_CHECK_SELECTS["check_binary_exposure"])
+
+_STATUS_ONLY = [
+    "SELECT test_name, status FROM (" + sql[len(f"WITH {LAYERS_SQL}\n"):] + ")"
+    for sql in (CHECK_ROW_COUNT_SQL, CHECK_UNIQUE_USERS_SQL, CHECK_ACTIVATION_TIMING_SQL, CHECK_EVENT_DEPTH_SQL)
+] + [f"SELECT test_name, status FROM ({sel})" for sel in _CHECK_SELECTS.values()]
+VALIDATION_SUITE_SQL = _with_stats("\nUNION ALL\n".join(_STATUS_ONLY))
+
+DQ_AUDIT_SUITE_SQL = _query(
+    "SELECT (SELECT count(*) FROM silver_events e WHERE NOT EXISTS "
+    "(SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id)) AS orphan_events, "
+    f"(SELECT count(*) FROM raw_events WHERE {_blank('user_id')}) AS null_user_events, "
+    "(SELECT count(*) FROM silver_events e JOIN silver_users u ON e.user_id = u.user_id "
+    "WHERE e.event_ts < u.signup_at) AS events_before_signup, "
+    "(SELECT CAST(sum(n - 1) AS BIGINT) FROM (SELECT count(*) AS n FROM silver_events WHERE user_id IS NOT NULL "
+    "GROUP BY user_id, event_type, event_ts HAVING count(*) > 1)) AS duplicate_event_rows, "
+    "(SELECT count(*) FROM silver_feature_flags f JOIN silver_users u ON f.user_id = u.user_id "
+    "WHERE f.exposed_at < u.signup_at) AS flag_exposures_before_signup, "
+    "(SELECT count(*) FROM silver_subscriptions s JOIN silver_users u ON s.user_id = u.user_id "
+    "WHERE s.start_date < u.signup_date) AS subscription_anomalies, "
+    "(SELECT count(*) FROM silver_marketing_clicks WHERE user_id IS NULL) AS unlinked_marketing_clicks"
+)
+DQ_UTM_MISMATCH_SQL = _query(
+    "SELECT count(*) AS linked_clicks, "
+    f"count(*) FILTER (WHERE lower({_trim('c.utm_source')}) <> lower({_trim('u.utm_source')})) AS mismatched_clicks, "
+    f"{_pct('count(*) FILTER (WHERE lower(' + _trim('c.utm_source') + ') <> lower(' + _trim('u.utm_source') + '))', 'count(*)')} "
+    "AS mismatch_pct FROM silver_marketing_clicks c JOIN silver_users u ON c.user_id = u.user_id "
+    "WHERE c.utm_source IS NOT NULL AND u.utm_source_origin = 'user_table'"
+)
+
+
+def _issue(name: str, affected: str, total: str, source: str) -> str:
+    return (
+        f"SELECT '{name}' AS issue, CAST({affected} AS BIGINT) AS affected, CAST({total} AS BIGINT) AS total, "
+        f"{_pct(affected, total)} AS rate_pct FROM {source}"
+    )
+
+
+DQ_ISSUE_RATES_SQL = _query(
+    "\nUNION ALL\n".join(
+        [
+            _issue("missing_user_events", f"count(*) FILTER (WHERE {_blank('user_id')})", "count(*)", "raw_events"),
+            _issue(
+                "duplicate_events",
+                "(SELECT count(*) FROM candidate_events) - (SELECT count(*) FROM silver_events)",
+                "(SELECT count(*) FROM candidate_events)",
+                "(SELECT 1)",
+            ),
+            _issue("unknown_source_users", "count(*) FILTER (WHERE utm_source_origin = 'unknown')", "count(*)", "silver_users"),
+            _issue("unlinked_clicks", "count(*) FILTER (WHERE user_id IS NULL)", "count(*)", "silver_marketing_clicks"),
+            _issue(
+                "pre_signup_events",
+                "count(*) FILTER (WHERE e.event_ts < s.first_signup)",
+                "count(*)",
+                "silver_events e JOIN (SELECT user_id, min(signup_at) AS first_signup FROM silver_users "
+                "WHERE signup_at IS NOT NULL GROUP BY user_id) s ON e.user_id = s.user_id",
+            ),
+            _issue("anomalous_subscriptions", "count(*) FILTER (WHERE is_anomalous = 1)", "count(*)", "silver_subscriptions"),
+        ]
+    )
+)
+
+FUNNEL_BY_ATTRIBUTION_ORIGIN_SQL = _query(
+    "SELECT o.utm_source_origin, count(*) AS users, avg(g.activated) AS activation_rate, "
+    "avg(g.retained_7d) AS retention_rate, avg(g.started_trial) AS trial_rate, avg(g.paid) AS paid_rate, "
+    "avg(g.trial_to_paid) AS trial_to_paid_rate FROM gold_user_metrics g LEFT JOIN "
+    "(SELECT user_id, min(utm_source_origin) AS utm_source_origin FROM silver_users GROUP BY user_id) o "
+    "ON g.user_id = o.user_id GROUP BY o.utm_source_origin"
+)
+_METRICS = ("activation_rate", "retention_rate", "trial_rate", "paid_rate", "trial_to_paid_rate")
+LIFT_VS_CONTROL_SQL = _query(
+    "SELECT g.exposure_group, g.metric, g.rate AS group_rate, c.rate AS control_rate, g.rate - c.rate AS lift, "
+    "g.users AS group_users, c.users AS control_users FROM ("
+    + " UNION ALL ".join(
+        f"SELECT exposure_group, '{m}' AS metric, {m} AS rate, users FROM ("
+        "SELECT exposure_group, count(*) AS users, avg(activated) AS activation_rate, avg(retained_7d) AS retention_rate, "
+        "avg(started_trial) AS trial_rate, avg(paid) AS paid_rate, avg(trial_to_paid) AS trial_to_paid_rate "
+        "FROM gold_user_metrics GROUP BY exposure_group)"
+        for m in _METRICS
+    )
+    + ") g JOIN ("
+    + " UNION ALL ".join(
+        f"SELECT '{m}' AS metric, {m} AS rate, users FROM (SELECT count(*) AS users, avg(activated) AS activation_rate, "
+        "avg(retained_7d) AS retention_rate, avg(started_trial) AS trial_rate, avg(paid) AS paid_rate, "
+        "avg(trial_to_paid) AS trial_to_paid_rate FROM gold_user_metrics WHERE exposure_group = 'control' "
+        "HAVING count(*) > 0)"
+        for m in _METRICS
+    )
+    + ") c ON g.metric = c.metric WHERE g.exposure_group <> 'control'"
+)
+
+TIME_TO_ACTIVATION_PERCENTILES_SQL = _query(
+    "SELECT exposure_group, count(*) AS activated_rows, "
+    "min(hours_to_activation) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_hours, "
+    "min(hours_to_activation) FILTER (WHERE rn >= ceil(0.9 * n)) AS p90_hours, "
+    "avg(hours_to_activation) AS mean_hours FROM ("
+    "SELECT exposure_group, hours_to_activation, "
+    "CASE WHEN hours_to_activation IS NOT NULL THEN row_number() OVER (PARTITION BY exposure_group, "
+    "hours_to_activation IS NULL ORDER BY hours_to_activation) END AS rn, "
+    "count(hours_to_activation) OVER (PARTITION BY exposure_group) AS n FROM gold_user_metrics WHERE activated = 1) "
+    "GROUP BY exposure_group"
+)
+
+
+def _periodic(days: int, periods: int) -> str:
+    return (
+        "anchors AS (SELECT user_id, min(signup_at) AS s FROM silver_users WHERE signup_at IS NOT NULL GROUP BY user_id), "
+        f"eligible AS (SELECT a.user_id, a.s, r.n FROM anchors a, range(0, {periods}) r(n) "
+        f"WHERE a.s + to_days(CAST({days} * (r.n + 1) AS INTEGER)) <= {AS_OF}), "
+        "active AS (SELECT DISTINCT e.user_id, "
+        f"(epoch_us(e.event_ts) - epoch_us(a.s)) // {days * 86_400_000_000} AS n "
+        "FROM silver_events e JOIN anchors a ON e.user_id = a.user_id "
+        f"WHERE e.event_ts >= a.s AND e.event_ts < a.s + to_days({days * periods})) "
+    )
+
+
+COHORT_RETENTION_MATRIX_SQL = (
+    f"WITH {LAYERS_SQL}, {_periodic(7, 13)}, "
+    "cohorts AS (SELECT CAST(CAST(s AS DATE) - CAST(dayofweek(CAST(s AS DATE)) AS INTEGER) AS TIMESTAMP) AS cohort_week, "
+    "count(*) AS cohort_users FROM anchors GROUP BY 1) "
+    "SELECT c.cohort_week, m.week_number, c.cohort_users, m.eligible_users, m.active_users, "
+    f"{_pct('m.active_users', 'm.eligible_users')} AS retention_pct FROM ("
+    "SELECT CAST(CAST(el.s AS DATE) - CAST(dayofweek(CAST(el.s AS DATE)) AS INTEGER) AS TIMESTAMP) AS cohort_week, "
+    "el.n AS week_number, count(*) AS eligible_users, count(ac.user_id) AS active_users "
+    "FROM eligible el LEFT JOIN active ac ON el.user_id = ac.user_id AND el.n = ac.n GROUP BY 1, 2) m "
+    "JOIN cohorts c ON m.cohort_week = c.cohort_week"
+)
+RETENTION_CURVE_BY_DAY_SQL = (
+    f"WITH {LAYERS_SQL}, {_periodic(1, 29)} "
+    "SELECT el.n AS day_number, count(*) AS eligible_users, count(ac.user_id) AS active_users, "
+    "count(ac.user_id) / count(*) AS active_share "
+    "FROM eligible el LEFT JOIN active ac ON el.user_id = ac.user_id AND el.n = ac.n GROUP BY el.n"
+)
+DAILY_ACTIVE_USERS_SQL = _query(
+    "SELECT event_date, count(*) AS events, count(DISTINCT user_id) AS active_users, "
+    "count(DISTINCT user_id) FILTER (WHERE user_id IN (SELECT user_id FROM silver_users)) AS known_active_users "
+    "FROM silver_events GROUP BY event_date"
+)
+ROLLING_ACTIVE_USERS_SQL = _query(
+    "SELECT CAST(d.day AS DATE) AS activity_date, "
+    "count(DISTINCT e.user_id) FILTER (WHERE e.event_date = CAST(d.day AS DATE)) AS dau, "
+    "count(DISTINCT e.user_id) FILTER (WHERE e.event_date > CAST(d.day AS DATE) - 7) AS wau, "
+    "count(DISTINCT e.user_id) AS mau "
+    "FROM (SELECT unnest(generate_series(CAST(min(event_date) AS TIMESTAMP), CAST(max(event_date) AS TIMESTAMP), "
+    "INTERVAL 1 DAY)) AS day FROM silver_events) d "
+    "LEFT JOIN silver_events e ON e.event_date <= CAST(d.day AS DATE) AND e.event_date > CAST(d.day AS DATE) - 28 "
+    "GROUP BY d.day"
+)
+FLAG_EXPOSURE_SUMMARY_SQL = _query(
+    "SELECT f.flag_name, count(*) AS exposures, count(DISTINCT f.user_id) AS users, "
+    "count(DISTINCT f.user_id) FILTER (WHERE f.exposed_at < s.first_signup) AS users_exposed_before_signup "
+    "FROM silver_feature_flags f LEFT JOIN (SELECT user_id, min(signup_at) AS first_signup FROM silver_users "
+    "WHERE signup_at IS NOT NULL GROUP BY user_id) s ON f.user_id = s.user_id GROUP BY f.flag_name"
+)
+_PAID_IDS = "(SELECT DISTINCT user_id FROM gold_user_metrics WHERE paid = 1)"
+CAMPAIGN_FIRST_VS_ANY_TOUCH_SQL = _query(
+    "SELECT a.utm_campaign, coalesce(f.first_touch_users, 0) AS first_touch_users, a.any_touch_users, "
+    "coalesce(f.paid_first_touch_users, 0) AS paid_first_touch_users, a.paid_any_touch_users FROM ("
+    "SELECT utm_campaign, count(*) AS any_touch_users, "
+    f"count(*) FILTER (WHERE user_id IN {_PAID_IDS}) AS paid_any_touch_users FROM ("
+    "SELECT DISTINCT utm_campaign, user_id FROM silver_marketing_clicks "
+    "WHERE user_id IS NOT NULL AND utm_campaign IS NOT NULL) GROUP BY utm_campaign) a LEFT JOIN ("
+    "SELECT first_utm_campaign AS utm_campaign, count(*) AS first_touch_users, "
+    f"count(*) FILTER (WHERE user_id IN {_PAID_IDS}) AS paid_first_touch_users FROM silver_campaign_touches "
+    "GROUP BY first_utm_campaign) f ON a.utm_campaign = f.utm_campaign"
+)
+CAMPAIGN_TOUCH_OVERLAP_SQL = _query(
+    "SELECT x.utm_campaign AS campaign_a, y.utm_campaign AS campaign_b, count(*) AS users FROM "
+    "(SELECT DISTINCT user_id, utm_campaign FROM silver_marketing_clicks WHERE user_id IS NOT NULL AND utm_campaign IS NOT NULL) x "
+    "JOIN (SELECT DISTINCT user_id, utm_campaign FROM silver_marketing_clicks WHERE user_id IS NOT NULL AND utm_campaign IS NOT NULL) y "
+    "ON x.user_id = y.user_id AND x.utm_campaign < y.utm_campaign GROUP BY 1, 2"
+)
+LINEAR_CAMPAIGN_CREDIT_SQL = _query(
+    "SELECT utm_campaign, count(*) AS credited_users, sum(1.0 / k) AS credit FROM ("
+    "SELECT q.user_id, q.utm_campaign, count(*) OVER (PARTITION BY q.user_id) AS k FROM ("
+    "SELECT DISTINCT c.user_id, c.utm_campaign FROM silver_marketing_clicks c JOIN "
+    "(SELECT DISTINCT user_id, paid_at FROM gold_user_metrics WHERE paid_at IS NOT NULL) p ON c.user_id = p.user_id "
+    "WHERE c.utm_campaign IS NOT NULL AND c.clicked_at IS NOT NULL AND CAST(c.clicked_at AS DATE) <= p.paid_at) q) "
+    "GROUP BY utm_campaign"
+)
+_BOOKED = (
+    "(SELECT subscription_id, user_id, lower(" + _trim("plan") + ") AS plan, CAST(amount AS DECIMAL(38, 9)) AS amount, "
+    "upper(" + _trim("currency") + ") AS currency FROM (SELECT DISTINCT * FROM raw_subscriptions) "
+    "WHERE NOT " + _blank("subscription_id") + ")"
+)
+REVENUE_BY_PLAN_CURRENCY_SQL = _query(
+    "SELECT plan, currency, count(*) AS subscriptions, CAST(sum(amount) AS DECIMAL(38, 9)) AS total_amount, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(38, 9)) AS refund_amount "
+    f"FROM {_BOOKED} GROUP BY plan, currency"
+)
+REVENUE_BY_CHANNEL_SQL = _query(
+    "SELECT c.acquisition_channel, b.currency, count(DISTINCT b.user_id) AS paying_users, count(*) AS subscriptions, "
+    f"CAST(sum(b.amount) AS DECIMAL(38, 9)) AS total_amount FROM {_BOOKED} b LEFT JOIN "
+    "(SELECT user_id, min(utm_source) AS acquisition_channel FROM silver_users GROUP BY user_id) c "
+    "ON b.user_id = c.user_id GROUP BY c.acquisition_channel, b.currency"
+)
+PAID_CONVERSION_EXCLUDING_ANOMALIES_SQL = _query(
+    "SELECT u.user_id, CAST(CASE WHEN p.user_id IS NOT NULL THEN 1 ELSE 0 END AS BIGINT) AS paid, p.paid_at "
+    "FROM (SELECT DISTINCT user_id FROM silver_users) u LEFT JOIN (SELECT user_id, min(start_date) AS paid_at "
+    "FROM silver_subscriptions WHERE user_id IS NOT NULL AND is_anomalous = 0 GROUP BY user_id) p ON u.user_id = p.user_id"
+)
+EVENTS_PRE_SIGNUP_FLAGGED_SQL = _query(
+    "SELECT e.*, e.event_ts < s.first_signup AS is_pre_signup FROM silver_events e LEFT JOIN "
+    "(SELECT user_id, min(signup_at) AS first_signup FROM silver_users WHERE signup_at IS NOT NULL GROUP BY user_id) s "
+    "ON e.user_id = s.user_id"
+)
+SILVER_EVENTS_LENIENT_PARSE_SQL = _silver_events_variant(
+    f"coalesce({_event_time('event_ts')}, {_us_time('event_ts')})", "event_type"
+)
+SILVER_EVENTS_NORMALIZED_LABELS_SQL = _silver_events_variant(_event_time("event_ts"), f"lower({_trim('event_type')})")
+EVENT_TIME_FORMAT_PROFILE_SQL = _query(
+    "SELECT format, count(*) AS rows, CAST(CASE WHEN format IN ('epoch_ms', 'iso') THEN 1 ELSE 0 END AS BIGINT) "
+    f"AS parsed_by_silver, {_pct('count(*)', 'sum(count(*)) OVER ()')} AS share_pct FROM ("
+    "SELECT CASE WHEN event_ts IS NULL THEN 'null' "
+    "WHEN regexp_full_match(event_ts, '[0-9]{13}') THEN 'epoch_ms' "
+    "WHEN regexp_full_match(event_ts, '[0-9]{10}') THEN 'epoch_s' "
+    f"WHEN {_iso('event_ts', False)} IS NOT NULL THEN 'iso' "
+    "WHEN regexp_full_match(event_ts, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?') THEN 'us' "
+    "ELSE 'other' END AS format FROM raw_events) GROUP BY format"
+)
+SILVER_EVENTS_REJECTS_SQL = _query(
+    "SELECT event_id, user_id, event_type, event_ts, session_id, reason, parsed_ts FROM ("
+    "SELECT *, CASE "
+    f"WHEN {_blank('event_id')} THEN 'missing_event_id' "
+    f"WHEN {_blank('user_id')} THEN 'missing_user_id' "
+    "WHEN parsed_ts IS NULL THEN 'unparseable_time' "
+    f"WHEN parsed_ts <= {FLOOR} OR parsed_ts > {AS_OF} THEN 'implausible_time' "
+    "WHEN row_number() OVER (PARTITION BY user_id, event_type, parsed_ts, "
+    f"(NOT {_blank('event_id')} AND NOT {_blank('user_id')} AND parsed_ts > {FLOOR} AND parsed_ts <= {AS_OF}) "
+    "ORDER BY event_id, session_id NULLS FIRST, event_ts) > 1 THEN 'duplicate' END AS reason "
+    f"FROM (SELECT *, {_event_time('event_ts')} AS parsed_ts FROM raw_events)) WHERE reason IS NOT NULL"
+)
+INACTIVITY_SESSIONS_SQL = _query(
+    "SELECT user_id, session_number, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events, "
+    "(epoch_us(max(event_ts)) - epoch_us(min(event_ts))) // 1000000 AS duration_seconds FROM ("
+    "SELECT user_id, event_ts, sum(CASE WHEN prev IS NULL OR epoch_us(event_ts) - epoch_us(prev) > 1800000000 "
+    "THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING) AS session_number "
+    "FROM (SELECT user_id, event_ts, event_id, lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS prev "
+    "FROM silver_events)) GROUP BY user_id, session_number"
+)
+HOURLY_EVENT_COUNTS_STREAM_SQL = _query(
+    "SELECT date_trunc('hour', event_ts) AS window_start, event_type, count(*) AS events FROM silver_events GROUP BY 1, 2"
+)
+ACTIVATION_COUNTS_STREAM_SQL = _query(
+    "SELECT CAST(activated_at AS DATE) AS activation_date, count(*) AS newly_activated_users FROM "
+    "(SELECT DISTINCT user_id, activated_at FROM gold_user_metrics WHERE activated_at IS NOT NULL) GROUP BY 1"
+)
+_SILVER_TABLES = (
+    "bronze_users", "bronze_events", "bronze_marketing_clicks", "bronze_subscriptions", "bronze_feature_flags",
+    "silver_marketing_clicks", "silver_events", "silver_feature_flags", "silver_users",
+    "silver_campaign_touches", "silver_quickstart_exposure", "silver_subscriptions",
+)
+_RAW_OF = {
+    "bronze_users": "raw_users", "bronze_events": "raw_events", "bronze_marketing_clicks": "raw_marketing_clicks",
+    "bronze_subscriptions": "raw_subscriptions", "bronze_feature_flags": "raw_feature_flags",
+}
+SILVER_REFRESH_SQL = _query(
+    " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {_RAW_OF.get(t, t)}" for t in _SILVER_TABLES
+    )
+)
+
 REFERENCE_SQL = {
     "bronze_users_load": BRONZE_USERS_LOAD_SQL,
     "bronze_events_load": BRONZE_EVENTS_LOAD_SQL,
@@ -391,4 +716,39 @@ REFERENCE_SQL = {
     "top_users_by_events": TOP_USERS_BY_EVENTS_SQL,
     "subscriptions_inverted_dates": SUBSCRIPTIONS_INVERTED_DATES_SQL,
     "pre_signup_share_by_type": PRE_SIGNUP_SHARE_BY_TYPE_SQL,
+    "check_metric_range": CHECK_METRIC_RANGE_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_funnel_monotonic": CHECK_FUNNEL_MONOTONIC_SQL,
+    "check_binary_exposure": CHECK_BINARY_EXPOSURE_SQL,
+    "validation_suite": VALIDATION_SUITE_SQL,
+    "dq_audit_suite": DQ_AUDIT_SUITE_SQL,
+    "dq_utm_mismatch": DQ_UTM_MISMATCH_SQL,
+    "dq_issue_rates": DQ_ISSUE_RATES_SQL,
+    "funnel_by_attribution_origin": FUNNEL_BY_ATTRIBUTION_ORIGIN_SQL,
+    "lift_vs_control": LIFT_VS_CONTROL_SQL,
+    "time_to_activation_percentiles": TIME_TO_ACTIVATION_PERCENTILES_SQL,
+    "cohort_retention_matrix": COHORT_RETENTION_MATRIX_SQL,
+    "retention_curve_by_day": RETENTION_CURVE_BY_DAY_SQL,
+    "daily_active_users": DAILY_ACTIVE_USERS_SQL,
+    "rolling_active_users": ROLLING_ACTIVE_USERS_SQL,
+    "flag_exposure_summary": FLAG_EXPOSURE_SUMMARY_SQL,
+    "campaign_first_vs_any_touch": CAMPAIGN_FIRST_VS_ANY_TOUCH_SQL,
+    "campaign_touch_overlap": CAMPAIGN_TOUCH_OVERLAP_SQL,
+    "linear_campaign_credit": LINEAR_CAMPAIGN_CREDIT_SQL,
+    "revenue_by_plan_currency": REVENUE_BY_PLAN_CURRENCY_SQL,
+    "revenue_by_channel": REVENUE_BY_CHANNEL_SQL,
+    "paid_conversion_excluding_anomalies": PAID_CONVERSION_EXCLUDING_ANOMALIES_SQL,
+    "events_pre_signup_flagged": EVENTS_PRE_SIGNUP_FLAGGED_SQL,
+    "silver_events_lenient_parse": SILVER_EVENTS_LENIENT_PARSE_SQL,
+    "silver_events_normalized_labels": SILVER_EVENTS_NORMALIZED_LABELS_SQL,
+    "event_time_format_profile": EVENT_TIME_FORMAT_PROFILE_SQL,
+    "silver_events_rejects": SILVER_EVENTS_REJECTS_SQL,
+    "inactivity_sessions": INACTIVITY_SESSIONS_SQL,
+    "full_refresh": GOLD_USER_METRICS_SQL,
+    "silver_refresh": SILVER_REFRESH_SQL,
+    "silver_events_incremental_merge": SILVER_EVENTS_SQL,
+    "gold_incremental_upsert": GOLD_USER_METRICS_SQL,
+    "events_stream_dedup": SILVER_EVENTS_SQL,
+    "hourly_event_counts_stream": HOURLY_EVENT_COUNTS_STREAM_SQL,
+    "activation_counts_stream": ACTIVATION_COUNTS_STREAM_SQL,
 }

@@ -6,7 +6,7 @@ signups are not censored, so 7-day retention is understated for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.labels import ratio
@@ -89,19 +89,43 @@ def weekly_signup_cohorts(gold: DataFrame) -> DataFrame:
     return agg.withColumn("paid_rate", ratio(F.col("paid_users"), F.col("users")))
 
 
-def time_to_activation_percentiles(gold: DataFrame) -> DataFrame:
-    """Exact nearest-rank p50/p90 of hours to activation per exposure group.
+def nearest_rank_percentiles(df: DataFrame, group: str, value: str, percentiles: dict[str, float]) -> DataFrame:
+    """Exact nearest-rank percentiles per group: the smallest v with at least p of the values <= v.
 
-    ``percentile_disc`` keeps a value-to-frequency map per group, so memory is
-    bounded by the distinct hour values, not by the number of users.
+    Values are first counted per (group, value) by partial aggregation; the
+    running count then walks one row per distinct value of the group, so the
+    work after the shuffle is bounded by distinct values, not by rows.
     """
+    freq = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(group).orderBy(value)
+    running = freq.withColumn("_cum", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "_total", F.sum("_n").over(Window.partitionBy(group))
+    )
+    return running.groupBy(group).agg(
+        *[
+            F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(p)), F.col(value))).alias(name)
+            for name, p in percentiles.items()
+        ]
+    )
+
+
+def time_to_activation_percentiles(gold: DataFrame) -> DataFrame:
+    """Exact nearest-rank p50/p90 and mean hours to activation per exposure group."""
     activated = gold.where(F.col("activated") == 1)
-    return activated.groupBy("exposure_group").agg(
+    counts = activated.groupBy("exposure_group").agg(
         F.count(F.lit(1)).alias("activated_rows"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours_to_activation)").cast("long").alias("p50_hours"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY hours_to_activation)").cast("long").alias("p90_hours"),
         F.avg(F.col("hours_to_activation").cast("double")).alias("mean_hours"),
     )
+    ranks = nearest_rank_percentiles(
+        activated, "exposure_group", "hours_to_activation", {"p50_hours": 0.5, "p90_hours": 0.9}
+    )
+    return counts.join(ranks, "exposure_group", "left").select(
+        "exposure_group",
+        "activated_rows",
+        F.col("p50_hours").cast("long").alias("p50_hours"),
+        F.col("p90_hours").cast("long").alias("p90_hours"),
+        "mean_hours",
+    )
 
 
 def approx_activation_hours_quantiles(gold: DataFrame, accuracy: int = 10_000) -> DataFrame:
