@@ -59,120 +59,124 @@ def status(cond, passing: str = PASS, failing: str = FAIL):
     return F.when(cond, F.lit(passing)).otherwise(F.lit(failing))
 
 
-def check_row_count(stats: DataFrame) -> DataFrame:
-    return stats.select(
-        F.lit("Row Count Check").alias("test_name"),
-        "silver_users",
-        "gold_users",
-        status(F.col("silver_users") == F.col("gold_users")).alias("status"),
-    )
+def _long(name: str, alias: str | None = None):
+    return F.col(name).cast("long").alias(alias or name)
 
 
-def check_metric_range(stats: DataFrame) -> DataFrame:
+def _row_count():
+    c = F.col
+    return "Row Count Check", [_long("silver_users"), _long("gold_users")], status(c("silver_users") == c("gold_users"))
+
+
+def _metric_range():
     c = F.col
+    names = ("min_activated", "max_activated", "min_retained", "max_retained", "min_paid", "max_paid")
     ok = (
         (c("min_activated") >= 0) & (c("max_activated") <= 1)
         & (c("min_retained") >= 0) & (c("max_retained") <= 1)
         & (c("min_paid") >= 0) & (c("max_paid") <= 1)
     )
-    return stats.select(
-        F.lit("Metric Range Check").alias("test_name"),
-        *[c(n).cast("long").alias(n) for n in (
-            "min_activated", "max_activated", "min_retained", "max_retained", "min_paid", "max_paid")],
-        status(ok).alias("status"),
-    )
+    return "Metric Range Check", [_long(n) for n in names], status(ok)
 
 
-def check_not_null(stats: DataFrame) -> DataFrame:
+def _not_null():
     names = ("null_user_id", "null_activated", "null_retained", "null_paid")
     none_null = F.lit(True)
     for n in names:
         none_null = none_null & (F.coalesce(F.col(n), F.lit(0)) == 0)
-    return stats.select(
-        F.lit("NULL Check - Key Columns").alias("test_name"), *names, status(none_null).alias("status")
-    )
+    return "NULL Check - Key Columns", [_long(n) for n in names], status(none_null)
 
 
-def check_funnel_monotonic(stats: DataFrame) -> DataFrame:
+def _funnel_monotonic():
     c = F.col
-    ok = (
-        (c("sum_activated") <= c("gold_users"))
-        & (c("sum_trials") <= c("sum_activated"))
-        & (c("sum_paid") <= c("sum_trials"))
-    )
-    return stats.select(
-        F.lit("Funnel Monotonicity Check").alias("test_name"),
-        c("gold_users").alias("total_signups"),
-        c("sum_activated").alias("activated"),
-        c("sum_trials").alias("trials"),
-        c("sum_paid").alias("paid"),
-        status(ok, PASS, FUNNEL_CHECK).alias("status"),
-    )
+    ok = (c("sum_activated") <= c("gold_users")) & (c("sum_trials") <= c("sum_activated")) & (c("sum_paid") <= c("sum_trials"))
+    cols = [_long("gold_users", "total_signups"), _long("sum_activated", "activated"), _long("sum_trials", "trials"),
+            _long("sum_paid", "paid")]
+    return "Funnel Monotonicity Check", cols, status(ok, PASS, FUNNEL_CHECK)
 
 
-def check_binary_exposure(stats: DataFrame) -> DataFrame:
+def _binary_exposure():
     c = F.col
     ok = (c("qs_distinct") <= 2) & (c("qs_min") >= 0) & (c("qs_max") <= 1)
-    return stats.select(
-        F.lit("QuickStart Binary Check").alias("test_name"),
-        c("qs_distinct").alias("distinct_values"),
-        c("qs_min").cast("long").alias("min_value"),
-        c("qs_max").cast("long").alias("max_value"),
-        status(ok).alias("status"),
-    )
+    cols = [_long("qs_distinct", "distinct_values"), _long("qs_min", "min_value"), _long("qs_max", "max_value")]
+    return "QuickStart Binary Check", cols, status(ok)
+
+
+def _unique_users():
+    c = F.col
+    cols = [_long("gold_users", "total_rows"), _long("distinct_users")]
+    return "Duplicate User Check", cols, status(c("gold_users") == c("distinct_users"))
+
+
+def _activation_timing():
+    ok = (F.col("min_hours") >= 0) | F.col("min_hours").isNull()
+    return "Activation Timing Check", [_long("min_hours"), _long("max_hours")], status(ok, PASS, TIMING_FAIL)
+
+
+def _event_depth():
+    return "Event Depth Check", [_long("min_depth"), _long("max_depth")], status(F.col("min_depth") >= 0)
+
+
+def _report(spec, stats: DataFrame) -> DataFrame:
+    name, cols, verdict = spec()
+    return stats.select(F.lit(name).alias("test_name"), *cols, verdict.alias("status"))
+
+
+def check_row_count(stats: DataFrame) -> DataFrame:
+    return _report(_row_count, stats)
+
+
+def check_metric_range(stats: DataFrame) -> DataFrame:
+    return _report(_metric_range, stats)
+
+
+def check_not_null(stats: DataFrame) -> DataFrame:
+    return _report(_not_null, stats)
+
+
+def check_funnel_monotonic(stats: DataFrame) -> DataFrame:
+    return _report(_funnel_monotonic, stats)
+
+
+def check_binary_exposure(stats: DataFrame) -> DataFrame:
+    return _report(_binary_exposure, stats)
 
 
 def check_unique_users(stats: DataFrame) -> DataFrame:
-    return stats.select(
-        F.lit("Duplicate User Check").alias("test_name"),
-        F.col("gold_users").alias("total_rows"),
-        "distinct_users",
-        status(F.col("gold_users") == F.col("distinct_users")).alias("status"),
-    )
+    return _report(_unique_users, stats)
 
 
 def check_activation_timing(stats: DataFrame) -> DataFrame:
-    ok = (F.col("min_hours") >= 0) | F.col("min_hours").isNull()
-    return stats.select(
-        F.lit("Activation Timing Check").alias("test_name"),
-        F.col("min_hours").cast("long").alias("min_hours"),
-        F.col("max_hours").cast("long").alias("max_hours"),
-        status(ok, PASS, TIMING_FAIL).alias("status"),
-    )
+    return _report(_activation_timing, stats)
 
 
 def check_event_depth(stats: DataFrame) -> DataFrame:
-    return stats.select(
-        F.lit("Event Depth Check").alias("test_name"),
-        F.col("min_depth").cast("long").alias("min_depth"),
-        F.col("max_depth").cast("long").alias("max_depth"),
-        status(F.col("min_depth") >= 0).alias("status"),
-    )
+    return _report(_event_depth, stats)
 
 
 STATUS_CHECKS = (
-    check_row_count,
-    check_metric_range,
-    check_not_null,
-    check_funnel_monotonic,
-    check_binary_exposure,
-    check_unique_users,
-    check_activation_timing,
-    check_event_depth,
+    _row_count,
+    _metric_range,
+    _not_null,
+    _funnel_monotonic,
+    _binary_exposure,
+    _unique_users,
+    _activation_timing,
+    _event_depth,
 )
 
 
 def validation_suite(stats: DataFrame) -> DataFrame:
     """The eight status-bearing checks as (test_name, status) rows.
 
-    Every branch reads the same one-row aggregate, which Spark computes once
-    and reuses across the union.
+    All eight rows come out of the one aggregate row through a generator, so
+    gold is aggregated once however many checks run.
     """
-    parts = [check(stats).select("test_name", "status") for check in STATUS_CHECKS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = []
+    for spec in STATUS_CHECKS:
+        name, _, verdict = spec()
+        rows.append(F.struct(F.lit(name).alias("test_name"), verdict.alias("status")))
+    return stats.select(F.inline(F.array(*rows)))
 
 
 def check_funnel_anomalies(gold: DataFrame) -> DataFrame:
