@@ -357,6 +357,16 @@ def approx_activation_hours_quantiles(spark: SparkSession, data_dir: str) -> Dat
     return reports.approx_activation_hours_quantiles(_lake(spark, data_dir).gold_user_metrics)
 
 
+def exposure_group_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acquisition-channel mix within each exposure group (how comparable the groups are)."""
+    return reports.exposure_group_balance(_lake(spark, data_dir).gold_user_metrics)
+
+
+def quickstart_exposure_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from signup to first QuickStart exposure per channel, with pre-signup exposures."""
+    return reports.quickstart_exposure_timing(_lake(spark, data_dir).gold_user_metrics)
+
+
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention per signup-week cohort and week since signup."""
     lk = _lake(spark, data_dir)

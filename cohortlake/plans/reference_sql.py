@@ -672,6 +672,25 @@ SILVER_REFRESH_SQL = _query(
     )
 )
 
+EXPOSURE_GROUP_BALANCE_SQL = _query(
+    "SELECT exposure_group, acquisition_channel, count(*) AS users, "
+    "CAST(sum(count(*)) OVER (PARTITION BY exposure_group) AS BIGINT) AS group_users, "
+    f"{_pct('count(*)', 'sum(count(*)) OVER (PARTITION BY exposure_group)')} AS share_pct "
+    "FROM gold_user_metrics GROUP BY exposure_group, acquisition_channel"
+)
+QUICKSTART_EXPOSURE_TIMING_SQL = _query(
+    "SELECT acquisition_channel, count(*) AS exposed_users, "
+    "count(*) FILTER (WHERE quickstart_exposed_at < signup_at) AS exposed_before_signup, "
+    "min(h) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_hours, min(h) FILTER (WHERE rn >= ceil(0.9 * n)) AS p90_hours "
+    "FROM (SELECT acquisition_channel, quickstart_exposed_at, signup_at, "
+    "(epoch_us(quickstart_exposed_at) - epoch_us(signup_at)) // 3600000000 AS h, "
+    "row_number() OVER (PARTITION BY acquisition_channel ORDER BY "
+    "(epoch_us(quickstart_exposed_at) - epoch_us(signup_at)) // 3600000000) AS rn, "
+    "count(*) OVER (PARTITION BY acquisition_channel) AS n FROM gold_user_metrics "
+    "WHERE quickstart_exposed = 1 AND quickstart_exposed_at IS NOT NULL AND signup_at IS NOT NULL) "
+    "GROUP BY acquisition_channel"
+)
+
 REFERENCE_SQL = {
     "bronze_users_load": BRONZE_USERS_LOAD_SQL,
     "bronze_events_load": BRONZE_EVENTS_LOAD_SQL,
@@ -751,4 +770,6 @@ REFERENCE_SQL = {
     "events_stream_dedup": SILVER_EVENTS_SQL,
     "hourly_event_counts_stream": HOURLY_EVENT_COUNTS_STREAM_SQL,
     "activation_counts_stream": ACTIVATION_COUNTS_STREAM_SQL,
+    "exposure_group_balance": EXPOSURE_GROUP_BALANCE_SQL,
+    "quickstart_exposure_timing": QUICKSTART_EXPOSURE_TIMING_SQL,
 }

@@ -141,3 +141,55 @@ def approx_activation_hours_quantiles(gold: DataFrame, accuracy: int = 10_000) -
         F.col("_q")[0].cast("long").alias("p50_hours"),
         F.col("_q")[1].cast("long").alias("p90_hours"),
     )
+
+
+def exposure_group_balance(gold: DataFrame) -> DataFrame:
+    """Mix of acquisition channels within each exposure group.
+
+    Exposure was not randomised, so before comparing funnels across groups a
+    reader needs to see how differently the groups were acquired.  One row per
+    (exposure_group, acquisition_channel): its gold rows, the group's rows,
+    and the channel's share of the group in percent.
+    """
+    from cohortlake.functions.labels import percent
+
+    cells = gold.groupBy("exposure_group", "acquisition_channel").agg(F.count(F.lit(1)).alias("users"))
+    # One row per (group, channel) cell: the per-group window is small.
+    group_total = F.sum("users").over(Window.partitionBy("exposure_group"))
+    return cells.select(
+        "exposure_group",
+        "acquisition_channel",
+        "users",
+        group_total.alias("group_users"),
+        percent(F.col("users"), group_total).alias("share_pct"),
+    )
+
+
+def quickstart_exposure_timing(gold: DataFrame) -> DataFrame:
+    """When users first saw QuickStart relative to signup, per acquisition channel.
+
+    Pre-signup exposures are valid exposures, so their share matters when
+    reading QuickStart's effect on activation.  One row per channel with any
+    exposed row: exposed rows with a known time, how many were exposed before
+    signup, and the nearest-rank median and p90 of whole hours from signup to
+    first exposure (negative before signup).
+    """
+    from cohortlake.functions.times import whole_hours
+
+    exposed = gold.where(
+        (F.col("quickstart_exposed") == 1) & F.col("quickstart_exposed_at").isNotNull() & F.col("signup_at").isNotNull()
+    ).withColumn("hours_to_exposure", whole_hours("quickstart_exposed_at", "signup_at"))
+    counts = exposed.groupBy("acquisition_channel").agg(
+        F.count(F.lit(1)).alias("exposed_users"),
+        F.count_if(F.col("quickstart_exposed_at") < F.col("signup_at")).alias("exposed_before_signup"),
+    )
+    ranks = nearest_rank_percentiles(
+        exposed, "acquisition_channel", "hours_to_exposure", {"p50_hours": 0.5, "p90_hours": 0.9}
+    )
+    return counts.join(ranks, "acquisition_channel", "left").select(
+        "acquisition_channel",
+        "exposed_users",
+        "exposed_before_signup",
+        F.col("p50_hours").cast("long").alias("p50_hours"),
+        F.col("p90_hours").cast("long").alias("p90_hours"),
+    )
