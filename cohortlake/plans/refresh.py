@@ -9,6 +9,8 @@ run clock, so a restarted run publishes the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,34 +44,53 @@ class StoredLake(Lake):
         return self.store.read(name)
 
 
+def put_all(lake: "StoredLake", tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write independent tables of one dependency level concurrently.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    tables no longer wait for each other and large ones keep the cluster busy
+    while another job's stragglers finish.  Each table is still published on
+    its own, only after its own job commits.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(tables), 1)) as pool:
+        futures = {name: pool.submit(lake.store.replace, name, df) for name, df in tables.items()}
+        for future in futures.values():
+            future.result()
+    lake.written.extend(tables)
+    return {name: lake.store.read(name) for name in tables}
+
+
 def build_bronze_and_silver(lake: StoredLake) -> StoredLake:
     """Write the five bronze and seven silver tables in dependency order.
 
-    Clicks come before users (attribution reads them) and users before
-    subscriptions (anomalies read signup dates).
+    Levels: bronze; clicks, events and flags; users, campaign touches and
+    QuickStart exposure (users read the written clicks); subscriptions (they
+    read the written users).  Tables within a level are written concurrently.
     """
     s = lake.settings
-    bronze = {name: lake.put(name, lake.bronze(raw)) for name, raw in BRONZE_TABLES}
-    clicks = lake.put("silver_marketing_clicks", silver.silver_marketing_clicks(bronze["bronze_marketing_clicks"]))
-    events = lake.put("silver_events", silver.silver_events(bronze["bronze_events"], s))
-    flags = lake.put("silver_feature_flags", silver.silver_feature_flags(bronze["bronze_feature_flags"], s))
+    bronze = put_all(lake, {name: lake.bronze(raw) for name, raw in BRONZE_TABLES})
+    level2 = put_all(lake, {
+        "silver_marketing_clicks": silver.silver_marketing_clicks(bronze["bronze_marketing_clicks"]),
+        "silver_events": silver.silver_events(bronze["bronze_events"], s),
+        "silver_feature_flags": silver.silver_feature_flags(bronze["bronze_feature_flags"], s),
+    })
+    clicks, flags = level2["silver_marketing_clicks"], level2["silver_feature_flags"]
     valid = silver.valid_users(bronze["bronze_users"])
     earliest = silver.earliest_prior_click(valid, clicks, lake.policy("raw_users"))
     attributed = silver.attribute_source(valid, earliest, lake.policy("raw_users", "raw_marketing_clicks"))
-    users = lake.put("silver_users", silver.silver_users(attributed))
-    touches = lake.put("silver_campaign_touches", silver.silver_campaign_touches(clicks, s))
-    quickstart = lake.put("silver_quickstart_exposure", silver.silver_quickstart_exposure(flags, s))
-    subs = lake.put(
-        "silver_subscriptions",
-        silver.silver_subscriptions(bronze["bronze_subscriptions"], users, lake.policy("raw_users")),
-    )
+    level3 = put_all(lake, {
+        "silver_users": silver.silver_users(attributed),
+        "silver_campaign_touches": silver.silver_campaign_touches(clicks, s),
+        "silver_quickstart_exposure": silver.silver_quickstart_exposure(flags, s),
+    })
+    level4 = put_all(lake, {
+        "silver_subscriptions": silver.silver_subscriptions(
+            bronze["bronze_subscriptions"], level3["silver_users"], lake.policy("raw_users")
+        ),
+    })
     # The memoised layer properties now point at the written tables.
-    for name, df in (
-        ("silver_marketing_clicks", clicks), ("silver_events", events), ("silver_feature_flags", flags),
-        ("silver_users", users), ("silver_campaign_touches", touches),
-        ("silver_quickstart_exposure", quickstart), ("silver_subscriptions", subs),
-    ):
-        lake.__dict__[name] = df
+    for level in (level2, level3, level4):
+        lake.__dict__.update(level)
     return lake
 
 
