@@ -64,13 +64,28 @@ class Lake:
         """Join policy for a per-user side derived from the named raw inputs."""
         s = self.settings
         bound = sum(self.raw_counts[n] for n in raw_names)
-        return JoinPolicy(bound, s.broadcast_max_rows, s.skew_split_rows, s.max_hot_keys)
+        return JoinPolicy(bound, s.broadcast_max_rows, s.skew_split_rows, s.max_hot_keys, hot=self.hot_user_ids)
 
     @cached_property
-    def hot_event_users(self) -> DataFrame:
-        """Hot user ids counted on raw events (an upper bound of their silver counts)."""
+    def hot_user_ids(self) -> DataFrame:
+        """Hot user ids, counted over the user_id columns of all raw inputs.
+
+        A derived table never has more rows for a user than the raw rows that
+        carry that id (times the id's user rows, for fan-out joins), so these
+        counts bound every fact table joined on user_id.  Counting raw
+        columns is a cheap scan, and it spares each join from computing its
+        fact side twice.  The list is only used when a join is not broadcast.
+        """
         s = self.settings
-        return hot_keys(self.raw["raw_events"].select("user_id"), "user_id", s.skew_split_rows, s.max_hot_keys)
+        ids = None
+        for df in self.raw.values():
+            part = df.select("user_id")
+            ids = part if ids is None else ids.unionByName(part)
+        return hot_keys(ids, "user_id", s.skew_split_rows, s.max_hot_keys)
+
+    @property
+    def hot_event_users(self) -> DataFrame:
+        return self.hot_user_ids
 
     # -- bronze ---------------------------------------------------------------
     def bronze(self, raw_name: str) -> DataFrame:
