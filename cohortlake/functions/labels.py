@@ -16,9 +16,6 @@ COUNTRY_ALIASES: dict[str, tuple[str, ...]] = {
     "United Kingdom": ("UK", "UNITED KINGDOM"),
 }
 
-EXPOSURE_GROUPS = ("quickstart_and_trial", "quickstart_only", "trial_campaign_only", "control")
-
-
 def normalize_country(c: Column | str) -> Column:
     """Known spellings become one name; anything else is only trimmed (case kept)."""
     c = col_of(c)
@@ -55,11 +52,6 @@ def funnel_anomaly(activated: Column | str, trial: Column | str, paid: Column |
     )
 
 
-def round_half_away(x: Column, digits: int = 2) -> Column:
-    """Round half away from zero (Spark rounds decimals HALF_UP), returned as a double."""
-    return F.round(x.cast("decimal(38,15)"), digits).cast("double")
-
-
 def percent(part: Column, whole: Column, digits: int = 2) -> Column:
     """100 * part / whole in exact decimal arithmetic, rounded half away from zero.
 

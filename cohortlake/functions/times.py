@@ -106,12 +106,6 @@ def strict_amount(c: Column | str, what: str = "amount") -> Column:
     ).cast("decimal(38,9)")
 
 
-def lenient_amount(c: Column | str) -> Column:
-    """Plain decimal text as decimal(38,9); anything else is NULL."""
-    c = col_of(c)
-    return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("decimal(38,9)"))
-
-
 def us_date_or_null(c: Column | str) -> Column:
     """Blank is NULL; else the trimmed text as M/D/YYYY, NULL when it does not fit or is no real date."""
     t = trim_ws(c)

@@ -16,16 +16,6 @@ from cohortlake.functions.text import is_blank, normalize_lower
 from cohortlake.operators.joins import JoinPolicy, keyed_join
 from cohortlake.plans.gold import user_signups
 
-SCALAR_AUDITS = (
-    "orphan_events",
-    "null_user_events",
-    "events_before_signup",
-    "duplicate_event_rows",
-    "flag_exposures_before_signup",
-    "subscription_anomalies",
-    "unlinked_marketing_clicks",
-)
-
 
 def user_ids(users: DataFrame) -> DataFrame:
     return users.select("user_id").distinct()

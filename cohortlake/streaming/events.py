@@ -29,9 +29,6 @@ from cohortlake.plans import silver
 from cohortlake.sources.raw import text_schema
 from cohortlake.sources.store import TableStore
 
-EVENT_KEY = ["user_id", "event_type", "event_ts"]
-
-
 def read_event_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(text_schema("raw_events")).format(fmt)
     if max_files:
