@@ -117,23 +117,42 @@ def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableS
 
 
 # -- incremental merges -------------------------------------------------------
-def merge_silver_events(existing: DataFrame, new_raw_events: DataFrame, settings: Settings) -> DataFrame:
+EVENT_KEY = ("user_id", "event_type", "event_ts")
+
+
+def merge_silver_events(
+    existing: DataFrame, new_raw_events: DataFrame, settings: Settings, batch_rows: int | None = None
+) -> DataFrame:
     """Upsert a new raw batch into silver events on (user_id, event_type, event_ts).
 
     New keys are inserted; for an existing key the smaller event_id stays.
-    The merge is the silver deduplication over (existing rows + cleaned new
-    rows), so re-merging a batch changes nothing and any split of the raw rows
-    into batches ends at the same table.
+    Only keys present in the batch can change, so only those are shuffled and
+    deduplicated again: existing rows of other keys pass through an anti-join
+    against the batch's keys (broadcast when ``batch_rows``, a bound on the
+    batch, is small enough; event_type NULL matches NULL).  Re-merging a batch
+    changes nothing and any split of the raw rows into batches ends at the
+    same table.
     """
     cleaned = silver.plausible(silver.parsed_events(new_raw_events.select(*RAW_COLUMNS["raw_events"])), settings)
     current = existing.select("event_id", "user_id", "event_type", "event_ts", "session_id")
-    return silver.deduplicate_events(current.unionByName(cleaned))
+    touched = cleaned.select(*[F.col(k).alias(f"_t_{k}") for k in EVENT_KEY]).distinct()
+    if batch_rows is not None and batch_rows <= settings.broadcast_max_rows:
+        touched = F.broadcast(touched)
+    same_key = None
+    for k in EVENT_KEY:
+        cond = current[k].eqNullSafe(touched[f"_t_{k}"])
+        same_key = cond if same_key is None else same_key & cond
+    untouched = current.join(touched, same_key, "left_anti")
+    affected = current.join(touched, same_key, "left_semi")
+    merged = silver.deduplicate_events(affected.unionByName(cleaned))
+    kept = untouched.withColumn("event_date", F.to_date("event_ts"))
+    return kept.unionByName(merged)
 
 
 def merge_silver_events_into(store: TableStore, new_raw_events: DataFrame, settings: Settings) -> DataFrame:
     """Merge a batch into the stored silver events table and publish the result atomically."""
     if store.exists("silver_events"):
-        merged = merge_silver_events(store.read("silver_events"), new_raw_events, settings)
+        merged = merge_silver_events(store.read("silver_events"), new_raw_events, settings, new_raw_events.count())
     else:
         merged = silver.silver_events(new_raw_events, settings)
     store.replace("silver_events", merged)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.config import Settings
 from cohortlake.plans import silver
+from cohortlake.plans.refresh import merge_silver_events
 from cohortlake.sources.raw import text_schema
 from cohortlake.sources.store import TableStore
 
@@ -64,11 +65,11 @@ def upsert_event_batch(store: TableStore, raw_batch: DataFrame, settings: Settin
     Returns the batch's cleaned rows.
     """
     cleaned = silver.plausible(silver.parsed_events(raw_batch), settings)
-    merged = cleaned
     if store.exists("silver_events"):
-        current = store.read("silver_events").select("event_id", "user_id", "event_type", "event_ts", "session_id")
-        merged = current.unionByName(cleaned)
-    store.replace("silver_events", silver.deduplicate_events(merged))
+        merged = merge_silver_events(store.read("silver_events"), raw_batch, settings, raw_batch.count())
+    else:
+        merged = silver.deduplicate_events(cleaned)
+    store.replace("silver_events", merged)
     return cleaned
 
 
