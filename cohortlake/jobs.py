@@ -110,7 +110,7 @@ def events_pre_signup_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver events flagged when they happened before the user's earliest signup."""
     lk = _lake(spark, data_dir)
     return activity.events_pre_signup_flagged(
-        lk.silver_events, lk.silver_users, lk.policy("raw_users"), hot=lk.hot_event_users
+        lk.silver_events, lk.silver_users, lk.policy("raw_users")
     )
 
 
@@ -166,7 +166,7 @@ def paid_conversion_excluding_anomalies(spark: SparkSession, data_dir: str) -> D
 def dq_orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver events whose user id matches no silver user."""
     lk = _lake(spark, data_dir)
-    return quality.dq_orphan_events(lk.silver_events, lk.silver_users, lk.policy("raw_users"), lk.hot_event_users)
+    return quality.dq_orphan_events(lk.silver_events, lk.silver_users, lk.policy("raw_users"))
 
 
 def dq_null_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def dq_events_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
     """(event, user row) pairs where the event precedes the signup."""
     lk = _lake(spark, data_dir)
     return quality.dq_events_before_signup(
-        lk.silver_events, lk.silver_users, lk.policy("raw_users"), lk.hot_event_users
+        lk.silver_events, lk.silver_users, lk.policy("raw_users")
     )
 
 
@@ -215,10 +215,10 @@ def dq_audit_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     users_policy = lk.policy("raw_users")
     return quality.one_row(
         {
-            "orphan_events": quality.dq_orphan_events(lk.silver_events, lk.silver_users, users_policy, lk.hot_event_users),
+            "orphan_events": quality.dq_orphan_events(lk.silver_events, lk.silver_users, users_policy),
             "null_user_events": quality.dq_null_user_events(lk.bronze_events),
             "events_before_signup": quality.dq_events_before_signup(
-                lk.silver_events, lk.silver_users, users_policy, lk.hot_event_users
+                lk.silver_events, lk.silver_users, users_policy
             ),
             "duplicate_event_rows": quality.dq_duplicate_events(lk.silver_events),
             "flag_exposures_before_signup": quality.dq_flags_before_signup(
@@ -250,7 +250,6 @@ def dq_issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         lk.silver_marketing_clicks,
         lk.silver_subscriptions,
         lk.policy("raw_users"),
-        lk.hot_event_users,
     )
 
 
@@ -371,7 +370,7 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention per signup-week cohort and week since signup."""
     lk = _lake(spark, data_dir)
     return activity.cohort_retention_matrix(
-        lk.silver_events, lk.silver_users, lk.settings, lk.policy("raw_users"), hot=lk.hot_event_users
+        lk.silver_events, lk.silver_users, lk.settings, lk.policy("raw_users")
     )
 
 
@@ -379,7 +378,7 @@ def retention_curve_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of eligible users active on each day 0 to 28 after signup."""
     lk = _lake(spark, data_dir)
     return activity.retention_curve_by_day(
-        lk.silver_events, lk.silver_users, lk.settings, lk.policy("raw_users"), hot=lk.hot_event_users
+        lk.silver_events, lk.silver_users, lk.settings, lk.policy("raw_users")
     )
 
 
@@ -404,7 +403,7 @@ def pre_signup_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event type, the share of known users' events that precede their signup."""
     lk = _lake(spark, data_dir)
     return activity.pre_signup_share_by_type(
-        lk.silver_events, lk.silver_users, lk.policy("raw_users"), hot=lk.hot_event_users
+        lk.silver_events, lk.silver_users, lk.policy("raw_users")
     )
 
 
@@ -507,7 +506,7 @@ def paid_conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lk = _lake(spark, data_dir)
     features = propensity.propensity_features(
-        lk.silver_events, lk.silver_users, lk.user_exposures, lk.settings, lk.policy("raw_users"), hot=lk.hot_event_users
+        lk.silver_events, lk.silver_users, lk.user_exposures, lk.settings, lk.policy("raw_users")
     )
     return propensity.paid_conversion_propensity(features, lk.per_user_metrics)
 

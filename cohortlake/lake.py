@@ -64,7 +64,9 @@ class Lake:
         """Join policy for a per-user side derived from the named raw inputs."""
         s = self.settings
         bound = sum(self.raw_counts[n] for n in raw_names)
-        return JoinPolicy(bound, s.broadcast_max_rows, s.skew_split_rows, s.max_hot_keys, hot=self.hot_user_ids)
+        return JoinPolicy(
+            bound, s.broadcast_max_rows, s.skew_split_rows, s.max_hot_keys, hot=lambda: self.hot_user_ids
+        )
 
     @cached_property
     def hot_user_ids(self) -> DataFrame:
@@ -83,9 +85,6 @@ class Lake:
             ids = part if ids is None else ids.unionByName(part)
         return hot_keys(ids, "user_id", s.skew_split_rows, s.max_hot_keys)
 
-    @property
-    def hot_event_users(self) -> DataFrame:
-        return self.hot_user_ids
 
     # -- bronze ---------------------------------------------------------------
     def bronze(self, raw_name: str) -> DataFrame:
@@ -163,7 +162,7 @@ class Lake:
     @cached_property
     def event_metrics(self) -> DataFrame:
         return gold.event_metrics(
-            self.silver_events, self.silver_users, self.settings, self.policy("raw_users"), self.hot_event_users
+            self.silver_events, self.silver_users, self.settings, self.policy("raw_users")
         )
 
     @cached_property

@@ -22,6 +22,7 @@ meets every per-user row of its key exactly once in both strategies.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +37,17 @@ class JoinPolicy:
 
     ``dims_rows_bound`` is a proven upper bound on the per-key side's rows, or
     None when unknown (then the side is never broadcast).  ``hot`` optionally
-    carries precomputed hot keys (key column and ``_splits``), counted on a
+    returns precomputed hot keys (key column and ``_splits``), counted on a
     cheap upstream table whose per-key counts bound the facts' counts; without
-    it the facts themselves are counted, which computes them twice.
+    it the facts themselves are counted, which computes them twice.  It is
+    only called when a join is not broadcast.
     """
 
     dims_rows_bound: int | None
     broadcast_max_rows: int = 1_000_000
     split_rows: int = 1_000_000
     max_hot_keys: int = 10_000
-    hot: DataFrame | None = field(default=None, compare=False, repr=False)
+    hot: Callable[[], DataFrame] | None = field(default=None, compare=False, repr=False)
 
     @property
     def broadcastable(self) -> bool:
@@ -87,8 +89,10 @@ def keyed_join(
         raise ValueError(f"unsupported join type {how}")
     if policy.broadcastable:
         return facts.join(F.broadcast(dims), key, how)
-    if hot is None and policy.hot is not None and key in policy.hot.columns:
-        hot = policy.hot
+    if hot is None and policy.hot is not None:
+        candidate = policy.hot()
+        if key in candidate.columns:
+            hot = candidate
     if hot is None:
         hot = hot_keys(facts.select(key), key, policy.split_rows, policy.max_hot_keys)
     hot = F.broadcast(hot)
