@@ -158,3 +158,28 @@ def test_report_results_do_not_depend_on_partitioning(spark, small_dir):
     a = Lake.from_folder(spark, small_dir).gold_user_metrics
     b = Lake.from_folder(spark, small_dir, Settings(broadcast_max_rows=0, skew_split_rows=5)).gold_user_metrics
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.select(*a.columns).collect()), key=str)
+
+
+def test_hot_key_rows_spread_over_many_partitions(spark):
+    """One account with most of the rows lands in many shuffle partitions, not one."""
+    facts = spark.range(4000).select(
+        F.when(F.col("id") < 3000, F.lit("bot")).otherwise(F.concat(F.lit("u"), (F.col("id") % 50).cast("string"))).alias("user_id"),
+        F.col("id").alias("v"),
+    )
+    dims = spark.range(50).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("user_id")).unionByName(
+        spark.createDataFrame([("bot",)], "user_id string")
+    ).withColumn("d", F.lit(1))
+    # Compare shuffle placement: no adaptive re-planning and no automatic broadcast.
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = keyed_join(facts, dims, "user_id", "inner", JoinPolicy(None, 0, 300, 10), spread=["v"])
+        parts = joined.where(F.col("user_id") == "bot").select(F.spark_partition_id().alias("p")).distinct().count()
+        plain = facts.join(dims, "user_id").where(F.col("user_id") == "bot").select(F.spark_partition_id().alias("p"))
+        assert joined.count() == 4000
+        assert parts >= 4
+        assert plain.distinct().count() == 1
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
