@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 UTC = timezone.utc
@@ -56,3 +56,33 @@ def to_micros(moment: datetime) -> int:
         moment = moment.replace(tzinfo=UTC)
     delta = moment - datetime(1970, 1, 1, tzinfo=UTC)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+# Spark conf keys that override the tuning knobs and the run clock.
+CONF_KEYS = {
+    "broadcast_max_rows": "cohortlake.broadcast.maxRows",
+    "skew_split_rows": "cohortlake.skew.splitRows",
+    "max_hot_keys": "cohortlake.skew.maxHotKeys",
+}
+AS_OF_CONF = "cohortlake.asOf"
+
+
+def settings_from_conf(spark, base: Settings | None = None) -> Settings:
+    """``Settings`` with tuning knobs and the run clock taken from the session's conf where set.
+
+    Broadcast and skew limits depend on executor memory and cluster size, so
+    operators set them per cluster (``cohortlake.broadcast.maxRows``,
+    ``cohortlake.skew.splitRows``, ``cohortlake.skew.maxHotKeys``); the run clock
+    ``cohortlake.asOf`` is an ISO instant, read as UTC when it has no offset.
+    """
+    base = base or Settings()
+    changes = {}
+    for name, key in CONF_KEYS.items():
+        value = spark.conf.get(key, None)
+        if value:
+            changes[name] = int(value)
+    as_of = spark.conf.get(AS_OF_CONF, None)
+    if as_of:
+        moment = datetime.fromisoformat(as_of)
+        changes["as_of"] = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return replace(base, **changes) if changes else base

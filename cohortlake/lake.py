@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.config import Settings
+from cohortlake.config import Settings, settings_from_conf
 from cohortlake.operators.joins import JoinPolicy, hot_keys
 from cohortlake.plans import bronze, gold, silver
 from cohortlake.session import use_utc
@@ -40,9 +40,13 @@ class Lake:
     def from_folder(
         cls, spark: SparkSession, folder: str, settings: Settings | None = None, fmt: str = "parquet"
     ) -> "Lake":
-        """Read ``raw_users`` ... ``raw_feature_flags`` from ``folder``."""
+        """Read ``raw_users`` ... ``raw_feature_flags`` from ``folder``.
+
+        Without explicit settings, tuning knobs and the run clock come from the
+        session's conf where set (see ``config.settings_from_conf``).
+        """
         use_utc(spark)
-        return cls(spark, read_all_raw(spark, folder, fmt), settings)
+        return cls(spark, read_all_raw(spark, folder, fmt), settings or settings_from_conf(spark))
 
     # -- proven size bounds ---------------------------------------------------
     @cached_property

@@ -83,3 +83,21 @@ def test_percent_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(1, 8), (1, 3), (0, 0)], "a long, b long")
     out = [r[0] for r in df.select(labels.percent(F.col("a"), F.col("b"))).collect()]
     assert out == [12.5, 33.33, None]
+
+
+def test_settings_from_conf(spark):
+    import datetime as _dt
+
+    from cohortlake.config import Settings, settings_from_conf
+
+    keys = ("cohortlake.broadcast.maxRows", "cohortlake.asOf")
+    try:
+        spark.conf.set("cohortlake.broadcast.maxRows", "5")
+        spark.conf.set("cohortlake.asOf", "2024-05-01T00:00:00")
+        s = settings_from_conf(spark)
+        assert s.broadcast_max_rows == 5 and s.skew_split_rows == Settings().skew_split_rows
+        assert s.as_of == _dt.datetime(2024, 5, 1, tzinfo=_dt.timezone.utc)
+    finally:
+        for k in keys:
+            spark.conf.unset(k)
+    assert settings_from_conf(spark) == Settings()
