@@ -366,6 +366,11 @@ def quickstart_exposure_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quickstart_exposure_timing(_lake(spark, data_dir).gold_user_metrics)
 
 
+def trial_to_paid_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from trial start to first subscription start per exposure group."""
+    return reports.trial_to_paid_lag(_lake(spark, data_dir).gold_user_metrics)
+
+
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention per signup-week cohort and week since signup."""
     lk = _lake(spark, data_dir)

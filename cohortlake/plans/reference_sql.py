@@ -691,6 +691,16 @@ QUICKSTART_EXPOSURE_TIMING_SQL = _query(
     "GROUP BY acquisition_channel"
 )
 
+TRIAL_TO_PAID_LAG_SQL = _query(
+    "SELECT exposure_group, count(*) AS trial_payers, "
+    "min(lag) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_days, min(lag) FILTER (WHERE rn >= ceil(0.9 * n)) AS p90_days, "
+    "avg(lag) AS mean_days FROM (SELECT exposure_group, lag, "
+    "row_number() OVER (PARTITION BY exposure_group ORDER BY lag) AS rn, "
+    "count(*) OVER (PARTITION BY exposure_group) AS n FROM ("
+    "SELECT exposure_group, CAST(paid_at - CAST(trial_started_at AS DATE) AS BIGINT) AS lag FROM gold_user_metrics "
+    "WHERE started_trial = 1 AND paid_at IS NOT NULL)) GROUP BY exposure_group"
+)
+
 REFERENCE_SQL = {
     "bronze_users_load": BRONZE_USERS_LOAD_SQL,
     "bronze_events_load": BRONZE_EVENTS_LOAD_SQL,
@@ -772,4 +782,5 @@ REFERENCE_SQL = {
     "activation_counts_stream": ACTIVATION_COUNTS_STREAM_SQL,
     "exposure_group_balance": EXPOSURE_GROUP_BALANCE_SQL,
     "quickstart_exposure_timing": QUICKSTART_EXPOSURE_TIMING_SQL,
+    "trial_to_paid_lag": TRIAL_TO_PAID_LAG_SQL,
 }

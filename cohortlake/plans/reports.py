@@ -193,3 +193,27 @@ def quickstart_exposure_timing(gold: DataFrame) -> DataFrame:
         F.col("p50_hours").cast("long").alias("p50_hours"),
         F.col("p90_hours").cast("long").alias("p90_hours"),
     )
+
+
+def trial_to_paid_lag(gold: DataFrame) -> DataFrame:
+    """Days from trial start to first subscription start, per exposure group.
+
+    For rows that started a trial and paid: whole calendar days from the trial
+    date (UTC) to the first subscription's start date, negative when payment
+    came first.  One row per exposure group with such rows: their count, the
+    nearest-rank median and p90, and the mean.
+    """
+    paying = gold.where((F.col("started_trial") == 1) & F.col("paid_at").isNotNull()).withColumn(
+        "lag_days", F.datediff("paid_at", F.to_date("trial_started_at")).cast("long")
+    )
+    counts = paying.groupBy("exposure_group").agg(
+        F.count(F.lit(1)).alias("trial_payers"), F.avg(F.col("lag_days").cast("double")).alias("mean_days")
+    )
+    ranks = nearest_rank_percentiles(paying, "exposure_group", "lag_days", {"p50_days": 0.5, "p90_days": 0.9})
+    return counts.join(ranks, "exposure_group", "left").select(
+        "exposure_group",
+        "trial_payers",
+        F.col("p50_days").cast("long").alias("p50_days"),
+        F.col("p90_days").cast("long").alias("p90_days"),
+        "mean_days",
+    )
