@@ -371,6 +371,14 @@ def trial_to_paid_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trial_to_paid_lag(_lake(spark, data_dir).gold_user_metrics)
 
 
+def trial_campaign_window_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel rates of trial-campaign clickers by whether they first clicked before or after signup."""
+    lk = _lake(spark, data_dir)
+    return reports.trial_campaign_window_funnel(
+        lk.gold_user_metrics, lk.silver_marketing_clicks, lk.silver_users, lk.settings, lk.policy("raw_marketing_clicks")
+    )
+
+
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention per signup-week cohort and week since signup."""
     lk = _lake(spark, data_dir)

@@ -701,6 +701,17 @@ TRIAL_TO_PAID_LAG_SQL = _query(
     "WHERE started_trial = 1 AND paid_at IS NOT NULL)) GROUP BY exposure_group"
 )
 
+TRIAL_CAMPAIGN_WINDOW_FUNNEL_SQL = _query(
+    "SELECT t.click_timing, count(*) AS users, avg(g.activated) AS activation_rate, avg(g.retained_7d) AS retention_rate, "
+    "avg(g.started_trial) AS trial_rate, avg(g.paid) AS paid_rate, avg(g.trial_to_paid) AS trial_to_paid_rate "
+    "FROM gold_user_metrics g JOIN (SELECT c.user_id, CASE WHEN c.first_click IS NULL OR s.signup IS NULL THEN 'unknown_time' "
+    "WHEN c.first_click <= s.signup THEN 'pre_signup' ELSE 'post_signup' END AS click_timing "
+    "FROM (SELECT user_id, min(clicked_at) AS first_click FROM silver_marketing_clicks "
+    "WHERE user_id IS NOT NULL AND utm_campaign = 'promo_q3' GROUP BY user_id) c "
+    "LEFT JOIN (SELECT user_id, min(signup_at) AS signup FROM silver_users WHERE signup_at IS NOT NULL GROUP BY user_id) s "
+    "ON c.user_id = s.user_id) t ON g.user_id = t.user_id GROUP BY t.click_timing"
+)
+
 REFERENCE_SQL = {
     "bronze_users_load": BRONZE_USERS_LOAD_SQL,
     "bronze_events_load": BRONZE_EVENTS_LOAD_SQL,
@@ -783,4 +794,5 @@ REFERENCE_SQL = {
     "exposure_group_balance": EXPOSURE_GROUP_BALANCE_SQL,
     "quickstart_exposure_timing": QUICKSTART_EXPOSURE_TIMING_SQL,
     "trial_to_paid_lag": TRIAL_TO_PAID_LAG_SQL,
+    "trial_campaign_window_funnel": TRIAL_CAMPAIGN_WINDOW_FUNNEL_SQL,
 }

@@ -217,3 +217,31 @@ def trial_to_paid_lag(gold: DataFrame) -> DataFrame:
         F.col("p90_days").cast("long").alias("p90_days"),
         "mean_days",
     )
+
+
+def trial_campaign_window_funnel(
+    gold: DataFrame, clicks: DataFrame, users: DataFrame, settings, policy: JoinPolicy
+) -> DataFrame:
+    """Funnel rates of trial-campaign clickers by when they first clicked it.
+
+    Trial-campaign exposure counts any click, before or after signup.  This
+    splits the exposed users: ``pre_signup`` when their earliest campaign
+    click is at or before their earliest signup, ``post_signup`` when it is
+    later, ``unknown_time`` when either time is missing.  Rates are over the
+    gold rows of those users.
+    """
+    campaign = clicks.where(
+        F.col("user_id").isNotNull() & (F.col("utm_campaign") == F.lit(settings.trial_campaign))
+    ).groupBy("user_id").agg(F.min("clicked_at").alias("_first_click"))
+    signups = (
+        users.where(F.col("signup_at").isNotNull()).groupBy("user_id").agg(F.min("signup_at").alias("_signup"))
+    )
+    timing = campaign.join(signups, "user_id", "left").select(
+        "user_id",
+        F.when(F.col("_first_click").isNull() | F.col("_signup").isNull(), F.lit("unknown_time"))
+        .when(F.col("_first_click") <= F.col("_signup"), F.lit("pre_signup"))
+        .otherwise(F.lit("post_signup"))
+        .alias("click_timing"),
+    )
+    joined = keyed_join(gold, timing, "user_id", "inner", policy, spread=["signup_at", "acquisition_channel"])
+    return funnel_by(joined, ["click_timing"])
