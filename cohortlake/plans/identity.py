@@ -31,7 +31,7 @@ def attribute_edges(users: DataFrame, policy: JoinPolicy) -> DataFrame:
 
 def duplicate_account_clusters(users: DataFrame, policy: JoinPolicy) -> DataFrame:
     """One row per user id in a cluster of two or more ids: cluster id (smallest id) and size."""
-    components = connected_components(attribute_edges(users, policy), policy)
+    components = connected_components(attribute_edges(users, policy))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return components.join(sizes, "component").where(F.col("cluster_size") >= 2).select(
         F.col("node").alias("user_id"), F.col("component").alias("cluster_id"), "cluster_size"
