@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PIECE_BYTES = 1 << 21
+PIECE_ROWS = 1 << 16
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
 
@@ -70,11 +71,12 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(batch: pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch, whose first column is the text, into pieces of at most ``limit`` bytes or one row."""
+    """Cut a batch, whose first column is the text, into pieces of at most ``limit`` bytes, or one row."""
     _, bounds = flat(batch.column(0))
     start = 0
     while start < len(bounds) - 1:
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+        stop = min(stop, start + PIECE_ROWS)
         yield batch.slice(start, stop - start)
         start = stop
 
