@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.text import (
-    ASCII_LOWER, flat, gram_hashes, map_texts, mix64, prefix_hashes, span_hashes, words,
+    ASCII_LOWER, flat, gram_hashes, map_texts, mix64, prefix_hashes, span_hashes, whole_rows, words,
 )
 from cohortlake.operators.components import connected_components
 from cohortlake.session import checkpoint_dir
@@ -243,3 +243,23 @@ def classes(docs: DataFrame, key: str, text: str, like: Likeness) -> DataFrame:
     return labelled.join(smallest, "label").select(
         key, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("_smallest")).otherwise(F.col(key)).alias("component_id")
     )
+
+
+def one_of_each(docs: DataFrame, key: str, text: str, like: Likeness) -> DataFrame:
+    """The documents without near duplicates: of each class the one with the smallest key stays.
+
+    Of repeated rows with that key, one stays.  All texts without words stay.
+    """
+    checkpoint_dir(docs.sparkSession)
+    sketched = sketches(docs, text, [key], like).checkpoint()
+    found = near_duplicates(docs, sketched, text, like)
+    place = F.struct(F.col(key).isNull().alias("unknown"), F.col(key).alias("key"), "node")
+    first = sketched.where("n_shingles > 0").join(found, "node", "left").groupBy(
+        F.coalesce("component", "node").alias("label")
+    ).agg(F.min(place).alias("first")).select(F.col("first.node").alias("_node"), F.col("first.key").alias("_key"))
+    noted = whole_rows(docs, key).withColumn("node", F.xxhash64(F.coalesce(F.col(f"row.{text}"), F.lit(""))))
+    chosen = noted.join(
+        first, (F.col("node") == F.col("_node")) & F.col(key).eqNullSafe(F.col("_key")), "left_semi"
+    ).dropDuplicates(["node"])
+    wordless = sketched.where("n_shingles = 0").select("node").distinct()
+    return chosen.select("row").unionByName(noted.join(wordless, "node", "left_semi").select("row")).select("row.*")

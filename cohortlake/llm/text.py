@@ -81,6 +81,11 @@ def pieces(batch: pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator[pa.Recor
         start = stop
 
 
+def whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns``, and all columns together as ``row``, where names that an operator adds can't clash."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("row"))
+
+
 def map_texts(
     docs: DataFrame,
     text: str,
@@ -93,7 +98,7 @@ def map_texts(
     ``outputs`` declares the new columns as DDL.  A null text counts as empty.
     The rows stay in their partitions; nothing is shuffled.
     """
-    frame = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), *[F.col(k) for k in keep])
+    frame = docs.select(F.coalesce(F.col(text), F.lit("")).alias("_text"), *keep)
     added = T.StructType.fromDDL(outputs)
     schema = T.StructType([*frame.schema.fields[1:], *added.fields])
 
