@@ -21,13 +21,14 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.samples import fit_logistic, fold, labelled_texts, logistic
 from cohortlake.llm.text import (
-    Shared, flat, gram_hashes, map_texts, per_text, prefix_hashes, span_hashes, words,
+    Shared, each_piece, gram_hashes, map_texts, per_text, prefix_hashes, span_hashes, words,
 )
 
 _CODES = np.arange(256)
@@ -45,19 +46,29 @@ def windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return cut, np.minimum(cut + WINDOW_BYTES, np.repeat(ends, parts)), np.searchsorted(cut, bounds)
 
 
-def usage(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+def neighbourhoods(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[int, bytes]]:
+    """(hash of each distinct word with its neighbours, hash of the word alone, words by hash)."""
+    starts, ends, _ = words(data, bounds, IN_WORD)
+    hashes = span_hashes(prefix_hashes(data), starts, ends)
+    around = gram_hashes(np.concatenate([[np.uint64(0)], hashes, [np.uint64(0)]]), 3)
+    around, once = np.unique(around, return_index=True)
+    text, (keys, first) = data.tobytes(), np.unique(hashes, return_index=True)
+    return around, hashes[once], {k: text[starts[i] : ends[i]] for k, i in zip(keys.tolist(), first.tolist())}
+
+
+def usage(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """(hash, number of distinct neighbourhoods, word) of each word.
 
     A word counts once for each pair of neighbours, so that many copies of one
     text weigh as much as a single one.
     """
-    starts, ends, _ = words(data, bounds, IN_WORD)
-    hashes = span_hashes(prefix_hashes(data), starts, ends)
-    around = gram_hashes(np.concatenate([[np.uint64(0)], hashes, [np.uint64(0)]]), 3)
-    once = np.unique(around, return_index=True)[1]
-    keys, first, n = np.unique(hashes[once], return_index=True, return_counts=True)
-    text = data.tobytes()
-    return keys, n, [text[starts[i] : ends[i]] for i in once[first]]
+    found = each_piece(texts, neighbourhoods)
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+    _, once = np.unique(np.concatenate([x[0] for x in found]), return_index=True)
+    keys, n = np.unique(np.concatenate([x[1] for x in found])[once], return_counts=True)
+    names = {k: word for x in found for k, word in x[2].items()}
+    return keys, n, [names[k] for k in keys.tolist()]
 
 
 def characteristic_words(toxic: tuple, ordinary: tuple, evidence: float) -> list[bytes]:
@@ -130,11 +141,7 @@ def train(
     lowered = docs.select("doc_id", F.lower("text").alias("text"))
     table, share = labelled_texts(lowered, labels, "toxic", per_label, max_chars)
     y = table.column("label").to_numpy().astype(np.float64)
-    kinds = []
-    for label in (0, 1):
-        texts = table.column("text").filter(y == label).combine_chunks()
-        kinds.append(usage(*flat(texts)) if len(texts) else (np.zeros(0, np.uint64), np.zeros(0, int), []))
-    ordinary, toxic = kinds
+    ordinary, toxic = (usage(table.filter(pa.array(y == label))) for label in (0, 1))
     if not len(ordinary[0]) or not len(toxic[0]):
         return ToxicityModel(b" ", b" ", np.append(np.zeros(4), fit_logistic(np.zeros((0, 0)), y, share)))
     common = np.argsort(ordinary[1], kind="stable")[-common_words:]
@@ -142,7 +149,7 @@ def train(
     # Written twice: Zstandard indexes only some positions of a dictionary.
     extra = (b" ".join(characteristic_words(toxic, ordinary, evidence)) + b" ") * 2
     model = ToxicityModel(base, base + extra)
-    model.calibration = fit_logistic(model.features(*flat(table.column("text").combine_chunks())), y, share, 1e-5)
+    model.calibration = fit_logistic(np.concatenate(each_piece(table, model.features)), y, share, 1e-5)
     return model
 
 
