@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.samples import fit_logistic, fold, labelled_texts, logistic
-from cohortlake.llm.text import Shared, flat, map_texts, per_text, prefix_hashes, span_hashes, span_sums, words
+from cohortlake.llm.text import Shared, each_piece, map_texts, per_text, prefix_hashes, span_hashes, span_sums, words
 
 _CODES = np.arange(256)
 IN_LINE = (_CODES != 10) & (_CODES != 13)
@@ -132,15 +132,16 @@ def train(
     """Maximum likelihood by gradient ascent on at most about ``per_label`` documents of each label."""
     table, share = labelled_texts(docs, labels, "quality", per_label, max_chars)
     y = table.column("label").to_numpy().astype(np.float64)
-    data, bounds = flat(table.column("text").combine_chunks()) if len(table) else (np.zeros(0, np.uint8), np.zeros(1, int))
-    features, _, first = line_features(data, bounds)
-    size = features.shape[1]
+    found = each_piece(table, line_features)
+    size = 3 * OWN_FEATURES
+    features = np.concatenate([np.zeros((0, size)), *[x[0] for x in found]])
+    lines = np.concatenate([np.zeros(0, np.int64), *[np.diff(x[2]) for x in found]])
+    first = np.concatenate([[0], np.cumsum(lines)])
     model = QualityModel(np.zeros(size), np.ones(size), np.zeros(size + 1), np.zeros((2, 2)), np.array([1.0, 0.0]), share)
     if not 0 < y.sum() < len(y) or not len(features):
         return model
     model.center, model.scale = features.mean(0), features.std(0) + 1e-3
     inputs = np.column_stack([(features - model.center) / model.scale, np.ones(len(features))])
-    lines = np.diff(first)
     truth = np.repeat(y, lines)
     pairs = np.diag([(np.maximum(lines - 1, 0) * (y == k)).sum() for k in (0, 1)])
     slopes, squares = np.zeros(size + 5), np.zeros(size + 5)
@@ -151,7 +152,7 @@ def train(
         slopes, squares = 0.9 * slopes + 0.1 * up, 0.99 * squares + 0.01 * up**2
         move = 0.1 * slopes / (1 - 0.9**step) / (np.sqrt(squares / (1 - 0.99**step)) + 1e-8)
         model.weights, model.links = model.weights + move[:-4], model.links + move[-4:].reshape(2, 2)
-    odds, full = model.goodness(data, bounds)
+    odds, full = (np.concatenate(x) for x in zip(*each_piece(table, model.goodness)))
     model.calibration = fit_logistic(odds[full, None], y[full], share)
     return model
 

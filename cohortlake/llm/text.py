@@ -81,6 +81,11 @@ def pieces(batch: pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator[pa.Recor
         start = stop
 
 
+def each_piece(texts: pa.Table, function: Callable, limit: int = 1 << 19) -> list:
+    """``function(bytes, offsets)`` of small pieces of a fetched table, whose first column is the text."""
+    return [function(*flat(piece.column(0))) for batch in texts.to_batches() for piece in pieces(batch, limit)]
+
+
 def whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
     """The ``columns``, and all columns together as ``row``, where names that an operator adds can't clash."""
     return docs.select(*columns, F.struct(*docs.columns).alias("row"))
