@@ -34,13 +34,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlake.llm.text import flat, pieces, prefix_hashes, span_hashes, whole_rows
+from cohortlake.llm.text import flat, mix64, pieces, prefix_hashes, span_hashes, whole_rows
 from cohortlake.session import checkpoint_dir
 
 LENGTH = 100
 ANCHOR = 32
 CHUNK_BYTES = 1 << 20
 LAST = (1 << 63) - 1
+#: Content of stretches that are known to be repeats before they meet others.
+KNOWN = -(1 << 63)
 #: A stretch's place: first string's start, then 24 bits of the text's hash, then the number of strings.
 TAG_BITS, COUNT_BITS = 24, 7
 
@@ -84,16 +86,25 @@ def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def rows_by_anchor(texts: DataFrame) -> DataFrame:
-    """(anchor, content, doc, place) of every stretch."""
+    """(anchor, content, doc, place) of every stretch; ``content`` is ``KNOWN`` for repeats within a piece."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 row, start, n, anchor, content = stretches(*flat(piece.column(0)))
                 doc, tag = (piece.column(i).to_numpy()[row] for i in (1, 2))
+                place = packed_place(start, tag, n)
+                # A stretch with an earlier equal in the same piece is a repeat already.  It keeps no
+                # anchor but is spread at random, so a common one sends one row from each piece.
+                order = np.lexsort((place, doc, content, anchor))
+                again = np.zeros(len(order), bool)
+                again[order[1:]] = (anchor[order[1:]] == anchor[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
+                leader = np.maximum.accumulate(np.where(again[order], 0, np.arange(len(order))))
+                again[order] &= (doc[order] != doc[order[leader]]) | (place[order] != place[order[leader]])
+                content = np.where(again, KNOWN, np.maximum(content, KNOWN + 1))
+                anchor = np.where(again, mix64((place ^ doc).view(np.uint64)).view(np.int64), anchor)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (anchor, content, doc, packed_place(start, tag, n))],
-                    names=["anchor", "content", "doc", "place"],
+                    [pa.array(x) for x in (anchor, content, doc, place)], names=["anchor", "content", "doc", "place"]
                 )
 
     return texts.select("text", "doc", "tag").mapInArrow(cut, "anchor long, content long, doc long, place long")
@@ -112,6 +123,13 @@ def repeats_and_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         if not batch.num_rows:
             continue
         rows = np.stack([batch.column(i).to_numpy() for i in range(4)])
+        known = rows[2:, rows[1] == KNOWN]
+        rows = rows[:, rows[1] != KNOWN]
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(known.shape[1], pa.int64()), pa.array(known[0]), pa.array(known[1])], names=names
+        )
+        if not rows.shape[1]:
+            continue
         joined = np.concatenate([first, rows], axis=1)
         new = np.ones(joined.shape[1], bool)
         new[1:] = (joined[0, 1:] != joined[0, :-1]) | (joined[1, 1:] != joined[1, :-1])
@@ -131,9 +149,9 @@ def repeats_and_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         if firsts.shape[1]:
             last = np.concatenate([firsts[:, -1:], [[int(rival[-1] or sent[-1])]]])
         anchors = np.concatenate([np.zeros(repeat.sum(), np.int64), firsts[0, out]])
-        known = np.concatenate([np.zeros(repeat.sum(), bool), np.ones(out.sum(), bool)])
+        contested = np.concatenate([np.zeros(repeat.sum(), bool), np.ones(out.sum(), bool)])
         yield pa.RecordBatch.from_arrays([
-            pa.array(anchors, mask=~known), pa.array(np.concatenate([joined[2, repeat], firsts[2, out]])),
+            pa.array(anchors, mask=~contested), pa.array(np.concatenate([joined[2, repeat], firsts[2, out]])),
             pa.array(np.concatenate([joined[3, repeat], firsts[3, out]])),
         ], names=names)
 
