@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 UTC = timezone.utc
@@ -37,9 +37,6 @@ class Settings:
     broadcast_max_rows: int = 1_000_000
     # Tuning: a join key with at least this many fact rows is split across tasks.
     skew_split_rows: int = 1_000_000
-    # Tuning: at most this many hot keys are split (the rest join unsplit, still exactly).
-    max_hot_keys: int = 10_000
-    extra: dict = field(default_factory=dict)
 
     @property
     def as_of_micros(self) -> int:
@@ -62,7 +59,6 @@ def to_micros(moment: datetime) -> int:
 CONF_KEYS = {
     "broadcast_max_rows": "cohortlake.broadcast.maxRows",
     "skew_split_rows": "cohortlake.skew.splitRows",
-    "max_hot_keys": "cohortlake.skew.maxHotKeys",
 }
 AS_OF_CONF = "cohortlake.asOf"
 
@@ -72,7 +68,7 @@ def settings_from_conf(spark, base: Settings | None = None) -> Settings:
 
     Broadcast and skew limits depend on executor memory and cluster size, so
     operators set them per cluster (``cohortlake.broadcast.maxRows``,
-    ``cohortlake.skew.splitRows``, ``cohortlake.skew.maxHotKeys``); the run clock
+    ``cohortlake.skew.splitRows``); the run clock
     ``cohortlake.asOf`` is an ISO instant, read as UTC when it has no offset.
     """
     base = base or Settings()

@@ -14,6 +14,8 @@ from cohortlake.config import Settings
 from cohortlake.functions.text import normalize_lower
 from cohortlake.functions.times import parse_event_time_lenient
 from cohortlake.lake import Lake
+from cohortlake.session import warehouse_dir
+from cohortlake.sources.store import TableStore
 from cohortlake.plans import activity, marketing, profiling, quality, reports, revenue, silver, validation
 
 
@@ -21,41 +23,51 @@ def _lake(spark: SparkSession, data_dir: str, settings: Settings | None = None)
     return Lake.from_folder(spark, data_dir, settings)
 
 
+def _store(spark: SparkSession, name: str) -> TableStore:
+    return TableStore(spark, f"{warehouse_dir(spark)}/{name}")
+
+
+def _written(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Replace the warehouse table ``name`` and return it as written."""
+    store = _store(spark, "lifecycle")
+    return spark.read.parquet(store.replace(name, table))
+
+
 # -- bronze -------------------------------------------------------------------
 def bronze_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw user records unchanged, stamped with the run's load time."""
-    return _lake(spark, data_dir).bronze_users
+    return _written(spark, "bronze_users", _lake(spark, data_dir).bronze_users)
 
 
 def bronze_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw product events unchanged, stamped with the run's load time."""
-    return _lake(spark, data_dir).bronze_events
+    return _written(spark, "bronze_events", _lake(spark, data_dir).bronze_events)
 
 
 def bronze_marketing_clicks_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw marketing clicks unchanged, stamped with the run's load time."""
-    return _lake(spark, data_dir).bronze_marketing_clicks
+    return _written(spark, "bronze_marketing_clicks", _lake(spark, data_dir).bronze_marketing_clicks)
 
 
 def bronze_subscriptions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw subscriptions unchanged, stamped with the run's load time."""
-    return _lake(spark, data_dir).bronze_subscriptions
+    return _written(spark, "bronze_subscriptions", _lake(spark, data_dir).bronze_subscriptions)
 
 
 def bronze_feature_flags_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feature-flag exposures unchanged, stamped with the run's load time."""
-    return _lake(spark, data_dir).bronze_feature_flags
+    return _written(spark, "bronze_feature_flags", _lake(spark, data_dir).bronze_feature_flags)
 
 
 # -- silver -------------------------------------------------------------------
 def silver_marketing_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean clicks: id required, blank users NULL, sources trimmed, campaigns lower-cased."""
-    return _lake(spark, data_dir).silver_marketing_clicks
+    return _written(spark, "silver_marketing_clicks", _lake(spark, data_dir).silver_marketing_clicks)
 
 
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean events: ids required, mixed times parsed, impossible times dropped, one row per key."""
-    return _lake(spark, data_dir).silver_events
+    return _written(spark, "silver_events", _lake(spark, data_dir).silver_events)
 
 
 def source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,27 +77,27 @@ def source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean users: id required, email/country normalised, signup time/date/week, source."""
-    return _lake(spark, data_dir).silver_users
+    return _written(spark, "silver_users", _lake(spark, data_dir).silver_users)
 
 
 def silver_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean subscriptions, flagged when they start before the user's signup date."""
-    return _lake(spark, data_dir).silver_subscriptions
+    return _written(spark, "silver_subscriptions", _lake(spark, data_dir).silver_subscriptions)
 
 
 def silver_feature_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean flag exposures with QuickStart aliases unified; repeats kept."""
-    return _lake(spark, data_dir).silver_feature_flags
+    return _written(spark, "silver_feature_flags", _lake(spark, data_dir).silver_feature_flags)
 
 
 def silver_quickstart_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """First QuickStart exposure per exposed user."""
-    return _lake(spark, data_dir).silver_quickstart_exposure
+    return _written(spark, "silver_quickstart_exposure", _lake(spark, data_dir).silver_quickstart_exposure)
 
 
 def silver_campaign_touches(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-touch campaign and any-touch flags per linked user."""
-    return _lake(spark, data_dir).silver_campaign_touches
+    return _written(spark, "silver_campaign_touches", _lake(spark, data_dir).silver_campaign_touches)
 
 
 def silver_events_lenient_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +115,7 @@ def silver_events_normalized_labels(spark: SparkSession, data_dir: str) -> DataF
 def silver_events_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw events left out of silver, each with the first failing reason."""
     lk = _lake(spark, data_dir)
-    return profiling.silver_events_rejects(lk.bronze_events, lk.settings)
+    return _written(spark, "silver_events_rejects", profiling.silver_events_rejects(lk.bronze_events, lk.settings))
 
 
 def events_pre_signup_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,38 +132,38 @@ def user_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lake(spark, data_dir).user_exposures
 
 
-def _per_user(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return _lake(spark, data_dir).per_user_metrics.select("user_id", *columns)
+def _behaviour(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return _lake(spark, data_dir).per_user_behaviour.select("user_id", *columns)
 
 
 def user_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user id: first onboarding quiz at or after signup."""
-    return _per_user(spark, data_dir, "activated", "activated_at")
+    return _behaviour(spark, data_dir, "activated", "activated_at")
 
 
 def user_retention_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user id: any event in (signup + 24h, signup + 168h]."""
-    return _per_user(spark, data_dir, "retained_7d")
+    return _behaviour(spark, data_dir, "retained_7d")
 
 
 def user_event_depth_48h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user id: (event, user row) pairs in [signup, signup + 48h]."""
-    return _per_user(spark, data_dir, "event_depth_48h")
+    return _behaviour(spark, data_dir, "event_depth_48h")
 
 
 def user_trial_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user id: first trial start at or after signup."""
-    return _per_user(spark, data_dir, "started_trial", "trial_started_at")
+    return _behaviour(spark, data_dir, "started_trial", "trial_started_at")
 
 
 def user_paid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user id: any subscription, earliest start, any anomalous subscription."""
-    return _per_user(spark, data_dir, "paid", "paid_at", "has_anomalous_subscription")
+    return _lake(spark, data_dir).per_user_payments
 
 
 def gold_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of lifecycle metrics per user record."""
-    return _lake(spark, data_dir).gold_user_metrics
+    return _written(spark, "gold_user_metrics", _lake(spark, data_dir).gold_user_metrics)
 
 
 def paid_conversion_excluding_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,6 +407,24 @@ def retention_curve_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retention_curve_by_exposure_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of eligible users active on each day 0 to 28 after signup, by exposure group."""
+    lk = _lake(spark, data_dir)
+    return activity.retention_curve_by_exposure_group(
+        lk.silver_events, lk.silver_users, lk.user_exposures, lk.settings, lk.policy("raw_users")
+    )
+
+
+def weekly_signups_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signups per week and acquisition channel, with each channel's share of the week."""
+    return reports.weekly_signups_by_channel(_lake(spark, data_dir).silver_users)
+
+
+def channel_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel rates of each exposure group against a control group of the same channel mix."""
+    return reports.channel_adjusted_lift(_lake(spark, data_dir).gold_user_metrics)
+
+
 # -- event activity -----------------------------------------------------------
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily events, active users and known active users."""
@@ -458,7 +488,7 @@ def campaign_first_vs_any_touch(spark: SparkSession, data_dir: str) -> DataFrame
     """Per campaign: first-touch vs any-touch users and how many of each paid."""
     lk = _lake(spark, data_dir)
     return marketing.campaign_first_vs_any_touch(
-        lk.silver_marketing_clicks, lk.silver_campaign_touches, lk.per_user_metrics, lk.policy("raw_users")
+        lk.silver_marketing_clicks, lk.silver_campaign_touches, lk.per_user_payments, lk.policy("raw_users")
     )
 
 
@@ -470,7 +500,7 @@ def campaign_touch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_campaign_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal credit per paying user over campaigns clicked by the first payment date."""
     lk = _lake(spark, data_dir)
-    return marketing.linear_campaign_credit(lk.silver_marketing_clicks, lk.per_user_metrics, lk.policy("raw_users"))
+    return marketing.linear_campaign_credit(lk.silver_marketing_clicks, lk.per_user_payments, lk.policy("raw_users"))
 
 
 def revenue_by_plan_currency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,7 +540,7 @@ def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     checkpoint_dir(spark)
     lk = _lake(spark, data_dir)
-    return identity.duplicate_account_clusters(lk.silver_users, lk.policy("raw_users"))
+    return identity.duplicate_account_clusters(lk.silver_users, lk.policy("raw_users", "raw_users"))
 
 
 def paid_conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,13 +555,6 @@ def paid_conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- stored pipeline runs -----------------------------------------------------
-def _store(spark: SparkSession, name: str):
-    from cohortlake.session import warehouse_dir
-    from cohortlake.sources.store import TableStore
-
-    return TableStore(spark, f"{warehouse_dir(spark)}/{name}")
-
-
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze, silver and gold into the warehouse and return gold as written."""
     from cohortlake.plans import refresh

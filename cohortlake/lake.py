@@ -3,7 +3,8 @@
 ``Lake`` holds the raw DataFrames and the run's ``Settings`` and exposes every
 bronze, silver and gold table as a memoised DataFrame, so a report that needs
 silver users and gold reuses one plan for each (Spark also reuses identical
-shuffles inside one query).  Nothing runs until an action.
+shuffles inside one query).  Apart from one count of the raw rows, which decides
+what may be broadcast, nothing runs until an action.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ class Lake:
         s = self.settings
         bound = sum(self.raw_counts[n] for n in raw_names)
         return JoinPolicy(
-            bound, s.broadcast_max_rows, s.skew_split_rows, s.max_hot_keys, hot=lambda: self.hot_user_ids
+            bound, s.broadcast_max_rows, s.skew_split_rows, hot=lambda: self.hot_user_ids
         )
 
     @cached_property
@@ -87,7 +88,7 @@ class Lake:
         for df in self.raw.values():
             part = df.select("user_id")
             ids = part if ids is None else ids.unionByName(part)
-        return hot_keys(ids, "user_id", s.skew_split_rows, s.max_hot_keys)
+        return hot_keys(ids, "user_id", s.skew_split_rows)
 
 
     # -- bronze ---------------------------------------------------------------
@@ -183,6 +184,13 @@ class Lake:
             self.settings,
         )
 
+    @cached_property
+    def exposure_profile(self) -> DataFrame:
+        """Exposures alone, so that reports on them read neither events nor subscriptions."""
+        return gold.user_profile(
+            None, None, self.silver_quickstart_exposure, self.silver_campaign_touches, self.settings
+        )
+
     @cached_property
     def profile_policy(self) -> JoinPolicy:
         return self.policy("raw_users", "raw_subscriptions", "raw_feature_flags", "raw_marketing_clicks")
@@ -193,12 +201,28 @@ class Lake:
 
     @cached_property
     def user_exposures(self) -> DataFrame:
-        return gold.user_exposures(self.users_with_profile, self.settings)
+        return gold.user_exposures(
+            gold.with_profile(self.silver_users, self.exposure_profile, self.profile_policy), self.settings
+        )
 
     @cached_property
     def per_user_metrics(self) -> DataFrame:
         return gold.per_user_metrics(self.silver_users, self.user_profile, self.profile_policy)
 
+    @cached_property
+    def per_user_behaviour(self) -> DataFrame:
+        """Activation, trial, retention and depth per user id, from events alone."""
+        return gold.per_user_side(
+            self.silver_users, self.event_metrics, gold.behaviour_columns(), self.policy("raw_users")
+        )
+
+    @cached_property
+    def per_user_payments(self) -> DataFrame:
+        """Paid conversion per user id, from subscriptions alone."""
+        return gold.per_user_side(
+            self.silver_users, self.paid_metrics, gold.payment_columns(), self.policy("raw_subscriptions")
+        )
+
     @cached_property
     def gold_user_metrics(self) -> DataFrame:
         return gold.gold_user_metrics(self.users_with_profile, self.settings)

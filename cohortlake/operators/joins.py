@@ -12,8 +12,9 @@ that key's rows to one task.  ``keyed_join`` avoids that in one of two ways:
   ``ceil(rows / split_rows)`` salt values; each fact row of a hot key takes one
   salt from a hash of its own columns, and the per-user rows of that key are
   replicated once per salt.  The join runs on ``(user_id, salt)``, so a hot key
-  spreads over many tasks.  Only the hot-key list is broadcast, and it is capped
-  at ``max_hot_keys`` rows; keys beyond the cap join unsplit, still exactly.
+  spreads over many tasks.  Only the hot-key list is broadcast; it has at most
+  (all fact rows / ``split_rows``) rows.  NULL keys match nothing and are spread
+  over many tasks too.
 
 Supported join types are inner, left, left_semi and left_anti: each fact row
 meets every per-user row of its key exactly once in both strategies.
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 SPLITS = "_splits"
+# Rows without a key go to this many places.
+NULL_SPLITS = 4096
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,6 @@ class JoinPolicy:
     dims_rows_bound: int | None
     broadcast_max_rows: int = 1_000_000
     split_rows: int = 1_000_000
-    max_hot_keys: int = 10_000
     hot: Callable[[], DataFrame] | None = field(default=None, compare=False, repr=False)
 
     @property
@@ -54,8 +56,8 @@ class JoinPolicy:
         return self.dims_rows_bound is not None and self.dims_rows_bound <= self.broadcast_max_rows
 
 
-def hot_keys(key_rows: DataFrame, key: str, split_rows: int, max_hot_keys: int) -> DataFrame:
-    """Keys with at least ``split_rows`` rows and their split counts, hottest first, capped.
+def hot_keys(key_rows: DataFrame, key: str, split_rows: int) -> DataFrame:
+    """Keys with at least ``split_rows`` rows and their split counts.
 
     The count is a partial aggregation (one row per key per task before the
     shuffle), so even a key holding a third of all rows costs one row per task.
@@ -63,8 +65,6 @@ def hot_keys(key_rows: DataFrame, key: str, split_rows: int, max_hot_keys: int)
     counts = key_rows.where(F.col(key).isNotNull()).groupBy(key).count()
     return (
         counts.where(F.col("count") >= F.lit(max(split_rows, 1)))
-        .orderBy(F.col("count").desc(), F.col(key))
-        .limit(max_hot_keys)
         .select(key, F.ceil(F.col("count") / F.lit(max(split_rows, 1))).cast("int").alias(SPLITS))
     )
 
@@ -94,16 +94,16 @@ def keyed_join(
         if key in candidate.columns:
             hot = candidate
     if hot is None:
-        hot = hot_keys(facts.select(key), key, policy.split_rows, policy.max_hot_keys)
+        hot = hot_keys(facts.select(key), key, policy.split_rows)
     hot = F.broadcast(hot)
     spread_cols = [F.col(c) if isinstance(c, str) else c for c in spread]
     salted_facts = (
         facts.join(hot, key, "left")
         .withColumn(
             SALT,
-            F.when(
-                F.col(SPLITS).isNull(), F.lit(0)
-            ).otherwise(F.pmod(F.xxhash64(*spread_cols), F.col(SPLITS).cast("long")).cast("int")),
+            F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*spread_cols), F.lit(NULL_SPLITS)).cast("int"))
+            .when(F.col(SPLITS).isNull(), F.lit(0))
+            .otherwise(F.pmod(F.xxhash64(*spread_cols), F.col(SPLITS).cast("long")).cast("int")),
         )
         .drop(SPLITS)
     )

@@ -177,6 +177,18 @@ def retention_curve_by_day(
     return agg.withColumn("active_share", ratio(F.col("active_users"), F.col("eligible_users")))
 
 
+def retention_curve_by_exposure_group(
+    events: DataFrame, users: DataFrame, exposures: DataFrame, settings: Settings, policy: JoinPolicy, days: int = 29
+) -> DataFrame:
+    """The daily retention curve of each exposure group; exposure at any time counts."""
+    _, rows = _periodic_retention(events, users, settings, policy, MICROS_PER_DAY, days)
+    groups = exposures.groupBy("user_id").agg(F.min("exposure_group").alias("exposure_group"))
+    agg = rows.join(groups, "user_id").groupBy("exposure_group", F.col("n").alias("day_number")).agg(
+        F.count(F.lit(1)).alias("eligible_users"), F.count("_active").alias("active_users")
+    )
+    return agg.withColumn("active_share", ratio(F.col("active_users"), F.col("eligible_users")))
+
+
 def session_summary(events: DataFrame) -> DataFrame:
     agg = events.where(F.col("session_id").isNotNull()).groupBy("user_id", "session_id").agg(
         F.count(F.lit(1)).alias("events"),

@@ -7,15 +7,6 @@ from pyspark.sql import DataFrame
 from cohortlake.functions.times import micros_lit
 from cohortlake.sources.raw import RAW_COLUMNS
 
-# Bronze table name for each raw input (the subscriptions export is singular upstream).
-BRONZE_OF_RAW = {
-    "raw_users": "bronze_users",
-    "raw_events": "bronze_events",
-    "raw_marketing_clicks": "bronze_marketing_clicks",
-    "raw_subscriptions": "bronze_subscriptions",
-    "raw_feature_flags": "bronze_feature_flags",
-}
-
 
 def bronze_load(raw: DataFrame, raw_name: str, as_of_micros: int) -> DataFrame:
     """Every raw row, repeats and blanks included, plus ``ingested_at`` = the run clock."""

@@ -86,17 +86,17 @@ def paid_metrics(subscriptions: DataFrame, only_clean: bool = False) -> DataFram
 
 
 def user_profile(
-    event_side: DataFrame, paid_side: DataFrame, quickstart: DataFrame, touches: DataFrame, settings: Settings
+    event_side: DataFrame | None, paid_side: DataFrame | None, quickstart: DataFrame, touches: DataFrame,
+    settings: Settings,
 ) -> DataFrame:
     """All per-user facts in one row per user id, from one union and one aggregate.
 
     Each side has at most one row per user id, so ``max`` over the union simply
-    picks that side's value (NULL where the side has no row).
+    picks that side's value (NULL where the side has no row).  A side that a report
+    does not need is left out, and its table is not read.
     """
     touched = [touched_column(c) for c in settings.campaigns]
     sides = [
-        event_side.select("user_id", "activated_at", "trial_started_at", "retained_7d", "event_depth_48h"),
-        paid_side.select("user_id", "paid_at", "has_anomalous_subscription", "has_subscription"),
         quickstart.select(
             "user_id",
             F.col("first_exposed_at").alias("quickstart_exposed_at"),
@@ -107,6 +107,10 @@ def user_profile(
             F.lit(1).cast("long").alias("has_touches"),
         ),
     ]
+    if event_side is not None:
+        sides.append(event_side.select("user_id", "activated_at", "trial_started_at", "retained_7d", "event_depth_48h"))
+    if paid_side is not None:
+        sides.append(paid_side.select("user_id", "paid_at", "has_anomalous_subscription", "has_subscription"))
     union = sides[0]
     for side in sides[1:]:
         union = union.unionByName(side, allowMissingColumns=True)
@@ -134,6 +138,10 @@ def exposure_columns(settings: Settings) -> list:
 
 def metric_columns() -> list:
     """Per-user metrics with their defaults (0 for flags, NULL for times)."""
+    return [*behaviour_columns(), *payment_columns()]
+
+
+def behaviour_columns() -> list:
     return [
         F.col("activated_at").isNotNull().cast("long").alias("activated"),
         "activated_at",
@@ -141,6 +149,11 @@ def metric_columns() -> list:
         F.coalesce(F.col("event_depth_48h"), F.lit(0)).cast("long").alias("event_depth_48h"),
         F.col("trial_started_at").isNotNull().cast("long").alias("started_trial"),
         "trial_started_at",
+    ]
+
+
+def payment_columns() -> list:
+    return [
         F.coalesce(F.col("has_subscription"), F.lit(0)).cast("long").alias("paid"),
         "paid_at",
         "has_anomalous_subscription",
@@ -192,9 +205,12 @@ def gold_user_metrics(joined: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def per_user_side(users: DataFrame, side: DataFrame, columns: list, policy: JoinPolicy) -> DataFrame:
+    """One row per distinct user id of the user table with the metrics of one side."""
+    ids = users.select("user_id").distinct()
+    return keyed_join(ids, side, "user_id", "left", policy, spread=["user_id"]).select("user_id", *columns)
+
+
 def per_user_metrics(users: DataFrame, profile: DataFrame, policy: JoinPolicy) -> DataFrame:
     """One row per distinct user id of the user table with its metrics filled in."""
-    ids = users.select("user_id").distinct()
-    return keyed_join(ids, profile, "user_id", "left", policy, spread=["user_id"]).select(
-        "user_id", *metric_columns()
-    )
+    return per_user_side(users, profile, metric_columns(), policy)

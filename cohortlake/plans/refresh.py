@@ -14,10 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.config import Settings
+from cohortlake.config import Settings, settings_from_conf
 from cohortlake.lake import Lake
 from cohortlake.operators.joins import JoinPolicy, keyed_join
 from cohortlake.plans import silver
+from cohortlake.session import use_utc
 from cohortlake.sources.raw import RAW_COLUMNS
 from cohortlake.sources.store import TableStore
 
@@ -151,6 +152,7 @@ def merge_silver_events(
 
 def merge_silver_events_into(store: TableStore, new_raw_events: DataFrame, settings: Settings) -> DataFrame:
     """Merge a batch into the stored silver events table and publish the result atomically."""
+    use_utc(store.spark)
     if store.exists("silver_events"):
         merged = merge_silver_events(store.read("silver_events"), new_raw_events, settings, new_raw_events.count())
     else:
@@ -205,6 +207,7 @@ def upsert_gold_into(
     settings: Settings | None = None,
 ) -> DataFrame:
     """Apply ``upsert_gold`` to the stored gold table and publish the new version atomically."""
+    settings = settings or settings_from_conf(spark)
     current = store.read("gold_user_metrics") if store.exists("gold_user_metrics") else None
     bound = sum(df.count() for df in new_batches.values())
     store.replace("gold_user_metrics", upsert_gold(spark, current, all_raw, new_batches, settings, bound))

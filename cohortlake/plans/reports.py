@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.labels import ratio
+from cohortlake.functions.text import trim_ws
 from cohortlake.operators.joins import JoinPolicy, keyed_join
 
 RATE_METRICS = (
@@ -245,3 +246,49 @@ def trial_campaign_window_funnel(
     )
     joined = keyed_join(gold, timing, "user_id", "inner", policy, spread=["signup_at", "acquisition_channel"])
     return funnel_by(joined, ["click_timing"])
+
+
+def weekly_signups_by_channel(users: DataFrame) -> DataFrame:
+    """Signups per (week, channel); users without a signup time form a NULL week."""
+    counts = users.groupBy("signup_week", F.col("utm_source").alias("acquisition_channel")).agg(
+        F.count(F.lit(1)).alias("signups")
+    )
+    return counts.withColumn(
+        "week_share", ratio(F.col("signups"), F.sum("signups").over(Window.partitionBy("signup_week")))
+    )
+
+
+def channel_adjusted_lift(gold: DataFrame) -> DataFrame:
+    """Each exposed group's rates against control, channel by channel, weighted by the group's channel mix.
+
+    Exposure was not randomised; this removes the part of a difference that comes
+    from the channels.  Only channels with rows of both sides count.
+    """
+    metrics = [source for _, source in RATE_METRICS]
+    cells = gold.groupBy("exposure_group", F.lower(trim_ws("acquisition_channel")).alias("channel")).agg(
+        *[f(F.col(m).cast("double")).alias(f"{m}_{name}") for m in metrics for f, name in ((F.count, "n"), (F.avg, "rate"))]
+    )
+    stacked = cells.select("exposure_group", "channel", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(f"{m}_n").alias("n"), F.col(f"{m}_rate").alias("rate")) for m in metrics
+    ])).alias("cell")).select("exposure_group", "channel", "cell.*").where("n > 0")
+    control = stacked.where("exposure_group = 'control'").select(
+        F.col("channel").alias("_channel"), F.col("metric").alias("_metric"), F.col("n").alias("k"), F.col("rate").alias("c")
+    )
+    both = stacked.where("exposure_group != 'control'").join(
+        control, F.col("channel").eqNullSafe(F.col("_channel")) & (F.col("metric") == F.col("_metric")), "left"
+    )
+    matched = F.col("k").isNotNull()
+    m, g, k, c = F.col("n"), F.col("rate"), F.col("k"), F.col("c")
+    sums = both.groupBy("exposure_group", "metric").agg(
+        F.sum(F.when(matched, m)).alias("group_users"),
+        F.coalesce(F.sum(F.when(~matched, m)), F.lit(0)).alias("unmatched_users"),
+        F.sum(F.when(matched, m * g)).alias("_g"),
+        F.sum(F.when(matched, m * c)).alias("_c"),
+        F.sum(F.when(matched, m * m * (g * (1 - g) / m + c * (1 - c) / k))).alias("_variance"),
+    ).where("group_users is not null")
+    group_rate, control_rate = F.col("_g") / F.col("group_users"), F.col("_c") / F.col("group_users")
+    return sums.select(
+        "exposure_group", "metric", "group_users", "unmatched_users", group_rate.alias("group_rate"),
+        control_rate.alias("adjusted_control_rate"), F.round(group_rate - control_rate, 10).alias("adjusted_lift"),
+        (F.sqrt("_variance") / F.col("group_users")).alias("std_error"),
+    )

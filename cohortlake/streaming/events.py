@@ -24,9 +24,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.config import Settings
+from cohortlake.config import Settings, settings_from_conf
+from cohortlake.operators.joins import JoinPolicy, keyed_join
 from cohortlake.plans import silver
 from cohortlake.plans.refresh import merge_silver_events
+from cohortlake.session import use_utc
 from cohortlake.sources.raw import text_schema
 from cohortlake.sources.store import TableStore
 
@@ -82,7 +84,8 @@ def stream_silver_events(
     max_files: int | None = None,
 ) -> DataFrame:
     """Maintain silver events from the raw event stream, one idempotent upsert per micro-batch."""
-    settings = settings or Settings()
+    use_utc(spark)
+    settings = settings or settings_from_conf(spark)
     raw = read_event_stream(spark, source_dir, max_files=max_files)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +110,8 @@ def stream_hourly_event_counts(
     table, so a row arriving days late updates its own window.  Both steps are
     idempotent, so a replayed batch leaves the same tables.
     """
-    settings = settings or Settings()
+    use_utc(spark)
+    settings = settings or settings_from_conf(spark)
     raw = read_event_stream(spark, source_dir, max_files=max_files)
     hour = F.date_trunc("hour", "event_ts")
 
@@ -138,29 +142,32 @@ def stream_activation_counts(
 ) -> DataFrame:
     """Users newly activated per UTC day, from the event stream joined to the static user table.
 
-    A per-user minimum of qualifying quiz times is kept in state; each batch
-    upserts the users whose minimum moved, so a late earlier quiz moves the
-    user to the earlier day.
+    A table keeps each user's first qualifying quiz; each batch lowers it where an
+    earlier one arrives, which moves the user to the earlier day, and then
+    publishes the daily counts.  A replayed batch changes nothing.
     """
-    settings = settings or Settings()
+    use_utc(spark)
+    settings = settings or settings_from_conf(spark)
     signups = (
         users.where(F.col("signup_at").isNotNull())
         .groupBy("user_id")
         .agg(F.min("signup_at").alias("signup_at"))
     )
-    cleaned = silver.plausible(silver.parsed_events(read_event_stream(spark, source_dir, max_files=max_files)), settings)
-    quizzes = cleaned.where(F.col("event_type") == F.lit(settings.activation_event)).join(signups, "user_id").where(
-        F.col("event_ts") >= F.col("signup_at")
-    )
-    firsts = quizzes.groupBy("user_id").agg(F.min("event_ts").alias("activated_at"))
+    raw = read_event_stream(spark, source_dir, max_files=max_files)
+    policy = JoinPolicy(None, split_rows=settings.skew_split_rows)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        cleaned = silver.plausible(silver.parsed_events(batch), settings)
+        quizzes = cleaned.where(F.col("event_type") == F.lit(settings.activation_event)).select("user_id", "event_ts")
+        firsts = keyed_join(quizzes, signups, "user_id", "inner", policy, spread=["event_ts"]).where(
+            F.col("event_ts") >= F.col("signup_at")
+        ).select("user_id", F.col("event_ts").alias("activated_at"))
         if store.exists("user_first_activation"):
-            batch = store.read("user_first_activation").unionByName(batch)
-        store.replace("user_first_activation", batch.groupBy("user_id").agg(F.min("activated_at").alias("activated_at")))
+            firsts = store.read("user_first_activation").unionByName(firsts)
+        store.replace("user_first_activation", firsts.groupBy("user_id").agg(F.min("activated_at").alias("activated_at")))
+        store.replace("daily_activations", store.read("user_first_activation").groupBy(
+            F.to_date("activated_at").alias("activation_date")
+        ).agg(F.count(F.lit(1)).alias("newly_activated_users")))
 
-    _run(firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert))
-    table = store.read("user_first_activation")
-    return table.groupBy(F.to_date("activated_at").alias("activation_date")).agg(
-        F.count(F.lit(1)).alias("newly_activated_users")
-    )
+    _run(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    return store.read("daily_activations")

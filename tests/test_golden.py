@@ -116,7 +116,7 @@ def test_duplicate_user_rows_fan_out(spark):
 def test_salted_join_path_gives_same_gold(spark):
     """Forcing the hot-key split (no broadcast, every key hot) must not change any result."""
     plain = Lake(spark, raw_frames(spark))
-    forced = Lake(spark, raw_frames(spark), Settings(broadcast_max_rows=0, skew_split_rows=1, max_hot_keys=100))
+    forced = Lake(spark, raw_frames(spark), Settings(broadcast_max_rows=0, skew_split_rows=1))
     cols = plain.gold_user_metrics.columns
     a = sorted(tuple(r) for r in plain.gold_user_metrics.select(*cols).collect())
     b = sorted(tuple(r) for r in forced.gold_user_metrics.select(*cols).collect())

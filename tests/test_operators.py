@@ -142,7 +142,7 @@ def test_keyed_join_split_matches_broadcast(spark):
     dims = spark.createDataFrame([("hot", "H"), ("hot", "H2"), ("cold", "C")], "user_id string, d string")
     for how in ("inner", "left", "left_semi", "left_anti"):
         plain = keyed_join(facts, dims, "user_id", how, JoinPolicy(3), spread=["v"])
-        split = keyed_join(facts, dims, "user_id", how, JoinPolicy(None, 0, 10, 10), spread=["v"])
+        split = keyed_join(facts, dims, "user_id", how, JoinPolicy(None, 0, 10), spread=["v"])
         assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str), how
 
 
@@ -174,7 +174,7 @@ def test_hot_key_rows_spread_over_many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = keyed_join(facts, dims, "user_id", "inner", JoinPolicy(None, 0, 300, 10), spread=["v"])
+        joined = keyed_join(facts, dims, "user_id", "inner", JoinPolicy(None, 0, 300), spread=["v"])
         parts = joined.where(F.col("user_id") == "bot").select(F.spark_partition_id().alias("p")).distinct().count()
         plain = facts.join(dims, "user_id").where(F.col("user_id") == "bot").select(F.spark_partition_id().alias("p"))
         assert joined.count() == 4000
