@@ -63,7 +63,8 @@ def context_counts(sample: DataFrame) -> DataFrame:
                     names=["lang", "gram", "n"],
                 )
 
-    counted = sample.select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
+    # The sample is bounded, so a few tasks do; each makes a row for every gram it meets.
+    counted = sample.select("text", "lang").coalesce(8).mapInArrow(count, "lang string, gram long, n long")
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
