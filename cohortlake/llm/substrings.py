@@ -26,6 +26,7 @@ keep the same bytes.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -221,8 +222,19 @@ def repeated_strings(parts: list[bytes], doc: np.ndarray, place: np.ndarray) ->
     leader = by[np.maximum.accumulate(np.where(new, np.arange(len(by)), 0))]
     later = by[(doc[which[by]] != doc[which[leader]]) | (spot[by] != spot[leader])]
     which, nth = which[later], nth[later]
-    tag = place[which] >> COUNT_BITS & ((1 << TAG_BITS) - 1)
-    return doc[which], packed_place(start[which] + nth, tag, np.ones(len(which), np.int64))
+    return joined_strings(doc[which], place[which] >> COUNT_BITS & ((1 << TAG_BITS) - 1), start[which] + nth)
+
+
+def joined_strings(doc: np.ndarray, tag: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(doc, place) of single strings, with neighbouring starts joined into stretches."""
+    order = np.lexsort((start, tag, doc))
+    doc, tag, start = doc[order], tag[order], start[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1]) | (start[1:] != start[:-1] + 1)
+    at = np.arange(len(doc))
+    new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % LENGTH == 0  # a count has few bits
+    first = np.flatnonzero(new)
+    return doc[first], packed_place(start[first], tag[first], np.diff(np.append(first, len(doc))))
 
 
 def sort_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +285,10 @@ def marked(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(doc, tag, places): all strings to remove, by document."""
     texts = keyed(docs.select(key, F.coalesce(text, F.lit("")).alias("text")), key, "text")
     met = rows_by_anchor(texts).repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "place")
-    sifted = met.mapInArrow(repeats_and_rivals, "anchor long, doc long, place long").checkpoint()
+    # Read twice below; as Parquet it takes less room than a checkpoint.
+    written = f"{checkpoint_dir(docs.sparkSession)}/stretches-{uuid.uuid4().hex}"
+    met.mapInArrow(repeats_and_rivals, "anchor long, doc long, place long").write.parquet(written)
+    sifted = docs.sparkSession.read.parquet(written)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
