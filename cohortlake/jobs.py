@@ -16,7 +16,7 @@ from cohortlake.functions.times import parse_event_time_lenient
 from cohortlake.lake import Lake
 from cohortlake.session import warehouse_dir
 from cohortlake.sources.store import TableStore
-from cohortlake.plans import activity, marketing, profiling, quality, reports, revenue, silver, validation
+from cohortlake.plans import activity, bias, marketing, profiling, quality, reports, revenue, silver, validation
 
 
 def _lake(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> Lake:
@@ -265,6 +265,11 @@ def dq_issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dq_funnel_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each known data defect moves the funnel rates of each exposure group."""
+    return bias.funnel_bias(_lake(spark, data_dir))
+
+
 # -- gold validations ---------------------------------------------------------
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     lk = _lake(spark, data_dir)
@@ -477,6 +482,15 @@ def event_sample_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.event_sample_by_type(_lake(spark, data_dir).silver_events)
 
 
+def activation_milestone_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event type, later payment of users who did and did not reach it in their first week."""
+    lk = _lake(spark, data_dir)
+    events = silver.plausible(silver.parsed_events(lk.bronze_events, event_type=normalize_lower), lk.settings)
+    return activity.activation_milestone_comparison(
+        events, lk.silver_users, lk.per_user_payments, lk.settings, lk.policy("raw_users")
+    )
+
+
 # -- marketing, flags and revenue ---------------------------------------------
 def flag_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flag: exposures, distinct users, users first exposed before signup."""
@@ -563,6 +577,14 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, lk.raw, _store(spark, "lifecycle"), lk.settings)
 
 
+def documented_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all layers, in tables of their own, with tolerant times and lower-cased sources and event types."""
+    from cohortlake.plans import refresh
+
+    lk = _lake(spark, data_dir)
+    return refresh.documented_refresh(spark, lk.raw, _store(spark, "documented"), lk.settings)
+
+
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze and silver into the warehouse; row count of each written table."""
     from cohortlake.plans import refresh

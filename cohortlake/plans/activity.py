@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.config import Settings
 from cohortlake.functions.labels import percent, ratio
-from cohortlake.functions.times import MICROS_PER_DAY, micros_lit, week_start, whole_seconds
+from cohortlake.functions.times import MICROS_PER_DAY, micros_lit, plus_hours, week_start, whole_seconds
 from cohortlake.operators.joins import JoinPolicy, keyed_join
 from cohortlake.operators.sampling import sample_per_group
 from cohortlake.plans.quality import earliest_signups, user_ids
@@ -224,3 +224,41 @@ def events_pre_signup_flagged(
     if drop_pre_signup:
         flagged = flagged.where(~F.coalesce(F.col("is_pre_signup"), F.lit(False)))
     return flagged
+
+
+def activation_milestone_comparison(
+    events: DataFrame, users: DataFrame, payments: DataFrame, settings: Settings, policy: JoinPolicy
+) -> DataFrame:
+    """Per event type, how many users reached it in their first week, and how many of them and the others paid later.
+
+    Users count once their first week is over by the run clock, unless they had paid by its end.
+    ``events`` may hold repeats.
+    """
+    week = 168
+    signups = users.where("signup_at is not null").groupBy("user_id").agg(F.min("signup_at").alias("signup_at"))
+    counted = keyed_join(signups, payments, "user_id", "inner", policy, spread=["user_id"]).withColumn(
+        "week_end", plus_hours("signup_at", week)
+    ).where(
+        (F.col("week_end") <= micros_lit(settings.as_of_micros))
+        & ((F.col("paid") == 0) | (F.col("paid_at") > F.to_date("week_end")))
+    ).select("user_id", "signup_at", "week_end", "paid")
+    reached = keyed_join(
+        events.where("event_type is not null").select("user_id", "event_type", "event_ts"),
+        counted, "user_id", "inner", policy, spread=["event_ts", "event_type"],
+    ).where("event_ts >= signup_at and event_ts < week_end").groupBy("event_type", "user_id").agg(F.max("paid").alias("paid"))
+    # The rows without an event type are all counted users.
+    sums = reached.select("event_type", "paid").unionByName(
+        counted.select(F.lit(None).cast("string").alias("event_type"), "paid")
+    ).groupBy("event_type").agg(F.count(F.lit(1)).alias("users"), F.sum("paid").alias("payers"))
+    # One row per event type, so one partition is enough.
+    everyone = Window.partitionBy()
+    others, other_payers = (
+        F.max(F.when(F.col("event_type").isNull(), F.col(c))).over(everyone) - F.col(c) for c in ("users", "payers")
+    )
+    return sums.select(
+        "event_type",
+        F.col("users").alias("users_reached"),
+        others.alias("users_not_reached"),
+        ratio(F.col("payers"), F.col("users")).alias("paid_rate_reached"),
+        ratio(other_payers, others).alias("paid_rate_not_reached"),
+    ).where("event_type is not null")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from cohortlake.functions.times import (
     US_DATETIME,
     micros_lit,
     parse_event_time,
+    parse_event_time_lenient,
 )
 
 # (raw table, kept-row key column, checked column, kind of value)
@@ -29,6 +32,26 @@ STRICT_COLUMNS = (
     ("raw_subscriptions", "subscription_id", "amount", "decimal"),
 )
 
+# (raw table, row id column, time column)
+TIME_COLUMNS = (
+    ("raw_users", "user_id", "signup_date"),
+    ("raw_events", "event_id", "event_ts"),
+    ("raw_marketing_clicks", "click_id", "clicked_at"),
+    ("raw_feature_flags", "user_id", "exposed_at"),
+)
+
+
+def unread_times(raw: dict[str, DataFrame]) -> DataFrame:
+    """Every non-null time of the raw tables that even the lenient parse reads as NULL."""
+    parts = [
+        raw[table].where(F.col(column).isNotNull() & parse_event_time_lenient(column).isNull()).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+            F.col(key).alias("row_key"), F.col(column).alias("unread_value"),
+        )
+        for table, key, column in TIME_COLUMNS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
 
 def _valid(c, kind: str):
     if kind == "timestamp":

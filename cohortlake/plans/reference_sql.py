@@ -712,6 +712,20 @@ TRIAL_CAMPAIGN_WINDOW_FUNNEL_SQL = _query(
     "ON c.user_id = s.user_id) t ON g.user_id = t.user_id GROUP BY t.click_timing"
 )
 
+ACTIVATION_MILESTONE_COMPARISON_SQL = f"""WITH {LAYERS_SQL},
+signups AS (SELECT user_id, min(signup_at) AS s, min(signup_at) + INTERVAL 168 HOUR AS e FROM silver_users
+    WHERE signup_at IS NOT NULL GROUP BY user_id),
+counted AS (SELECT s.*, p.paid FROM signups s
+    JOIN (SELECT DISTINCT user_id, paid, paid_at FROM gold_user_metrics) p ON s.user_id = p.user_id
+    WHERE e <= {AS_OF} AND (paid = 0 OR paid_at > CAST(e AS DATE))),
+reached AS (SELECT DISTINCT lower({_trim('event_type')}) AS event_type, c.user_id, c.paid FROM silver_events v
+    JOIN counted c ON v.user_id = c.user_id WHERE event_ts >= s AND event_ts < e AND event_type IS NOT NULL)
+SELECT event_type, count(*) AS users_reached, (SELECT count(*) FROM counted) - count(*) AS users_not_reached,
+    sum(paid) / count(*) AS paid_rate_reached,
+    ((SELECT sum(paid) FROM counted) - sum(paid)) / nullif((SELECT count(*) FROM counted) - count(*), 0)
+        AS paid_rate_not_reached
+FROM reached GROUP BY event_type"""
+
 REFERENCE_SQL = {
     "bronze_users_load": BRONZE_USERS_LOAD_SQL,
     "bronze_events_load": BRONZE_EVENTS_LOAD_SQL,
@@ -791,6 +805,7 @@ REFERENCE_SQL = {
     "events_stream_dedup": SILVER_EVENTS_SQL,
     "hourly_event_counts_stream": HOURLY_EVENT_COUNTS_STREAM_SQL,
     "activation_counts_stream": ACTIVATION_COUNTS_STREAM_SQL,
+    "activation_milestone_comparison": ACTIVATION_MILESTONE_COMPARISON_SQL,
     "exposure_group_balance": EXPOSURE_GROUP_BALANCE_SQL,
     "quickstart_exposure_timing": QUICKSTART_EXPOSURE_TIMING_SQL,
     "trial_to_paid_lag": TRIAL_TO_PAID_LAG_SQL,

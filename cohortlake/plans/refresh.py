@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortlake.config import Settings, settings_from_conf
 from cohortlake.lake import Lake
 from cohortlake.operators.joins import JoinPolicy, keyed_join
-from cohortlake.plans import silver
+from cohortlake.plans import profiling, silver
 from cohortlake.session import use_utc
 from cohortlake.sources.raw import RAW_COLUMNS
 from cohortlake.sources.store import TableStore
@@ -61,7 +61,7 @@ def put_all(lake: "StoredLake", tables: dict[str, DataFrame]) -> dict[str, DataF
     return {name: lake.store.read(name) for name in tables}
 
 
-def build_bronze_and_silver(lake: StoredLake) -> StoredLake:
+def build_bronze_and_silver(lake: StoredLake, cleaning: silver.Cleaning = silver.STRICT) -> StoredLake:
     """Write the five bronze and seven silver tables in dependency order.
 
     Levels: bronze; clicks, events and flags; users, campaign touches and
@@ -71,14 +71,16 @@ def build_bronze_and_silver(lake: StoredLake) -> StoredLake:
     s = lake.settings
     bronze = put_all(lake, {name: lake.bronze(raw) for name, raw in BRONZE_TABLES})
     level2 = put_all(lake, {
-        "silver_marketing_clicks": silver.silver_marketing_clicks(bronze["bronze_marketing_clicks"]),
-        "silver_events": silver.silver_events(bronze["bronze_events"], s),
-        "silver_feature_flags": silver.silver_feature_flags(bronze["bronze_feature_flags"], s),
+        "silver_marketing_clicks": silver.silver_marketing_clicks(bronze["bronze_marketing_clicks"], cleaning),
+        "silver_events": silver.silver_events(
+            bronze["bronze_events"], s, cleaning.event_time, cleaning.event_type
+        ),
+        "silver_feature_flags": silver.silver_feature_flags(bronze["bronze_feature_flags"], s, cleaning),
     })
     clicks, flags = level2["silver_marketing_clicks"], level2["silver_feature_flags"]
-    valid = silver.valid_users(bronze["bronze_users"])
+    valid = silver.valid_users(bronze["bronze_users"], cleaning)
     earliest = silver.earliest_prior_click(valid, clicks, lake.policy("raw_users"))
-    attributed = silver.attribute_source(valid, earliest, lake.policy("raw_users", "raw_marketing_clicks"))
+    attributed = silver.attribute_source(valid, earliest, lake.policy("raw_users", "raw_marketing_clicks"), cleaning)
     level3 = put_all(lake, {
         "silver_users": silver.silver_users(attributed),
         "silver_campaign_touches": silver.silver_campaign_touches(clicks, s),
@@ -105,6 +107,13 @@ def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableSto
     return build_gold(lake)
 
 
+def documented_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore, settings: Settings | None = None) -> DataFrame:
+    """Rebuild every table with tolerant cleaning; times read as NULL go to the table ``unread_times``."""
+    lake = StoredLake(spark, raw, store, settings)
+    lake.put("unread_times", profiling.unread_times(raw))
+    return build_gold(build_bronze_and_silver(lake, silver.TOLERANT))
+
+
 def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore, settings: Settings | None = None) -> DataFrame:
     """Rebuild bronze and silver; one row per written table with its row count."""
     lake = build_bronze_and_silver(StoredLake(spark, raw, store, settings))

@@ -7,6 +7,7 @@ different users everywhere.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from cohortlake.functions.text import (
 from cohortlake.functions.times import (
     micros_lit,
     parse_event_time,
+    parse_event_time_lenient,
     strict_amount,
     strict_date,
     strict_timestamp,
@@ -36,18 +38,40 @@ from cohortlake.operators.joins import JoinPolicy, keyed_join
 EVENT_COLUMNS = ("event_id", "user_id", "event_type", "event_ts", "session_id", "event_date")
 
 
+def strict_time(column: str) -> Column:
+    return strict_timestamp(column, column)
+
+
+@dataclass(frozen=True)
+class Cleaning:
+    """How silver reads times, event types and sources; the defaults are strict."""
+
+    time: Callable[[str], Column] = strict_time
+    event_time: Callable[[Column], Column] = parse_event_time
+    event_type: Callable[[Column], Column] | None = None
+    source: Callable[[str], Column] = trim_ws
+    no_source: str = "Unknown"
+
+
+STRICT = Cleaning()
+# Unreadable times become NULL; case and padding of sources and event types do not count.
+TOLERANT = Cleaning(
+    parse_event_time_lenient, parse_event_time_lenient, normalize_lower, normalize_lower, "unknown"
+)
+
+
 # -- marketing clicks ---------------------------------------------------------
-def silver_marketing_clicks(bronze: DataFrame) -> DataFrame:
+def silver_marketing_clicks(bronze: DataFrame, cleaning: Cleaning = STRICT) -> DataFrame:
     """Require a click id; blank users become NULL (row kept); trim sources; lower campaigns.
 
-    A malformed non-null click time fails the job.
+    By default a malformed non-null click time fails the job.
     """
     return bronze.where(not_blank("click_id")).select(
         "click_id",
         blank_to_null("user_id").alias("user_id"),
-        trim_ws("utm_source").alias("utm_source"),
+        cleaning.source("utm_source").alias("utm_source"),
         normalize_lower("utm_campaign").alias("utm_campaign"),
-        strict_timestamp("clicked_at", "clicked_at").alias("clicked_at"),
+        cleaning.time("clicked_at").alias("clicked_at"),
     )
 
 
@@ -106,11 +130,11 @@ def silver_events(
 
 
 # -- users and attribution ----------------------------------------------------
-def valid_users(bronze_users: DataFrame) -> DataFrame:
-    """User rows with a non-blank id and their signup instant (malformed text fails the job)."""
+def valid_users(bronze_users: DataFrame, cleaning: Cleaning = STRICT) -> DataFrame:
+    """User rows with a non-blank id and their signup instant (by default, malformed text fails the job)."""
     kept = bronze_users.where(not_blank("user_id"))
     others = [c for c in kept.columns]
-    return with_columns_once(kept, others, {"signup_at": strict_timestamp("signup_date", "signup_date")})
+    return with_columns_once(kept, others, {"signup_at": cleaning.time("signup_date")})
 
 
 def earliest_prior_click(
@@ -141,7 +165,9 @@ def earliest_prior_click(
     )
 
 
-def attribute_source(users: DataFrame, earliest: DataFrame, policy: JoinPolicy) -> DataFrame:
+def attribute_source(
+    users: DataFrame, earliest: DataFrame, policy: JoinPolicy, cleaning: Cleaning = STRICT
+) -> DataFrame:
     """Add utm_source and utm_source_origin: own source, else earliest prior click, else Unknown."""
     joined = keyed_join(
         users.withColumnRenamed("utm_source", "_own_source"),
@@ -155,8 +181,8 @@ def attribute_source(users: DataFrame, earliest: DataFrame, policy: JoinPolicy)
     backfill = F.col("has_prior_click").isNotNull() & F.col("click_utm_source").isNotNull()
     return joined.withColumn(
         "utm_source",
-        F.when(own, trim_ws("_own_source")).when(backfill, F.col("click_utm_source")).otherwise(
-            F.lit("Unknown")
+        F.when(own, cleaning.source("_own_source")).when(backfill, F.col("click_utm_source")).otherwise(
+            F.lit(cleaning.no_source)
         ),
     ).withColumn(
         "utm_source_origin",
@@ -224,14 +250,14 @@ def silver_subscriptions(bronze: DataFrame, users: DataFrame, policy: JoinPolicy
 
 
 # -- feature flags ------------------------------------------------------------
-def silver_feature_flags(bronze: DataFrame, settings: Settings) -> DataFrame:
+def silver_feature_flags(bronze: DataFrame, settings: Settings, cleaning: Cleaning = STRICT) -> DataFrame:
     """Require a user, unify the QuickStart aliases, type the time; repeats kept."""
     return bronze.where(not_blank("user_id")).select(
         "user_id",
         canonical_flag("flag_name", settings.quickstart_aliases, settings.quickstart_flag).alias(
             "flag_name"
         ),
-        strict_timestamp("exposed_at", "exposed_at").alias("exposed_at"),
+        cleaning.time("exposed_at").alias("exposed_at"),
     )
 
 

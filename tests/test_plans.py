@@ -8,7 +8,7 @@ from cohortlake import Lake, jobs
 from cohortlake.config import Settings
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
-SKIP = {"paid_conversion_propensity", "full_refresh", "silver_refresh", "duplicate_account_clusters"}
+SKIP = {"paid_conversion_propensity", "full_refresh", "documented_refresh", "silver_refresh", "duplicate_account_clusters"}
 JOB_NAMES = sorted(
     n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n)) and n not in SKIP
     and getattr(getattr(jobs, n), "__module__", "") == "cohortlake.jobs"
