@@ -40,30 +40,29 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     sees one row per active day; the final running sum sees one row per
     calendar day.
     """
-    days = events.select("user_id", "event_date").distinct()
-    nxt = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
-    days = days.withColumn("_next", nxt)
-    deltas = []
-    for name, length in (("dau", 1), ("wau", 7), ("mau", 28)):
-        end = F.least(F.coalesce(F.col("_next"), F.date_add("event_date", length)), F.date_add("event_date", length))
-        deltas.append(days.select(F.col("event_date").alias("d"), F.lit(name).alias("k"), F.lit(1).alias("v")))
-        deltas.append(days.select(end.alias("d"), F.lit(name).alias("k"), F.lit(-1).alias("v")))
-    union = deltas[0]
-    for part in deltas[1:]:
-        union = union.unionByName(part)
-    per_day = union.groupBy("d").agg(
-        *[F.sum(F.when(F.col("k") == n, F.col("v")).otherwise(0)).alias(f"_{n}") for n in ("dau", "wau", "mau")]
+    days = events.select("user_id", "event_date").distinct().withColumn(
+        "_next", F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
     )
-    span = events.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
-    calendar = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi")).alias("activity_date")
+    spans = {"dau": 1, "wau": 7, "mau": 28}
+    starts = F.struct(F.col("event_date").alias("d"), *[F.lit(1).alias(n) for n in spans], F.lit(1).alias("active"))
+    ends = [
+        F.struct(
+            F.least("_next", F.date_add("event_date", length)).alias("d"),
+            *[F.lit(-1 if n == name else 0).alias(n) for n in spans], F.lit(0).alias("active"),
+        )
+        for name, length in spans.items()
+    ]
+    changes = days.select(F.inline(F.array(starts, *ends))).groupBy("d").agg(*[F.sum(n).alias(n) for n in (*spans, "active")])
+    # At most one row per calendar day of the log: a single ordered partition is small.
+    by_day = Window.orderBy("d")
+    last = F.max(F.when(F.col("active") > 0, F.col("d"))).over(Window.partitionBy())
+    levels = changes.select(
+        "d", F.lead("d").over(by_day).alias("_next"), last.alias("_last"),
+        *[F.sum(n).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias(n) for n in spans],
     )
-    joined = calendar.join(per_day, calendar.activity_date == per_day.d, "left")
-    # One row per calendar day of the log: a single ordered partition is small.
-    running = Window.orderBy("activity_date").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
-        "activity_date",
-        *[F.sum(F.coalesce(F.col(f"_{n}"), F.lit(0))).over(running).cast("long").alias(n) for n in ("dau", "wau", "mau")],
+    # A day without changes has the numbers of the day before it.
+    return levels.where("d <= _last").select(
+        F.explode(F.sequence("d", F.least(F.date_sub("_next", 1), "_last"))).alias("activity_date"), *spans
     )
 
 

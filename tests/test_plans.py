@@ -26,6 +26,10 @@ def test_plan_has_no_python_or_cartesian_nodes(spark, small_dir, name):
         assert node not in plan, (name, node)
 
 
+def test_rolling_actives_scan_events_once(spark, small_dir):
+    assert physical_plan(jobs.rolling_active_users(spark, small_dir)).count("raw_events.parquet") == 1
+
+
 def test_gold_scans_events_once_when_users_broadcast(spark, small_dir):
     plan = physical_plan(jobs.gold_user_metrics(spark, small_dir))
     assert plan.count("raw_events.parquet") == 1
