@@ -1,23 +1,14 @@
 """Inactivity sessions without a per-user window over all of a user's events.
 
 A window partitioned by user puts every event of a heavy (automated) account in
-one task.  Instead events are windowed per (user, hour bucket), and the links
-between buckets are computed on one row per (user, bucket):
-
-1. per (user, bucket): first/last time;
-2. per user, over bucket rows only: the previous bucket's last time;
-3. per (user, bucket), over events: the previous event time (falling back to
-   step 2 for the bucket's first event), and the running count of session
-   starts;
-4. per user, over bucket rows: the number of sessions started before each
-   bucket, which offsets the bucket-local numbers.
-
-Steps 2 and 4 see at most one row per hour the user was active.
+one task.  Instead events are windowed per (user, hour) and reduced to pieces, runs of events
+without a long gap.  One window per user then joins neighbouring pieces to
+sessions; it sees a few rows for each hour the user was active.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.times import whole_seconds
@@ -31,35 +22,24 @@ def inactivity_sessions(
     Returns (key, session_number, session_start, session_end, events, duration_seconds);
     equal times always share a session.
     """
-    e = events.select(key, ts).where(F.col(ts).isNotNull()).withColumn(
-        "_bucket", F.date_trunc("hour", F.col(ts))
-    )
-    buckets = e.groupBy(key, "_bucket").agg(F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n"))
-    by_user = Window.partitionBy(key).orderBy("_bucket")
-    buckets = buckets.withColumn("_prev_bucket_last", F.lag("_last").over(by_user))
-
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
-    gap_micros = gap_seconds * 1_000_000
-    marked = (
-        e.join(buckets.select(key, "_bucket", "_prev_bucket_last"), [key, "_bucket"])
-        .withColumn("_prev", F.coalesce(F.lag(ts).over(in_bucket), F.col("_prev_bucket_last")))
-        .withColumn(
-            "_starts",
-            (F.col("_prev").isNull() | ((F.unix_micros(ts) - F.unix_micros("_prev")) > F.lit(gap_micros))).cast("int"),
-        )
-        .withColumn("_local", F.sum("_starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    starts_per_bucket = marked.groupBy(key, "_bucket").agg(F.sum("_starts").alias("_bucket_starts"))
-    offsets = starts_per_bucket.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_bucket_starts").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select(key, "_bucket", "_offset")
-    numbered = marked.join(offsets, [key, "_bucket"]).withColumn(
-        "session_number", (F.col("_offset") + F.col("_local")).cast("long")
+    def starts(first: str, before: Column) -> Column:
+        gap = F.unix_micros(first) - F.unix_micros(before)
+        return (before.isNull() | (gap > F.lit(gap_seconds * 1_000_000))).cast("int")
+
+    in_hour = Window.partitionBy(key, "_hour").orderBy(ts)
+    pieces = (
+        events.select(key, ts).where(F.col(ts).isNotNull())
+        .withColumn("_hour", F.date_trunc("hour", ts))
+        .withColumn("_start", starts(ts, F.lag(ts).over(in_hour)))
+        .withColumn("_piece", F.sum("_start").over(in_hour))
+        .groupBy(key, "_hour", "_piece")
+        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_events"))
     )
-    sessions = numbered.groupBy(key, "session_number").agg(
-        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("events")
+    by_user = Window.partitionBy(key).orderBy("_first")
+    sessions = (
+        pieces.withColumn("_start", starts("_first", F.lag("_last").over(by_user)))
+        .withColumn("session_number", F.sum("_start").over(by_user))
+        .groupBy(key, "session_number")
+        .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), F.sum("_events").alias("events"))
     )
     return sessions.withColumn("duration_seconds", whole_seconds("session_end", "session_start"))

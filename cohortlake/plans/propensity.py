@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,16 +79,14 @@ def paid_conversion_propensity(features: DataFrame, labels: DataFrame) -> DataFr
     checkpoint_dir(features.sparkSession)
     data = data.withColumn("label", F.coalesce(F.col("label"), F.lit(0.0))).checkpoint()
     count_cols = [c for c in features.columns if c.startswith("n_")]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
-    )
+    # Countries and channels are free text: hashed, they need no vocabulary.
+    hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="labels_hashed", numFeatures=1 << 12)
     assembler = VectorAssembler(
-        inputCols=["signup_hour", "signup_weekday", *count_cols, *[f"{c}_oh" for c in CATEGORICAL]],
+        inputCols=["signup_hour", "signup_weekday", *count_cols, "labels_hashed"],
         outputCol="features",
     )
     model = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, model])
+    pipeline = Pipeline(stages=[hasher, assembler, model])
     fitted = pipeline.fit(data.where(~F.col("in_holdout")))
     scored = fitted.transform(data)
     return scored.select(

@@ -35,17 +35,18 @@ def raw_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """Read one raw input from ``folder`` as ``name.parquet`` or ``name.csv``.
 
     The schema is declared, never inferred; CSV uses doubled quotes as escapes.
+    ``multiline`` allows line breaks inside quoted CSV fields, at the price of one task per file.
     """
     reader = spark.read.schema(text_schema(name))
     path = raw_path(folder, name, fmt)
     if fmt == "csv":
-        return reader.options(header=True, escape='"', multiLine=True).csv(path)
+        return reader.options(header=True, escape='"', multiLine=multiline).csv(path)
     return reader.format(fmt).load(path).select(*RAW_COLUMNS[name])
 
 
-def read_all_raw(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    return {name: read_raw(spark, folder, name, fmt) for name in RAW_TABLES}
+def read_all_raw(spark: SparkSession, folder: str, fmt: str = "parquet", multiline: bool = False) -> dict[str, DataFrame]:
+    return {name: read_raw(spark, folder, name, fmt, multiline) for name in RAW_TABLES}

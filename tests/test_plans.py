@@ -26,13 +26,17 @@ def test_plan_has_no_python_or_cartesian_nodes(spark, small_dir, name):
         assert node not in plan, (name, node)
 
 
-def test_rolling_actives_scan_events_once(spark, small_dir):
-    assert physical_plan(jobs.rolling_active_users(spark, small_dir)).count("raw_events.parquet") == 1
+@pytest.mark.parametrize("job", [jobs.rolling_active_users, jobs.inactivity_sessions])
+def test_activity_reports_scan_events_once(spark, small_dir, job):
+    assert physical_plan(job(spark, small_dir)).count("raw_events.parquet") == 1
 
 
 def test_gold_scans_events_once_when_users_broadcast(spark, small_dir):
-    plan = physical_plan(jobs.gold_user_metrics(spark, small_dir))
+    # The job returns its table as written, so the plan that builds it is the lake's.
+    plan = physical_plan(Lake.from_folder(spark, small_dir).gold_user_metrics)
     assert plan.count("raw_events.parquet") == 1
+    for node in FORBIDDEN:
+        assert node not in plan
 
 
 def test_salted_gold_plan_has_no_cartesian_product(spark, small_dir):

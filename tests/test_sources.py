@@ -24,6 +24,15 @@ def test_csv_reader_keeps_text_and_doubled_quotes(spark, scratch):
     assert rows["c2"].user_id is None
 
 
+def test_csv_line_breaks_in_fields_are_optional(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="csv-", dir=scratch)
+    # A made-up flag row with a line break inside a quoted field.
+    with open(os.path.join(folder, "raw_feature_flags.csv"), "w") as f:
+        f.write('user_id,flag_name,exposed_at\nu1,"dark\nmode",2024-01-01 00:00:00\n')
+    rows = read_raw(spark, folder, "raw_feature_flags", fmt="csv", multiline=True).collect()
+    assert [r.flag_name for r in rows] == ["dark\nmode"]
+
+
 def test_parquet_reader_selects_declared_columns(spark, small_dir):
     df = read_raw(spark, small_dir, "raw_users")
     assert df.columns == list(RAW_COLUMNS["raw_users"])
