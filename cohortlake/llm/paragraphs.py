@@ -1,7 +1,7 @@
 """Paragraphs that repeat across a corpus, exactly or nearly, found by MinHash banding.
 
-A paragraph is a line of text with at least ``least_shingles`` distinct five-word
-shingles; shorter lines (headings, licence lines) repeat by nature and stay.  The
+A paragraph is a line of text with at least one word.  One of fewer than five words is
+a single shingle, so it is similar only to paragraphs of the same words.  The
 bands are tuned for recall: a pair at the threshold of 0.8 shares one with a
 chance of 99.8 %.  Colliding paragraphs are joined, their exact Jaccard similarity
 is verified, and each component of similar paragraphs keeps its first one, by
@@ -23,15 +23,17 @@ HIGH_RECALL = Likeness(size=5, percent=80, bands=12, rows=4)
 
 
 def repeated_paragraphs(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", like: Likeness = HIGH_RECALL, least_shingles: int = 16
+    docs: DataFrame, key: str = "doc_id", text: str = "text", like: Likeness = HIGH_RECALL
 ) -> DataFrame:
     """One row for each paragraph that has a similar one: its place, its group's first one, and whether it stays."""
     checkpoint_dir(docs.sparkSession)
     lines = docs.select(key, F.posexplode(F.split(text, "\r?\n")).alias("paragraph", "content"))
-    # A shingle takes at least ten bytes or so; this spares short lines the hashing.
-    lines = lines.where(F.octet_length("content") >= 2 * like.size + least_shingles - 2)
-    sketched = sketches(lines, "content", [key, "paragraph"], like).where(F.col("n_shingles") >= least_shingles).checkpoint()
-    similar = near_duplicates(lines, sketched, "content", like)
+    lines = lines.where("content != ''")
+    sketched = sketches(lines, "content", [key, "paragraph"], like).where("n_shingles > 0").checkpoint()
+    # Common lines have very many copies; one of each is enough to find what is similar.
+    similar = near_duplicates(
+        lines.select("content").distinct(), sketched.select("node", "n_shingles", "bands").distinct(), "content", like
+    )
     placed = sketched.select(key, "paragraph", "n_shingles", "node").join(similar, "node", "left").withColumn(
         "label", F.coalesce("component", "node")
     )

@@ -130,6 +130,15 @@ def test_repeated_paragraphs_keep_their_first(spark, rows):
     assert len(shared) == 1
 
 
+def test_short_and_repetitive_paragraphs_count(spark):
+    lines = ["All rights reserved", "one two three four five six seven", "ha " * 60]
+    docs = [(i, "\n".join([f"only here {i}", *lines, " "])) for i in range(3)]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.group_size, r.kept) for r in found) == [
+        (i, at, 3, i == 0) for i in range(3) for at in (1, 2, 3)
+    ]
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((150, 16))
