@@ -10,6 +10,9 @@ threshold link.
   those of the whole sample, so trees can be of any depth.  The number of trees
   grows with the depth such that a pair at the threshold meets with a chance of
   at least ``recall``.
+* Within a large group of near vectors, splits part many more pairs than among evenly
+  spread ones.  How many is measured on the sample, and a node is not split where its
+  close pairs would meet less often than the number of trees allows for.
 * Equal vectors are one node, however many rows hold them.
 * Leaves of more than ``block`` vectors are compared in pairs of blocks, by as many tasks.
 * A pair that meets in several leaves counts in the first one only.  A leaf returns
@@ -77,26 +80,47 @@ def parting(cosine: float, rng: np.random.Generator) -> float:
     return 2 * float(np.mean((a < -edge) & (b > edge)))
 
 
+def close_pairs_parted(members: np.ndarray, cosine: float, rng: np.random.Generator) -> float:
+    """Mean share of close pairs that a split of these vectors parts; 0 if there is no large group of them."""
+    some = members[rng.permutation(len(members))[:256]]
+    one, two = np.nonzero(np.triu(some @ some.T >= cosine, 1))
+    if len(one) < len(some):
+        return 0.0
+    chosen = rng.integers(0, len(one), 2000)
+    along = some @ rng.standard_normal((some.shape[1], 64))
+    low, high = np.quantile(along, [0.5 - SPILL, 0.5 + SPILL], axis=0)
+    a, b = along[one[chosen]], along[two[chosen]]
+    return float(np.mean((np.minimum(a, b) <= low) & (np.maximum(a, b) > high)))
+
+
 def plant(sample: np.ndarray, rows: int, leaf_rows: int, cosine: float, recall: float, seed: int = 7) -> Forest:
     """Fit trees for ``rows`` vectors on the unit vectors of ``sample``."""
     rng = np.random.default_rng(seed)
     levels = max(0, int(np.ceil(np.log2(max(rows, 1) / leaf_rows))))
-    meet = (1 - parting(cosine, rng)) ** levels
+    stay = 1 - parting(cosine, rng)
+    meet = stay**levels
     trees = 1 if meet >= recall else int(np.ceil(np.log(1 - recall) / np.log(1 - meet)))
     directions = rng.standard_normal((trees, levels, sample.shape[1])).astype(np.float32)
     bands, splits = np.zeros((trees, levels, 2)), [{} for _ in range(trees)]
     quantiles = [0.5 - SPILL, 0.5 + SPILL]
     for tree in range(trees):
-        members = {1: np.arange(len(sample))}
+        members = {1: (np.arange(len(sample)), 1.0)}
         for level in range(levels):
             along = sample @ directions[tree, level]
             bands[tree, level] = np.quantile(along, quantiles) if len(sample) else 0
             deeper = {}
-            for node, own in members.items():
-                if len(own) >= 64:
-                    splits[tree][node] = low, high = tuple(np.quantile(along[own], quantiles))
-                    middle = (low + high) / 2
-                    deeper[2 * node], deeper[2 * node + 1] = own[along[own] <= middle], own[along[own] > middle]
+            for node, (own, met) in members.items():
+                if len(own) < 64:
+                    continue
+                met *= min(stay, 1 - close_pairs_parted(sample[own], cosine, rng))
+                if met < meet * (1 - 1e-9):
+                    # All go left from here on, so the node becomes one leaf.
+                    splits[tree].update({node << down: (np.inf, np.inf) for down in range(levels - level)})
+                    continue
+                splits[tree][node] = low, high = tuple(np.quantile(along[own], quantiles))
+                middle = (low + high) / 2
+                deeper[2 * node] = own[along[own] <= middle], met
+                deeper[2 * node + 1] = own[along[own] > middle], met
             members = deeper
     return Forest(directions, bands, splits)
 

@@ -155,6 +155,22 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
 
 
+def test_trees_keep_large_groups_of_near_vectors_together():
+    rng = np.random.default_rng(4)
+    rows = rng.standard_normal((9000, 32))
+    rows[:3000] = rows[0] + 0.27 * rng.standard_normal((3000, 32))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    row, leaf = vectors.plant(rows, len(rows), 150, 0.9, 0.99).leaves(rows)
+    one, two = rng.integers(0, 3000, (2, 1500))
+    close = (rows[one] * rows[two]).sum(1) >= 0.9
+    leaves = [set() for _ in rows]
+    for r, name in zip(row.tolist(), leaf.tolist()):
+        leaves[r].add(name)
+    assert close.sum() > 500
+    assert np.mean([bool(leaves[a] & leaves[b]) for a, b in zip(one[close], two[close])]) > 0.98
+    assert np.unique(leaf, return_counts=True)[1].max() < 6000
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert resemblance.classes(docs, "doc_id", "text", THREE_WORDS).count() == 0
