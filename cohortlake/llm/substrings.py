@@ -17,6 +17,9 @@ always meet:
    difference-cover algorithm (``suffix_order``): sort the triples that start at
    two of three positions, recurse on their names, merge the remaining suffixes.
    Equal strings are then neighbours, and comparing adjacent prefixes finds them.
+   Where a common line gives one anchor more stretches than a suffix array should hold,
+   each task sorts those it has, and the strings left over are dealt out once more by
+   their whole content and sorted by Spark, so that an anchor may have any number.
 
 Defined cases: a null text is empty; a text under ``LENGTH`` bytes loses nothing;
 documents with a null id come last; repeated rows count as one document and
@@ -31,6 +34,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +48,7 @@ CHUNK_BYTES = 1 << 20
 LAST = (1 << 63) - 1
 #: Content of stretches that are known to be repeats before they meet others.
 KNOWN = -(1 << 63)
+PARTS = "anchor long, doc long, place long, part binary, alone boolean"
 #: A stretch's place: first string's start, then 24 bits of the text's hash, then the number of strings.
 TAG_BITS, COUNT_BITS = 24, 7
 
@@ -57,6 +62,10 @@ def unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place >> (TAG_BITS + COUNT_BITS), place & ((1 << COUNT_BITS) - 1)
 
 
+def tags(place: np.ndarray) -> np.ndarray:
+    return place >> COUNT_BITS & ((1 << TAG_BITS) - 1)
+
+
 def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, start in the text, number of strings, anchor hash, content hash) of all stretches."""
     count = len(data) - LENGTH + 1
@@ -199,9 +208,14 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     return merged[merged < n]
 
 
-def repeated_strings(parts: list[bytes], doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(doc, place) of the strings in these stretches that also start earlier in one of them."""
-    data, (start, count) = np.frombuffer(b"".join(parts), np.uint8), unpacked(place)
+def compared_strings(
+    data: np.ndarray, parts: list[bytes], doc: np.ndarray, place: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(place in ``data``, stretch, start in the text, whether it also starts earlier) of the strings in these stretches.
+
+    ``data`` are the joined ``parts``.
+    """
+    start, count = unpacked(place)
     begin = np.cumsum([0, *map(len, parts[:-1])])
     which = np.repeat(np.arange(len(parts)), count)
     nth = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
@@ -220,9 +234,64 @@ def repeated_strings(parts: list[bytes], doc: np.ndarray, place: np.ndarray) ->
     by = np.lexsort((spot, doc[which], group))
     new = np.concatenate([[True], group[by[1:]] != group[by[:-1]]])[: len(by)]
     leader = by[np.maximum.accumulate(np.where(new, np.arange(len(by)), 0))]
-    later = by[(doc[which[by]] != doc[which[leader]]) | (spot[by] != spot[leader])]
-    which, nth = which[later], nth[later]
-    return joined_strings(doc[which], place[which] >> COUNT_BITS & ((1 << TAG_BITS) - 1), start[which] + nth)
+    later = np.zeros(len(by), bool)
+    later[by] = (doc[which[by]] != doc[which[leader]]) | (spot[by] != spot[leader])
+    return order, which, spot, later
+
+
+def repeated_strings(parts: list[bytes], doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(doc, place) of the strings in these stretches that also start earlier in one of them."""
+    _, which, spot, later = compared_strings(np.frombuffer(b"".join(parts), np.uint8), parts, doc, place)
+    return joined_strings(doc[which[later]], tags(place)[which[later]], spot[later])
+
+
+def single_strings(parts: list[bytes], doc: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``PARTS`` rows of the strings in these stretches, each under a hash of its content.
+
+    Repeats among them are known already: they have no ``part`` and are spread at random.
+    """
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    at, which, spot, later = compared_strings(data, parts, doc, place)
+    names = [field.split()[0] for field in PARTS.split(", ")]
+    known, known_place = joined_strings(doc[which[later]], tags(place)[which[later]], spot[later])
+    spread = mix64((known_place ^ known).view(np.uint64)).view(np.int64)
+    yield pa.RecordBatch.from_arrays([
+        pa.array(spread), pa.array(known), pa.array(known_place), pa.nulls(len(known), pa.binary()),
+        pa.array(np.ones(len(known), bool)),
+    ], names=names)
+    at, which, spot = at[~later], which[~later], spot[~later]
+    content = span_hashes(prefix_hashes(data), at, at + LENGTH).view(np.int64)
+    own = packed_place(spot, tags(place)[which], np.ones(len(at), np.int64))
+    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+    for begin in range(0, len(at), 65536):
+        some = slice(begin, begin + 65536)
+        text = pa.py_buffer(strings[at[some]].tobytes())
+        n = len(at[some])
+        yield pa.RecordBatch.from_arrays([
+            pa.array(content[some]), pa.array(doc[which[some]]), pa.array(own[some]),
+            pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), n, [None, text]).cast(pa.binary()),
+            pa.array(np.ones(n, bool)),
+        ], names=names)
+
+
+def repeated_singles(batch: pa.RecordBatch, first: tuple | None) -> tuple[pa.RecordBatch, tuple | None]:
+    """Repeats among single strings in order of (part, doc, place), and the first row of the open string."""
+    known = batch.filter(pc.is_null(batch.column("part"))).select(["doc", "place"])
+    batch = batch.filter(pc.is_valid(batch.column("part")))
+    if not batch.num_rows:
+        return known, first
+    parts, doc, place = batch.column("part").to_pylist(), batch.column("doc").to_numpy(), batch.column("place").to_numpy()
+    if first is not None:
+        parts, doc, place = [first[0], *parts], np.append(first[1], doc), np.append(first[2], place)
+    strings, start = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, LENGTH), unpacked(place)[0]
+    new = np.concatenate([[True], (strings[1:] != strings[:-1]).any(1)])
+    leader = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    later = (doc != doc[leader]) | (start != start[leader])
+    last = leader[-1]
+    found = pa.RecordBatch.from_arrays([
+        pa.concat_arrays([known.column(0), pa.array(doc[later])]), pa.concat_arrays([known.column(1), pa.array(place[later])])
+    ], names=["doc", "place"])
+    return found, (parts[last], doc[last], place[last])
 
 
 def joined_strings(doc: np.ndarray, tag: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -238,8 +307,12 @@ def joined_strings(doc: np.ndarray, tag: np.ndarray, start: np.ndarray) -> tuple
 
 
 def sort_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare stretches anchor by anchor; several anchors share one suffix array of about ``CHUNK_BYTES``."""
+    """Compare stretches anchor by anchor; several anchors share one suffix array of about ``CHUNK_BYTES``.
+
+    Strings that are ``alone`` come in order and are compared with the one before.
+    """
     held: list[pa.Table] = []
+    first = None
 
     def settle(table: pa.Table) -> pa.RecordBatch:
         doc, place = repeated_strings(
@@ -249,7 +322,9 @@ def sort_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     size = 0
     for batch in batches:
-        at = 0
+        repeats, first = repeated_singles(batch.filter(batch.column("alone")), first)
+        yield repeats
+        batch, at = batch.filter(pc.invert(batch.column("alone"))), 0
         while at < batch.num_rows:
             anchors = batch.column("anchor").to_numpy()
             if size >= CHUNK_BYTES:
@@ -281,14 +356,8 @@ def tag_of(place: str) -> F.Column:
     return F.shiftright(place, COUNT_BITS).bitwiseAND(F.lit((1 << TAG_BITS) - 1))
 
 
-def marked(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(doc, tag, places): all strings to remove, by document."""
-    texts = keyed(docs.select(key, F.coalesce(text, F.lit("")).alias("text")), key, "text")
-    met = rows_by_anchor(texts).repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "place")
-    # Read twice below; as Parquet it takes less room than a checkpoint.
-    written = f"{checkpoint_dir(docs.sparkSession)}/stretches-{uuid.uuid4().hex}"
-    met.mapInArrow(repeats_and_rivals, "anchor long, doc long, place long").write.parquet(written)
-    sifted = docs.sparkSession.read.parquet(written)
+def rival_parts(texts: DataFrame, rivals: DataFrame) -> DataFrame:
+    """``PARTS`` of stretches that share an anchor, or of single strings where too many stretches do."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,22 +365,38 @@ def marked(docs: DataFrame, key: str, text: str) -> DataFrame:
                 data, bounds = flat(piece.column(0))
                 content, rivals = data.tobytes(), piece.column(2)
                 owner = np.repeat(np.arange(piece.num_rows), np.diff(rivals.offsets.to_numpy()))
-                anchor, place = (rivals.flatten().field(i).to_numpy() for i in (0, 1))
+                anchor, place, crowded = (rivals.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
                 start, count = unpacked(place)
-                start = start + bounds[owner]
+                start, doc = start + bounds[owner], piece.column(1).to_numpy()[owner]
                 parts = [content[a : a + n - 1 + LENGTH] for a, n in zip(start.tolist(), count.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), piece.column(1).take(pa.array(owner)), pa.array(place), pa.array(parts, pa.binary())],
-                    names=["anchor", "doc", "place", "part"],
-                )
-
-    wanted = sifted.where("anchor is not null").withColumn("tag", tag_of("place")).groupBy("doc", "tag").agg(
-        F.collect_list(F.struct("anchor", "place")).alias("rivals")
-    )
-    parts = texts.join(wanted, ["doc", "tag"]).select("text", "doc", "rivals").mapInArrow(
-        fetch, "anchor long, doc long, place long, part binary"
+                few, many = np.flatnonzero(~crowded), np.flatnonzero(crowded)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(anchor[few]), pa.array(doc[few]), pa.array(place[few]),
+                    pa.array([parts[i] for i in few], pa.binary()), pa.array(np.zeros(len(few), bool)),
+                ], names=["anchor", "doc", "place", "part", "alone"])
+                for begin in range(0, len(many), CHUNK_BYTES // (2 * LENGTH)):
+                    some = many[begin : begin + CHUNK_BYTES // (2 * LENGTH)]
+                    yield from single_strings([parts[i] for i in some], doc[some], place[some])
+
+    crowds = rivals.groupBy("anchor").count().where(F.col("count") > CHUNK_BYTES // (2 * LENGTH))
+    wanted = rivals.join(crowds, "anchor", "left").withColumn("tag", tag_of("place")).groupBy("doc", "tag").agg(
+        F.collect_list(F.struct("anchor", "place", F.col("count").isNotNull().alias("crowded"))).alias("rivals")
     )
-    single = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_rivals, "doc long, place long")
+    return texts.join(wanted, ["doc", "tag"]).select("text", "doc", "rivals").mapInArrow(fetch, PARTS)
+
+
+def marked(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(doc, tag, places): all strings to remove, by document."""
+    texts = keyed(docs.select(key, F.coalesce(text, F.lit("")).alias("text")), key, "text")
+    met = rows_by_anchor(texts).repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "place")
+    # Read twice below; as Parquet it takes less room than a checkpoint.
+    written = f"{checkpoint_dir(docs.sparkSession)}/stretches-{uuid.uuid4().hex}"
+    met.mapInArrow(repeats_and_rivals, "anchor long, doc long, place long").write.parquet(written)
+    sifted = docs.sparkSession.read.parquet(written)
+
+    single = rival_parts(texts, sifted.where("anchor is not null")).repartition("anchor").sortWithinPartitions(
+        "anchor", "part", "doc", "place"
+    ).mapInArrow(sort_rivals, "doc long, place long")
     places = sifted.where("anchor is null").select("doc", "place").unionByName(single)
     return places.withColumn("tag", tag_of("place")).groupBy("doc", "tag").agg(F.collect_list("place").alias("places"))
 

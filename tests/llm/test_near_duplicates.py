@@ -113,6 +113,26 @@ def test_repeated_passages_equal_brute_force(spark, rows, tmp_path):
     assert {r[0]: tuple(r)[1:] for r in found} == brute_repeats(rows)
 
 
+def test_passages_around_a_common_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(substrings, "CHUNK_BYTES", 4000)
+    sizes, rival_parts = [], substrings.rival_parts
+
+    def noted(*given):
+        parts = rival_parts(*given).cache()
+        sizes.extend(r["count"] for r in parts.where("not alone").groupBy("anchor").count().collect())
+        sizes.append(-parts.where("alone").count())
+        return parts
+
+    monkeypatch.setattr(substrings, "rival_parts", noted)
+    rng = random.Random(8)
+    line, passage = text_of(rng, 14)[:70], text_of(rng, 30)[:112]
+    docs = [(i, f"{text_of(rng, 30)}{line}{text_of(rng, 30)}{passage}{text_of(rng, 9)}", "") for i in range(90)]
+    frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    found = substrings.document_substring_repeats(spark, str(tmp_path)).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == brute_repeats(docs)
+    assert max(sizes) <= 20 and min(sizes) < 0
+
+
 def test_repeated_rows_keep_the_same_bytes(spark):
     text = text_of(random.Random(2), 80)
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text)], "doc_id long, text string")
