@@ -7,58 +7,92 @@ slot ceil((k + 1) / w), its deadline.  Taking the released block with the
 earliest deadline in every slot meets all deadlines, so at any time each source
 is less than one block away from its target.
 
-Shares are whole numbers of slots in a cycle of ``cycle`` slots.  The timetable of
-one cycle is worked out once and repeats; documents find their slot by a join
-with it.  All documents are kept: where a source runs out, its slots stay
+The timetable has every block of every source.  It is worked out from the sizes of
+the sources alone, in a few steps for each block; documents find their slot by a
+join with it.  All documents are kept: where a source runs out, its slots stay
 unused and the others go on in their own proportion.
 
-Defined cases: a null source is a source of its own; sources with less than one
-slot in a cycle share a common stream; a null or empty text has no bytes and
-goes where its order puts it; repeated rows are placed one after the other.
-A document longer than a block starts in its own slot and delays the next one
-of its source.  An empty table gives an empty result.
+Defined cases: a null source is a source of its own; a null or empty text has no
+bytes and goes where its order puts it; repeated rows are placed one after the
+other.  A document longer than a block starts in its own slot and delays the next
+one of its source.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import heapq
+import uuid
+from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-TIMETABLE = "stream int, blocks int, nth int, release int, deadline int, slot int"
-
-
-def slot_shares(weights: list[float], cycle: int) -> list[int]:
-    """Whole slots in proportion to the weights, at least one each, ``cycle`` in all."""
-    exact = [w / sum(weights) * cycle for w in weights]
-    shares = [max(1, int(x)) for x in exact]
-    by_rest = sorted(range(len(exact)), key=lambda i: (shares[i] - exact[i], i))
-    for i in range(cycle - sum(shares)):
-        shares[by_rest[i % len(shares)]] += 1
-    while sum(shares) > cycle:
-        shares[max(range(len(shares)), key=lambda i: shares[i] - exact[i] if shares[i] > 1 else -1.0)] -= 1
-    return shares
-
-
-def timetable(shares: list[int]) -> list[tuple[int, int, int, int, int, int]]:
-    """One cycle, earliest deadline first: (stream, its blocks, nth block, release, deadline, slot)."""
-    cycle = sum(shares)
-    released: dict[int, list[tuple[int, int, int]]] = {}
-    for stream, blocks in enumerate(shares):
-        for nth in range(blocks):
-            deadline = -(-(nth + 1) * cycle // blocks)
-            released.setdefault(nth * cycle // blocks, []).append((deadline, stream, nth))
-    waiting: list[tuple[int, int, int]] = []
-    rows = []
-    for slot in range(cycle):
-        for block in released.get(slot, ()):
-            heapq.heappush(waiting, block)
-        deadline, stream, nth = heapq.heappop(waiting)
-        rows.append((stream, shares[stream], nth, nth * cycle // shares[stream], deadline, slot))
-    return rows
+from cohortlake.session import checkpoint_dir
+
+#: Shares are whole numbers that add up to about this, so rounding moves no source by a block in 10 ** 12 slots.
+WHOLE = 1 << 40
+#: Timetables of up to so many blocks are sent to all tasks; longer ones are written in parts of this size.
+SMALL = 200_000
+
+
+def whole_shares(weights: dict, sizes: dict, cycle: int) -> list[int]:
+    """Share of every source in ``sizes``; those without weight get one slot of every ``cycle`` together."""
+    given = {s: float(weights.get(s) or 0.0) for s in sizes}
+    others = {s: max(size, 1) ** 0.5 for s, size in sizes.items() if given[s] <= 0}
+    listed = sum(w for w in given.values() if w > 0)
+    scale = listed / max(cycle - 1, 1) / sum(others.values()) if listed and others else 1.0
+    exact = [others[s] * scale if s in others else given[s] for s in sizes]
+    total = sum(exact)
+    return [max(1, round(w / total * WHOLE)) for w in exact]
+
+
+def timetable(shares: list[int], blocks: list[int] | None = None) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """All blocks, earliest deadline first: (stream, its blocks, nth block, release, deadline, slot).
+
+    By default each stream has as many blocks as its share, which makes one full cycle.
+    """
+    total, blocks = sum(shares), blocks or shares
+    coming = [(0, stream, 0) for stream in range(len(shares))]
+    waiting: list[tuple[int, int, int, int]] = []
+    slot = 0
+    while coming or waiting:
+        if not waiting:
+            slot = max(slot, coming[0][0])
+        while coming and coming[0][0] <= slot:
+            release, stream, nth = heapq.heappop(coming)
+            heapq.heappush(waiting, (-(-(nth + 1) * total // shares[stream]), stream, nth, release))
+        deadline, stream, nth, release = heapq.heappop(waiting)
+        yield stream, blocks[stream], nth, release, deadline, slot
+        if nth + 1 < blocks[stream]:
+            heapq.heappush(coming, ((nth + 1) * total // shares[stream], stream, nth + 1))
+        slot += 1
+
+
+def scheduled(spark: SparkSession, sizes: pa.Table, weights: dict | None, block_bytes: int, cycle: int) -> DataFrame:
+    """(_source, _block, slot, release, deadline) of all blocks, from (_source, bytes)."""
+    source, size = sizes.column("_source").combine_chunks(), sizes.column("bytes").to_pylist()
+    shares = whole_shares(weights or {}, dict(zip(source.to_pylist(), size)), cycle)
+    rows = timetable(shares, [n // block_bytes + 1 for n in size])
+
+    def part() -> DataFrame:
+        columns = np.array(list(islice(rows, SMALL)), np.int64).reshape(-1, 6).T
+        stream, _, nth, release, deadline, slot = (pa.array(column) for column in columns)
+        return spark.createDataFrame(pa.table({
+            "_source": source.take(stream), "_block": nth, "slot": slot, "release": release, "deadline": deadline,
+        }))
+
+    total = sum(n // block_bytes + 1 for n in size)
+    if total <= SMALL:
+        return F.broadcast(part())
+    # Written part by part, so that a timetable of any length fits into memory.
+    folder = f"{checkpoint_dir(spark)}/timetable-{uuid.uuid4().hex}"
+    for _ in range(0, total, SMALL):
+        part().write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def mix_sources(
@@ -72,45 +106,28 @@ def mix_sources(
     of the document's block, and ``start``, its first byte in its source's
     stream.  Reading by (slot, start) gives the mix.  Without ``weights`` a source
     counts by the square root of its size, which lifts small sources; sources
-    that ``weights`` leaves out share one common stream.  Added columns replace
-    columns of the same name.
+    that ``weights`` leaves out get one slot of every ``cycle`` together, divided in
+    the same way.  Added columns replace columns of the same name.
     """
-    spark = docs.sparkSession
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     sizes = docs.groupBy(F.col(source).alias("_source")).agg(F.sum(size).alias("bytes"), F.count("*").alias("n"))
-    largest = sizes.withColumn("weight", F.sqrt("bytes")).orderBy(F.desc("weight"), "_source")
-    everything = sizes.agg(F.sum(F.sqrt("bytes")), F.sum("n")).first()
-    listed = largest.limit(cycle - 1).collect()
-    if weights is None:
-        wanted = {r["_source"]: r["weight"] for r in listed}
-        total = everything[0] or 0.0
-    else:
-        wanted = {r["_source"]: float(weights.get(r["_source"], 0.0)) for r in listed}
-        total = sum(wanted.values())
-    own = [s for s, w in wanted.items() if w > 0 and w * cycle >= total]
-    rest = max(total - sum(wanted[s] for s in own), 0.0)
-    rows_of = {r["_source"]: r["n"] for r in listed}
-    pooled = (everything[1] or 0) - sum(rows_of[s] for s in own)
-    shares = slot_shares([wanted[s] for s in own] + [rest] * (pooled > 0 or not own) if total else [1.0], cycle)
-
-    runs = lambda n: max(1, -(-n // run_rows))
-    streams = spark.createDataFrame(
-        [(s, i, runs(rows_of[s])) for i, s in enumerate(own)],
-        T.StructType([T.StructField("_source", docs.schema[source].dataType)]).add("_stream", "integer").add("_runs", "integer"),
-    )
-    slots = spark.createDataFrame(timetable(shares), TIMETABLE)
-
-    # Each stream is put into a fixed random order and cut into runs of about run_rows
+    sizes = sizes.toArrow().sort_by("_source")
+    rows = sum(sizes.column("n").to_pylist())
+    # A struct, so that a null source equals itself in joins.
+    slots = scheduled(docs.sparkSession, sizes, weights, block_bytes, cycle).withColumn(
+        "_stream", F.struct("_source")
+    ).drop("_source")
+
+    # Each source is put into a fixed random order and cut into runs of at most about run_rows
     # documents, so that no task has to add up the sizes of a whole source.
     kept = docs.drop("shard", "slot", "release", "deadline", "start")
-    joined = kept.join(F.broadcast(streams), F.col(source).eqNullSafe(F.col("_source")), "left").drop("_source")
     draw = F.xxhash64(F.col(key), F.col(text))
-    placed = joined.withColumns({
-        "_stream": F.coalesce("_stream", F.lit(len(own))),
+    placed = kept.withColumns({
+        "_stream": F.struct(F.col(source).alias("_source")),
         "_draw": draw,
-        "_run": F.pmod(F.shiftright(draw, 20), F.coalesce("_runs", F.lit(runs(pooled)))),
+        "_run": F.pmod(F.shiftright(draw, 20), F.lit(max(1, -(-rows // run_rows)))),
         "_size": size,
-    }).drop("_runs")
+    })
     before = Window.partitionBy("_stream").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     run_starts = placed.groupBy("_stream", "_run").agg(F.sum("_size").alias("_bytes")).select(
         "_stream", "_run", F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_from")
@@ -118,24 +135,10 @@ def mix_sources(
     inside = Window.partitionBy("_stream", "_run").orderBy("_draw").rowsBetween(Window.unboundedPreceding, -1)
     started = placed.withColumn("_before", F.coalesce(F.sum("_size").over(inside), F.lit(0))).join(
         run_starts, ["_stream", "_run"]
-    ).withColumn("start", F.col("_from") + F.col("_before"))
-
-    block = F.floor(F.col("start") / F.lit(block_bytes))
-    share = F.array(*[F.lit(s) for s in shares])
-    blocks = F.element_at(share, F.col("_stream") + 1)
-    timed = started.withColumn("_nth", F.pmod(block, blocks).cast("int")).withColumn(
-        "_cycle", F.floor(block / blocks) * F.lit(cycle)
-    ).join(
-        F.broadcast(slots.select(
-            F.col("stream").alias("_stream"), F.col("nth").alias("_nth"), F.col("slot").alias("_slot"),
-            F.col("release").alias("_release"), F.col("deadline").alias("_deadline"),
-        )),
-        ["_stream", "_nth"],
-    )
-    place = {name: (F.col("_cycle") + F.col(f"_{name}")).cast("long") for name in ("slot", "release", "deadline")}
+    ).withColumn("start", F.col("_from") + F.col("_before")).withColumn("_block", F.floor(F.col("start") / block_bytes))
+    timed = started.join(slots, ["_stream", "_block"])
     return timed.select(
-        *kept.columns, F.floor(place["slot"] / slots_per_shard).alias("shard"),
-        *[c.alias(name) for name, c in place.items()], "start",
+        *kept.columns, F.floor(F.col("slot") / slots_per_shard).alias("shard"), "slot", "release", "deadline", "start"
     )
 
 

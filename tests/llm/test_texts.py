@@ -130,6 +130,25 @@ def test_mix_keeps_all_rows_and_windows(spark, folder):
     assert mixing.mix_sources(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("small", [200_000, 5000])
+def test_mix_schedules_thousands_of_sources_by_exact_weight(spark, monkeypatch, small):
+    monkeypatch.setattr(mixing, "SMALL", small)
+    docs = spark.range(12_000).selectExpr(
+        "id doc_id", "nullif(concat('site', id % 1500), 'site7') source", "repeat('x', 100) text"
+    )
+    weights = {None if i == 7 else f"site{i}": 3.0 if i % 2 else 1.0 for i in range(1500)}
+    mixed = mixing.mix_sources(docs, weights, block_bytes=100).collect()
+    assert len(mixed) == 12_000 and len({r.slot for r in mixed}) == 12_000
+    placed = {}
+    for r in mixed:
+        share = weights[r.source] / sum(weights.values())
+        block = r.start // 100
+        assert block / share - 1.01 < r.release <= r.slot < r.deadline < (block + 1) / share + 1.01
+        placed.setdefault(r.source, []).append(r.slot)
+    early = [sum(slot < 3000 for slot in placed[s]) for s in weights]
+    assert all(abs(n - 3000 * w / sum(weights.values())) < 1.01 for n, w in zip(early, weights.values()))
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     big = "<p>é</p>" * 50
     pages = [(4, "http://a", big), (2, "http://b\r\nX: y", big), (9, None, big), (5, "u", "tiny"), (6, "u", "tiny"), (7, "u", None), (None, "u", big)]
