@@ -121,13 +121,13 @@ def take_member(content: memoryview, at: int) -> tuple[bytes, int]:
 
 def parse_record(content: bytes | memoryview, at: int, whole: bool) -> tuple[dict[str, str], bytes, int]:
     """(head, block, end) of the plain record at ``at``; raises ValueError if any check fails."""
-    end_of_head = -1
-    for size in (1 << 12, 1 << 16, 1 << 20):
-        end_of_head = bytes(content[at : at + size]).find(b"\r\n\r\n")
-        if end_of_head >= 0 or at + size >= len(content):
-            break
-    if bytes(content[at : at + len(VERSION)]) != VERSION or end_of_head < 0:
+    if bytes(content[at : at + len(VERSION)]) != VERSION:
         raise ValueError("no record head")
+    size = 1 << 12
+    while (end_of_head := bytes(content[at : at + size]).find(b"\r\n\r\n")) < 0:
+        if at + size >= len(content):
+            raise ValueError("no record head")
+        size *= 2
     lines = bytes(content[at : at + end_of_head]).decode("utf-8", "replace").split("\r\n")[1:]
     head = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not head.get("content-length", "").isdigit():

@@ -149,6 +149,12 @@ def test_mix_schedules_thousands_of_sources_by_exact_weight(spark, monkeypatch,
     assert all(abs(n - 3000 * w / sum(weights.values())) < 1.01 for n, w in zip(early, weights.values()))
 
 
+def test_a_record_with_a_very_long_url_is_read():
+    url = "http://a/" + "x" * (3 << 20)
+    record = warc.gzip_member(warc.make_record(1, url, b"text", "", None, "2024-01-01T00:00:00Z")) + b"\0"
+    assert [(r[2], r[3].get("warc-target-uri")) for r in warc.salvage(memoryview(record))] == [(None, url)]
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     big = "<p>é</p>" * 50
     pages = [(4, "http://a", big), (2, "http://b\r\nX: y", big), (9, None, big), (5, "u", "tiny"), (6, "u", "tiny"), (7, "u", None), (None, "u", big)]
