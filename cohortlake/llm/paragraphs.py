@@ -1,51 +1,112 @@
 """Paragraphs that repeat across a corpus, exactly or nearly, found by MinHash banding.
 
-A paragraph is a line of text with at least one word.  One of fewer than five words is
-a single shingle, so it is similar only to paragraphs of the same words.  The
-bands are tuned for recall: a pair at the threshold of 0.8 shares one with a
-chance of 99.8 %.  Colliding paragraphs are joined, their exact Jaccard similarity
-is verified, and each component of similar paragraphs keeps its first one, by
-document id and place; the others are removals.
-
-A null or empty text has no paragraph.  A null document id comes after all
-others.  Paragraphs that repeat within one document count like any others.
+Everyday short lines ("Thank you.") repeat by chance, so a paragraph has at least
+``least_words`` words.  A line of that length is a paragraph; shorter lines in a row are
+one together if they reach it.  If they don't, they are the lead of the next paragraph:
+they say nothing about it, but go with it where the same lead stood there before.
+Short lines at the end of a text, and texts that are shorter altogether, stay.
+
+The bands are tuned for recall: a pair at the threshold of 0.8 shares one with a chance of
+99.8 %.  Colliding paragraphs are joined, their exact Jaccard similarity is verified,
+and each component of similar paragraphs keeps its first one, by document id and
+place; the others are removals.
+
+A null or empty text has no paragraph.  A null document id comes after all others.
+Paragraphs that repeat within one document count like any others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlake.llm.resemblance import Likeness, near_duplicates, sketches
 from cohortlake.session import checkpoint_dir
 
 HIGH_RECALL = Likeness(size=5, percent=80, bands=12, rows=4)
+LEAST_WORDS = 20
+
+
+def paragraphs_of(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, str, str]]:
+    """(line at which it starts, lead, content) of every paragraph; lines are numbered from 0."""
+    short: list[str] = []
+    n_short = start = 0
+    for number, line in enumerate(text.split("\n")):
+        n = len(line.split())
+        if n >= least_words:
+            lead = "\n".join(short)
+            if n_short >= least_words:
+                yield start, "", lead
+                lead, start = "", number
+            yield (start if lead else number), lead, line
+            short, n_short = [], 0
+        elif n:
+            start = start if short else number
+            short.append(line)
+            n_short += n
+    if n_short >= least_words:
+        yield start, "", "\n".join(short)
+
+
+def all_paragraphs(docs: DataFrame, key: str, text: str, least_words: int) -> DataFrame:
+    """(key, paragraph, lead, content) of every paragraph."""
+    frame = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.col(key).alias("key"))
+    schema = T.StructType([frame.schema["key"], *T.StructType.fromDDL("paragraph int, lead string, content string").fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(i, *p) for i, t in enumerate(batch.column(0)) for p in paragraphs_of(t.as_py(), least_words)]
+            if found:
+                row, number, lead, content = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(1).take(pa.array(row)), pa.array(number, pa.int32()), pa.array(lead), pa.array(content)],
+                    names=schema.names,
+                )
+
+    return frame.mapInArrow(run, schema)
 
 
 def repeated_paragraphs(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", like: Likeness = HIGH_RECALL
+    docs: DataFrame, key: str = "doc_id", text: str = "text", like: Likeness = HIGH_RECALL, least_words: int = LEAST_WORDS
 ) -> DataFrame:
-    """One row for each paragraph that has a similar one: its place, its group's first one, and whether it stays."""
+    """One row for each paragraph that has a similar one.
+
+    With its first line as ``paragraph``, its group's first one, whether it stays, and whether its lead stays.
+    """
     checkpoint_dir(docs.sparkSession)
-    lines = docs.select(key, F.posexplode(F.split(text, "\r?\n")).alias("paragraph", "content"))
-    lines = lines.where("content != ''")
-    sketched = sketches(lines, "content", [key, "paragraph"], like).where("n_shingles > 0").checkpoint()
-    # Common lines have very many copies; one of each is enough to find what is similar.
+    found = all_paragraphs(docs, key, text, least_words)
+    noted = found.withColumn("lead", F.xxhash64("lead"))
+    sketched = sketches(noted, "content", ["key", "paragraph", "lead"], like).where("n_shingles > 0").checkpoint()
+    # Common paragraphs have very many copies; one of each is enough to find what is similar.
     similar = near_duplicates(
-        lines.select("content").distinct(), sketched.select("node", "n_shingles", "bands").distinct(), "content", like
+        found.select("content").distinct(), sketched.select("node", "n_shingles", "bands").distinct(), "content", like
     )
-    placed = sketched.select(key, "paragraph", "n_shingles", "node").join(similar, "node", "left").withColumn(
+    placed = sketched.select("key", "paragraph", "lead", "n_shingles", "node").join(similar, "node", "left").withColumn(
         "label", F.coalesce("component", "node")
     )
-    place = F.struct(F.col(key).isNull().alias("unknown"), F.col(key).alias("id"), F.col("paragraph").alias("at"))
-    groups = placed.groupBy("label").agg(F.min(place).alias("first"), F.count("*").alias("group_size"))
-    return placed.join(groups.where("group_size > 1"), "label").select(
-        key, "paragraph", "n_shingles", "group_size",
+    place = F.struct(F.col("key").isNull().alias("unknown"), F.col("key").alias("id"), F.col("paragraph").alias("at"))
+    leads = placed.groupBy("label", "lead").agg(F.min(place).alias("first_lead"), F.count("*").alias("n"))
+    groups = leads.groupBy("label").agg(F.min("first_lead").alias("first"), F.sum("n").alias("group_size"))
+    return placed.join(groups.where("group_size > 1"), "label").join(
+        leads.select("label", "lead", "first_lead"), ["label", "lead"]
+    ).select(
+        F.col("key").alias(key), "paragraph", "n_shingles", "group_size",
         F.col("first.id").alias(f"first_{key}"), F.col("first.at").alias("first_paragraph"),
-        (place == F.col("first")).alias("kept"),
+        (place == F.col("first")).alias("kept"), (place == F.col("first_lead")).alias("lead_kept"),
     )
 
 
 def document_paragraph_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paragraphs of documents that repeat elsewhere, with the one that is kept."""
-    return repeated_paragraphs(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    """For every document, how many of its paragraphs repeat an earlier one, where they start, and whose they repeat."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    removed = repeated_paragraphs(docs).where("not kept").groupBy("doc_id").agg(
+        F.count("*").alias("n_removed"), F.sort_array(F.collect_list("paragraph")).alias("removed"),
+        F.sort_array(F.collect_set("first_doc_id")).alias("repeats"),
+    )
+    return docs.select("doc_id").join(removed, "doc_id", "left").select(
+        "doc_id", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "removed", "repeats"
+    )

@@ -150,13 +150,50 @@ def test_repeated_paragraphs_keep_their_first(spark, rows):
     assert len(shared) == 1
 
 
-def test_short_and_repetitive_paragraphs_count(spark):
-    lines = ["All rights reserved", "one two three four five six seven", "ha " * 60]
-    docs = [(i, "\n".join([f"only here {i}", *lines, " "])) for i in range(3)]
-    found = paragraphs.repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.paragraph, r.group_size, r.kept) for r in found) == [
-        (i, at, 3, i == 0) for i in range(3) for at in (1, 2, 3)
-    ]
+def brute_removals(docs: list[tuple]) -> dict[tuple, tuple]:
+    """(first place of the group, group size, kept, lead kept) of every repeated paragraph, by comparing all pairs."""
+    units = []
+    for key, text in docs:
+        short: list[tuple[int, str]] = []
+        for number, line in [*enumerate((text or "").split("\n")), (None, None)]:
+            if line is not None and len(line.split()) < 20:
+                short += [(number, line)] if line.split() else []
+                continue
+            if sum(len(s.split()) for _, s in short) >= 20:
+                units.append(((key, short[0][0]), "", "\n".join(s for _, s in short)))
+                short = []
+            if line is not None:
+                units.append(((key, short[0][0] if short else number), "\n".join(s for _, s in short), line))
+            short = []
+    classes = brute_classes([(place, content) for place, _, content in units], 5, 80)
+    out = {}
+    for place, lead, _ in units:
+        same = [(p, other) for p, other, _ in units if classes[p][1] == classes[place][1]]
+        if len(same) > 1:
+            first = min(p for p, _ in same)
+            out[place] = (first, len(same), place == first, place == min(p for p, other in same if other == lead))
+    return out
+
+
+def test_paragraphs_equal_all_pairs_and_short_lines_stay(spark):
+    rng = random.Random(12)
+    long = [text_of(rng, n) for n in (20, 25, 60)]
+    short = ["All rights reserved", "Of.", "ha " * 12, "", " ", text_of(rng, 19)]
+    docs = [(i, "\n".join(rng.choice(short + long + [text_of(rng, 30)]) for _ in range(rng.randrange(9)))) for i in range(60)]
+    docs += [(90, None), (91, "Of."), (92, "Of."), (93, short[5]), (94, short[5]), (95, edited(rng, long[2], 1))]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    assert {
+        (r.doc_id, r.paragraph): ((r.first_doc_id, r.first_paragraph), r.group_size, r.kept, r.lead_kept) for r in found
+    } == brute_removals(docs)
+    assert not {91, 92, 93, 94} & {r.doc_id for r in found}
+
+
+def test_paragraph_repeats_of_every_document(spark, tmp_path):
+    line = text_of(random.Random(13), 30)
+    docs = [(1, f"Hello\n{line}"), (2, f"{line}\n{line}\nBye"), (3, None), (4, "Hello")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r[0]: tuple(r)[1:] for r in paragraphs.document_paragraph_repeats(spark, str(tmp_path)).collect()}
+    assert found == {1: (0, None, None), 2: (2, [0, 1], [1]), 3: (0, None, None), 4: (0, None, None)}
 
 
 def test_vector_links_equal_all_pairs(spark):
