@@ -2,15 +2,17 @@
 
 A text is split at punctuation and line ends into pieces, and those into words.  Counts
 of all phrases of up to three words come from the suffixes of the pieces, cut off
-after three words.  The tree of these suffixes is never built as a whole:
+after three words.  The tree of these suffixes is never built as a whole, but in groups
+and level by level:
 
-1. The words are counted.  Each is the prefix of a subtree; one that begins more
-   suffixes than the memory budget of a group allows is extended by its next word.
+1. The first level counts the words.  Each is the prefix of a subtree; one that begins
+   more suffixes than the memory budget of a group allows is extended by its next word.
 2. Prefixes are grouped, so that each group has about the budget of suffixes, and every
    suffix goes to the group of its prefix, after equal ones of a stretch of text are
-   counted together.
-3. Each group adds up its leaves, which are the phrases of three words, and the totals of
-   the leaves below a pair of words are that pair's count.
+   counted together.  Each group adds up the totals of its leaves on its own.
+3. Only leaves that occur often enough grow another level: a phrase can't be frequent if a
+   part of it isn't.  A bitmap of fixed size tells this; it errs by letting some through, which
+   are then counted and dropped, so the counts are exact.
 
 Scores are worked out in whole numbers.  A phrase scores 1,000,000 times its squared
 count, divided by the product of the counts of its two parts, at the cut that makes
@@ -24,6 +26,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +36,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortlake.llm.text import ASCII_LOWER, PIECE_BYTES, Shared, flat, mix64, pieces, prefix_hashes, span_hashes, words
+from cohortlake.llm.text import (
+    ASCII_LOWER, PIECE_BYTES, Shared, flat, gram_hashes, pieces, prefix_hashes, span_hashes, words,
+)
 from cohortlake.session import checkpoint_dir
 
 #: Suffixes for which a group has memory.
 BUDGET = 2_000_000
 #: At most so many prefixes are extended, since the budget is at least this part of all suffixes.
 EXTENDED = 100_000
+#: Bits of the map of frequent phrases (8 MB).
+BITS = 1 << 26
+#: Bits in one row of Spark's bitmaps.
+BITMAP_ROW = 1 << 15
 _CODES = np.arange(256)
 #: Ends of pieces: . , ; : ! ? and line ends.
 ENDS_PIECE = np.isin(_CODES, [*b".,;:!?", 10, 11, 12, 13])
@@ -62,6 +72,14 @@ def stretches(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray
         at = stop
 
 
+def phrase_keys(phrases: pa.Array, size: int = 1) -> np.ndarray:
+    """Hashes of phrases of ``size`` words each; those of one word are hashed to get the others'."""
+    data, bounds = flat(phrases)
+    starts, ends, _ = words(data, bounds, _CODES != 32)
+    hashes = span_hashes(prefix_hashes(data), starts, ends)
+    return hashes if size == 1 else gram_hashes(hashes, size)[::size]
+
+
 class Words:
     """The words of some texts, in order, as numbers of distinct (lower-cased) words."""
 
@@ -73,6 +91,7 @@ class Words:
         text = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters))
         coded = text.dictionary_encode()
         self.distinct, self.code = coded.dictionary.cast(pa.string()), coded.indices.to_numpy().astype(np.int64)
+        self.hashes = phrase_keys(self.distinct)[self.code] if len(starts) else np.zeros(0, np.uint64)
         self.language = np.repeat(languages, np.diff(first))
         # Whether the next word is in the same piece.
         passed = np.cumsum(ENDS_PIECE[lowered], dtype=np.int32)
@@ -94,9 +113,69 @@ def counted(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, n
 
 
-def map_words(docs: DataFrame, text: str, language: str, outputs: str, function) -> DataFrame:
-    """Rows of ``function(words, language names)`` for every stretch of text."""
+@dataclass
+class Level:
+    """What is known of the phrases of ``size`` words before longer ones are counted."""
+
+    size: int
+    frequent: np.ndarray
+    extended: np.ndarray
+
+    def keys(self, found: Words) -> np.ndarray:
+        return found.hashes if self.size == 1 else gram_hashes(found.hashes, self.size)
+
+    def is_frequent(self, keys: np.ndarray) -> np.ndarray:
+        bit = keys % np.uint64(BITS)
+        return self.frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def level_of(counts: DataFrame, size: int, least: int, budget: int) -> Level:
+    """The bitmap of frequent phrases, and the keys of those that need more than one group, from (phrase, n)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = phrase_keys(batch.column(0), size)
+            bit = (keys % np.uint64(BITS)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(bit), pa.array(keys.view(np.int64)), batch.column(1)], names=["bit", "key", "n"])
+
+    keyed = counts.where(F.col("n") >= least).select("phrase", "n").mapInArrow(run, "bit long, key long, n long")
+    rows = keyed.groupBy(F.floor(F.col("bit") / BITMAP_ROW).alias("row")).agg(
+        F.bitmap_construct_agg(F.col("bit") % BITMAP_ROW).alias("bits")
+    ).collect()
+    frequent = np.zeros((BITS // BITMAP_ROW, BITMAP_ROW // 8), np.uint8)
+    for row in rows:
+        frequent[row.row] = np.frombuffer(row.bits, np.uint8)
+    common = keyed.where(F.col("n") > budget).select("key").distinct().toArrow().column(0).to_numpy()
+    return Level(size, frequent.reshape(-1), common.view(np.uint64))
+
+
+def phrases_of(docs: DataFrame, text: str, language: str, levels: list[Level], groups: int) -> DataFrame:
+    """(part, lang, phrase, n) of the phrases one word longer than the last of ``levels``, counted in each stretch of text.
+
+    ``part`` is the group of the phrase's prefix.
+    """
     frame = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(language, F.lit("und")).alias("language"))
+    shared, size = Shared(docs.sparkSession, levels), len(levels) + 1
+
+    def count(found: Words, names: pa.Array) -> pa.RecordBatch:
+        here = np.ones(max(0, len(found.code) - size + 1), bool)
+        for i in range(size - 1):
+            here &= found.goes_on[i : i + len(here)]
+        for level in shared.value[-1:]:
+            frequent = level.is_frequent(level.keys(found))
+            here &= frequent[: len(here)] & frequent[1 : len(here) + 1]
+        at = np.flatnonzero(here)
+        place, n = counted(found.language[at], *(found.code[at + i] for i in range(size)))
+        at = at[place]
+        prefix, longer = found.hashes[at], np.ones(len(at), bool)
+        for level in shared.value:
+            longer &= np.isin(level.keys(found)[at], level.extended)
+            prefix = np.where(longer, gram_hashes(found.hashes, level.size + 1)[at], prefix)
+        spelled = [found.distinct.take(found.code[at + i]) for i in range(size)]
+        return pa.RecordBatch.from_pydict({
+            "part": (prefix % np.uint64(groups)).astype(np.int32), "lang": names.take(found.language[at]),
+            "phrase": pc.binary_join_element_wise(*spelled, " "), "n": n,
+        })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,73 +185,28 @@ def map_words(docs: DataFrame, text: str, language: str, outputs: str, function)
                 for data, bounds in stretches(*flat(piece.column(0))):
                     found = Words(data, bounds, code)
                     if len(found.code):
-                        yield pa.RecordBatch.from_pydict(function(found, names.dictionary))
-
-    return frame.mapInArrow(run, outputs)
-
-
-def word_counts(docs: DataFrame, text: str, language: str) -> DataFrame:
-    """(lang, phrase, n) of every word."""
-
-    def count(found: Words, names: pa.Array) -> dict:
-        place, n = counted(found.language, found.code)
-        return {"lang": names.take(found.language[place]), "phrase": found.distinct.take(found.code[place]), "n": n}
-
-    partial = map_words(docs, text, language, "lang string, phrase string, n long", count)
-    return partial.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-def suffix_counts(docs: DataFrame, text: str, language: str, extended: set[tuple[str, str]], groups: int) -> DataFrame:
-    """(part, lang, pair, third, n) of the suffixes of two or more words, cut off after three; ``part`` is their group."""
-    shared = Shared(docs.sparkSession, extended)
-
-    def count(found: Words, names: pa.Array) -> dict:
-        at = np.flatnonzero(found.goes_on)
-        code = np.append(found.code, 0)
-        third = np.where(found.goes_on[at + 1], code[np.minimum(at + 2, len(code) - 1)] + 1, 0)
-        lang, one, two = found.language[at], code[at], code[at + 1]
-        place, n = counted(lang, one, two, third)
-        lang, one, two, third = (x[place] for x in (lang, one, two, third))
-        # Groups by a hash of the prefix: the first word, or the first two where that one is too common.
-        data, bounds = flat(found.distinct)
-        hashes = span_hashes(prefix_hashes(data), bounds[:-1], bounds[1:])
-        long = np.zeros(len(lang), bool)
-        for i, name in enumerate(names.to_pylist()):
-            common = [word for lang_name, word in shared.value if lang_name == name]
-            if common:
-                is_common = pc.is_in(found.distinct, value_set=pa.array(common, pa.string())).to_numpy(zero_copy_only=False)
-                long |= (lang == i) & is_common[one]
-        part = mix64(hashes[one] + np.where(long, mix64(hashes[two]), 0).astype(np.uint64)) % np.uint64(groups)
-        first, second = found.distinct.take(one), found.distinct.take(two)
-        return {
-            "part": part.astype(np.int32), "lang": names.take(lang), "pair": pc.binary_join_element_wise(first, second, " "),
-            "third": found.distinct.take(pa.array(third - 1, mask=third == 0)), "n": n,
-        }
+                        yield count(found, names.dictionary)
 
-    return map_words(docs, text, language, "part int, lang string, pair string, third string, n long", count)
+    return frame.mapInArrow(run, "part int, lang string, phrase string, n long")
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", language: str = "lang", least: int = 10) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, words, n) of all phrases of up to three words that occur ``least`` times, and (lang, n) of all words."""
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/phrases-{uuid.uuid4().hex}"
-    word_counts(docs, text, language).write.parquet(f"{folder}/words")
-    single = spark.read.parquet(f"{folder}/words")
-    totals = single.groupBy("lang").agg(F.sum("n").alias("n"))
+    phrases_of(docs, text, language, [], 1).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/1")
+    totals = spark.read.parquet(f"{folder}/1").groupBy("lang").agg(F.sum("n").alias("n"))
     total = totals.agg(F.sum("n")).first()[0] or 0
     budget = max(BUDGET, -(-total // EXTENDED))
-    extended = {(r.lang, r.phrase) for r in single.where(F.col("n") > budget).select("lang", "phrase").collect()}
-    # Several groups for each task even out their sizes.
-    tasks = total // budget + 1
-    dealt = suffix_counts(docs, text, language, extended, 8 * tasks).repartition(tasks, "part")
-    leaves = dealt.groupBy("part", "lang", "pair", "third").agg(F.sum("n").alias("n"))
-    pairs = leaves.groupBy("part", "lang", "pair").agg(F.sum("n").alias("n"))
-    frequent = pairs.select("lang", F.col("pair").alias("phrase"), F.lit(2).alias("words"), "n").unionByName(
-        leaves.where("third is not null").select("lang", F.concat_ws(" ", "pair", "third").alias("phrase"), F.lit(3).alias("words"), "n")
-    ).where(F.col("n") >= least)
-    frequent.write.parquet(f"{folder}/phrases")
-    common = single.where(F.col("n") >= least).select("lang", "phrase", F.lit(1).alias("words"), "n")
-    return spark.read.parquet(f"{folder}/phrases").unionByName(common), totals
+    tasks, levels = total // budget + 1, []
+    for size in (2, 3):
+        levels.append(level_of(spark.read.parquet(f"{folder}/{size - 1}"), size - 1, least, budget))
+        # Several groups for each task even out their sizes.
+        dealt = phrases_of(docs, text, language, levels, 8 * tasks).repartition(tasks, "part")
+        leaves = dealt.groupBy("part", "lang", "phrase").agg(F.sum("n").alias("n"))
+        leaves.where(F.col("n") >= least).select("lang", "phrase", "n").write.parquet(f"{folder}/{size}")
+    found = [spark.read.parquet(f"{folder}/{size}").withColumn("words", F.lit(size)) for size in (1, 2, 3)]
+    return reduce(DataFrame.unionByName, found).where(F.col("n") >= least).select("lang", "phrase", "words", "n"), totals
 
 
 def scored(counts: DataFrame) -> DataFrame:
