@@ -38,6 +38,9 @@ class Settings:
     # Tuning: a join key with at least this many fact rows is split across tasks.
     skew_split_rows: int = 1_000_000
 
+    # Parts of the stored tables that are kept by user.
+    user_buckets: int = 32
+
     @property
     def as_of_micros(self) -> int:
         return to_micros(self.as_of)

@@ -10,8 +10,9 @@ run clock, so a restarted run publishes the same tables.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.config import Settings, settings_from_conf
@@ -127,47 +128,35 @@ def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableS
 
 
 # -- incremental merges -------------------------------------------------------
-EVENT_KEY = ("user_id", "event_type", "event_ts")
+SILVER_EVENTS = "silver_events"
+BUCKET = "user_bucket"
 
 
-def merge_silver_events(
-    existing: DataFrame, new_raw_events: DataFrame, settings: Settings, batch_rows: int | None = None
-) -> DataFrame:
-    """Upsert a new raw batch into silver events on (user_id, event_type, event_ts).
-
-    New keys are inserted; for an existing key the smaller event_id stays.
-    Only keys present in the batch can change, so only those are shuffled and
-    deduplicated again: existing rows of other keys pass through an anti-join
-    against the batch's keys (broadcast when ``batch_rows``, a bound on the
-    batch, is small enough; event_type NULL matches NULL).  Re-merging a batch
-    changes nothing and any split of the raw rows into batches ends at the
-    same table.
+def merge_silver_events_into(store: TableStore, new_raw_events: DataFrame, settings: Settings) -> list[date]:
+    """Upsert a batch of raw events into the stored silver events; returns the dates it touched.
+
+    New keys are inserted; for an existing key the smaller event_id stays.  The table is kept in
+    parts, one for each event date.  An event's date follows from its key, so only the dates of the
+    batch are read, deduplicated again and written; the new version is published at once.
+    Merging a batch again changes nothing, and any split of the raw rows ends at the same table.
+    A table that was written as a whole is put into parts first, once.
     """
-    cleaned = silver.plausible(silver.parsed_events(new_raw_events.select(*RAW_COLUMNS["raw_events"])), settings)
-    current = existing.select("event_id", "user_id", "event_type", "event_ts", "session_id")
-    touched = cleaned.select(*[F.col(k).alias(f"_t_{k}") for k in EVENT_KEY]).distinct()
-    if batch_rows is not None and batch_rows <= settings.broadcast_max_rows:
-        touched = F.broadcast(touched)
-    same_key = None
-    for k in EVENT_KEY:
-        cond = current[k].eqNullSafe(touched[f"_t_{k}"])
-        same_key = cond if same_key is None else same_key & cond
-    untouched = current.join(touched, same_key, "left_anti")
-    affected = current.join(touched, same_key, "left_semi")
-    merged = silver.deduplicate_events(affected.unionByName(cleaned))
-    kept = untouched.withColumn("event_date", F.to_date("event_ts"))
-    return kept.unionByName(merged)
-
-
-def merge_silver_events_into(store: TableStore, new_raw_events: DataFrame, settings: Settings) -> DataFrame:
-    """Merge a batch into the stored silver events table and publish the result atomically."""
     use_utc(store.spark)
-    if store.exists("silver_events"):
-        merged = merge_silver_events(store.read("silver_events"), new_raw_events, settings, new_raw_events.count())
-    else:
-        merged = silver.silver_events(new_raw_events, settings)
-    store.replace("silver_events", merged)
-    return store.read("silver_events")
+    if store.exists(SILVER_EVENTS) and not store.in_parts(SILVER_EVENTS):
+        store.replace_parts(SILVER_EVENTS, store.read(SILVER_EVENTS), "event_date", whole=True)
+    batch = silver.silver_events(new_raw_events.select(*RAW_COLUMNS["raw_events"]), settings)
+    # At most one row for each date between the time floor and the run clock.
+    dates = [r.event_date for r in batch.select("event_date").distinct().collect()]
+    if dates and store.exists(SILVER_EVENTS):
+        batch = silver.deduplicate_events(store.read_parts(SILVER_EVENTS, dates).unionByName(batch))
+    if dates or not store.exists(SILVER_EVENTS):
+        store.replace_parts(SILVER_EVENTS, batch, "event_date", dates)
+    return dates
+
+
+def user_bucket(settings: Settings) -> Column:
+    """The part that holds a user's rows in tables that are kept by user."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(settings.user_buckets)).cast("int")
 
 
 def touched_user_ids(batches: dict[str, DataFrame]) -> DataFrame:
@@ -208,16 +197,27 @@ def upsert_gold(
     return kept.unionByName(fresh)
 
 
-def upsert_gold_into(
-    spark: SparkSession,
-    store: TableStore,
-    all_raw: dict[str, DataFrame],
-    new_batches: dict[str, DataFrame],
-    settings: Settings | None = None,
+def merge_gold_batch(
+    store: TableStore, new_batches: dict[str, DataFrame], batch_id: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Apply ``upsert_gold`` to the stored gold table and publish the new version atomically."""
+    """Add a batch of raw rows to the stored gold table and return gold as it then is.
+
+    The store keeps the rows received so far (tables ``received_*``) and gold in buckets of users, so
+    only the buckets of the batch's users are read and written.  A batch that is applied again under
+    its ``batch_id``, for instance after a run was stopped midway, takes the place of the first one.
+    """
+    spark, gold = store.spark, "gold_user_metrics"
+    use_utc(spark)
     settings = settings or settings_from_conf(spark)
-    current = store.read("gold_user_metrics") if store.exists("gold_user_metrics") else None
-    bound = sum(df.count() for df in new_batches.values())
-    store.replace("gold_user_metrics", upsert_gold(spark, current, all_raw, new_batches, settings, bound))
-    return store.read("gold_user_metrics")
+    named = {name: df.where(F.col("user_id").isNotNull()).withColumn(BUCKET, user_bucket(settings)) for name, df in new_batches.items()}
+    for name, df in named.items():
+        store.replace_parts(f"received_{name}", df, BUCKET, range(settings.user_buckets), batch_id)
+    buckets = [r[0] for r in touched_user_ids(named).select(user_bucket(settings)).distinct().collect()]
+    if store.exists(gold) and not buckets:
+        return store.read(gold).drop(BUCKET)
+    received = {name: store.read_parts(f"received_{name}", buckets).drop(BUCKET) for name in RAW_COLUMNS}
+    current = store.read_parts(gold, buckets).drop(BUCKET) if store.exists(gold) else None
+    bound = sum(df.count() for df in named.values())
+    merged = upsert_gold(spark, current, received, named, settings, bound)
+    store.replace_parts(gold, merged.withColumn(BUCKET, user_bucket(settings)), BUCKET, buckets)
+    return store.read(gold).drop(BUCKET)

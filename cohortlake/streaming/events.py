@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cohortlake.config import Settings, settings_from_conf
 from cohortlake.operators.joins import JoinPolicy, keyed_join
 from cohortlake.plans import silver
-from cohortlake.plans.refresh import merge_silver_events
+from cohortlake.plans.refresh import BUCKET, merge_silver_events_into, user_bucket
 from cohortlake.session import use_utc
 from cohortlake.sources.raw import text_schema
 from cohortlake.sources.store import TableStore
@@ -57,24 +57,6 @@ def ingest_event_files(
     return spark.read.parquet(target_dir)
 
 
-def upsert_event_batch(store: TableStore, raw_batch: DataFrame, settings: Settings) -> DataFrame:
-    """Merge one micro-batch of raw events into the published silver events table.
-
-    The table itself is the deduplication state: the new version keeps, per
-    (user_id, event_type, event_ts), the smallest event_id over the table and
-    the batch.  That is exact for any lateness (a late row is merged like any
-    other, never dropped) and idempotent, so a replayed batch changes nothing.
-    Returns the batch's cleaned rows.
-    """
-    cleaned = silver.plausible(silver.parsed_events(raw_batch), settings)
-    if store.exists("silver_events"):
-        merged = merge_silver_events(store.read("silver_events"), raw_batch, settings, raw_batch.count())
-    else:
-        merged = silver.deduplicate_events(cleaned)
-    store.replace("silver_events", merged)
-    return cleaned
-
-
 def stream_silver_events(
     spark: SparkSession,
     source_dir: str,
@@ -83,13 +65,16 @@ def stream_silver_events(
     settings: Settings | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Maintain silver events from the raw event stream, one idempotent upsert per micro-batch."""
+    """Maintain silver events from the raw event stream, one idempotent upsert per micro-batch.
+
+    The table itself is the deduplication state, which is exact for any lateness.
+    """
     use_utc(spark)
     settings = settings or settings_from_conf(spark)
     raw = read_event_stream(spark, source_dir, max_files=max_files)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_event_batch(store, batch, settings)
+        merge_silver_events_into(store, batch, settings)
 
     _run(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
     return store.read("silver_events")
@@ -105,30 +90,24 @@ def stream_hourly_event_counts(
 ) -> DataFrame:
     """Silver events per UTC hour and event type, kept current as the stream arrives.
 
-    Each micro-batch is merged into silver events; then only the hour windows
-    the batch touched are recounted from that table and replaced in the counts
-    table, so a row arriving days late updates its own window.  Both steps are
-    idempotent, so a replayed batch leaves the same tables.
+    Each micro-batch is merged into silver events; then the dates that it touched, and no
+    others, are counted again, so a row arriving days late updates its own hour.  Both
+    steps are idempotent, so a replayed batch leaves the same tables.
     """
     use_utc(spark)
     settings = settings or settings_from_conf(spark)
     raw = read_event_stream(spark, source_dir, max_files=max_files)
-    hour = F.date_trunc("hour", "event_ts")
+    counts = "hourly_event_counts"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        cleaned = upsert_event_batch(store, batch, settings)
-        touched = cleaned.select(hour.alias("window_start")).distinct()
-        events = store.read("silver_events").withColumn("window_start", hour)
-        recount = events.join(touched, "window_start", "left_semi").groupBy("window_start", "event_type").agg(
-            F.count(F.lit(1)).alias("events")
-        )
-        if store.exists("hourly_event_counts"):
-            kept = store.read("hourly_event_counts").join(touched, "window_start", "left_anti")
-            recount = kept.unionByName(recount)
-        store.replace("hourly_event_counts", recount)
+        dates = merge_silver_events_into(store, batch, settings)
+        hours = store.read_parts("silver_events", dates).groupBy(
+            "event_date", F.date_trunc("hour", "event_ts").alias("window_start"), "event_type"
+        ).agg(F.count(F.lit(1)).alias("events"))
+        store.replace_parts(counts, hours, "event_date", dates)
 
     _run(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update))
-    return store.read("hourly_event_counts")
+    return store.read(counts).drop("event_date")
 
 
 def stream_activation_counts(
@@ -142,9 +121,9 @@ def stream_activation_counts(
 ) -> DataFrame:
     """Users newly activated per UTC day, from the event stream joined to the static user table.
 
-    A table keeps each user's first qualifying quiz; each batch lowers it where an
-    earlier one arrives, which moves the user to the earlier day, and then
-    publishes the daily counts.  A replayed batch changes nothing.
+    A table keeps each user's first qualifying quiz, in buckets of users.  Each batch lowers it
+    where an earlier one arrives, which moves the user to the earlier day, and counts the days
+    of the buckets that it touched again.  A replayed batch changes nothing.
     """
     use_utc(spark)
     settings = settings or settings_from_conf(spark)
@@ -155,19 +134,22 @@ def stream_activation_counts(
     )
     raw = read_event_stream(spark, source_dir, max_files=max_files)
     policy = JoinPolicy(None, split_rows=settings.skew_split_rows)
+    state, counts = "user_first_activation", "daily_activations"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         cleaned = silver.plausible(silver.parsed_events(batch), settings)
         quizzes = cleaned.where(F.col("event_type") == F.lit(settings.activation_event)).select("user_id", "event_ts")
         firsts = keyed_join(quizzes, signups, "user_id", "inner", policy, spread=["event_ts"]).where(
             F.col("event_ts") >= F.col("signup_at")
-        ).select("user_id", F.col("event_ts").alias("activated_at"))
-        if store.exists("user_first_activation"):
-            firsts = store.read("user_first_activation").unionByName(firsts)
-        store.replace("user_first_activation", firsts.groupBy("user_id").agg(F.min("activated_at").alias("activated_at")))
-        store.replace("daily_activations", store.read("user_first_activation").groupBy(
-            F.to_date("activated_at").alias("activation_date")
-        ).agg(F.count(F.lit(1)).alias("newly_activated_users")))
+        ).groupBy("user_id").agg(F.min("event_ts").alias("activated_at")).withColumn(BUCKET, user_bucket(settings))
+        buckets = [r[0] for r in firsts.select(BUCKET).distinct().collect()]
+        if store.exists(state):
+            firsts = store.read_parts(state, buckets).unionByName(firsts)
+        store.replace_parts(
+            state, firsts.groupBy("user_id", BUCKET).agg(F.min("activated_at").alias("activated_at")), BUCKET, buckets
+        )
+        days = store.read_parts(state, buckets).groupBy(BUCKET, F.to_date("activated_at").alias("activation_date")).count()
+        store.replace_parts(counts, days, BUCKET, buckets)
 
     _run(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
-    return store.read("daily_activations")
+    return store.read(counts).groupBy("activation_date").agg(F.sum("count").alias("newly_activated_users"))

@@ -79,15 +79,49 @@ def test_silver_merge_any_split_and_idempotent(spark, scratch, lake):
     assert rows(store.read("silver_events")) == rows(lake.silver_events)
 
 
-def test_gold_upsert_matches_full_rebuild(spark, lake):
+def test_one_day_batch_writes_one_date(spark, scratch, lake):
+    store = new_store(spark, scratch)
+    refresh.full_refresh(spark, lake.raw, store, lake.settings)
+    late = spark.createDataFrame(
+        [("new", "u", "search", "2024-03-05 10:00:00", None), ("bad", "u", "search", "never", None)], lake.raw["raw_events"].schema
+    )
+    refresh.merge_silver_events_into(store, late, lake.settings)
+    refresh.merge_silver_events_into(store, late, lake.settings)
+    assert [n for n in store._list_names(store.location("silver_events")) if "=" in n] == ["_part=2024-03-05"]
+    assert store.read("silver_events").count() == lake.silver_events.count() + 1
+
+
+def test_gold_batches_match_full_rebuild(spark, scratch, lake):
+    store = new_store(spark, scratch)
     parts = {name: split(df, 2) for name, df in lake.raw.items()}
-    first = {name: p[0] for name, p in parts.items()}
-    gold = refresh.upsert_gold(spark, None, first, first, lake.settings, touched_bound=10**6)
-    gold = refresh.upsert_gold(spark, gold, lake.raw, {n: p[1] for n, p in parts.items()}, lake.settings, touched_bound=10**6)
-    gold = refresh.upsert_gold(spark, gold, lake.raw, {n: p[1] for n, p in parts.items()}, lake.settings, touched_bound=10**6)
+    for i in (0, 1, 1):
+        gold = refresh.merge_gold_batch(store, {n: p[i] for n, p in parts.items()}, f"day-{i}", lake.settings)
     assert rows(gold.select(*lake.gold_user_metrics.columns)) == rows(lake.gold_user_metrics)
 
 
+def test_small_gold_batch_writes_only_its_buckets_and_survives_a_stop(spark, scratch, lake, monkeypatch):
+    store = new_store(spark, scratch)
+    refresh.merge_gold_batch(store, lake.raw, "all", lake.settings)
+    before = rows(store.read("gold_user_metrics"))
+    none = {name: df.limit(0) for name, df in lake.raw.items()}
+    user = lake.silver_users.where("signup_at is not null").select("user_id").first()[0]
+    paid = spark.createDataFrame([("sub_new", user, "pro", "9", "usd", "2024-05-30", None, None)], lake.raw["raw_subscriptions"].schema)
+    batch = none | {"raw_subscriptions": paid}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(refresh, "upsert_gold", stop)
+        with pytest.raises(RuntimeError):
+            refresh.merge_gold_batch(store, batch, "one", lake.settings)
+    assert rows(store.read("gold_user_metrics")) == before
+    refresh.merge_gold_batch(store, batch, "one", lake.settings)
+    assert len([n for n in store._list_names(store.location("gold_user_metrics")) if "=" in n]) == 1
+    changed = {r[0] for r in set(rows(store.read("gold_user_metrics"))) ^ set(before)}
+    assert changed <= {user} and store.read("gold_user_metrics").where(F.col("user_id") == user).first().paid == 1
+
+
 @pytest.fixture(scope="module")
 def event_files(spark, scratch, lake):
     folder = tempfile.mkdtemp(prefix="event-files-", dir=scratch)
