@@ -16,7 +16,10 @@ from cohortlake.functions.times import parse_event_time_lenient
 from cohortlake.lake import Lake
 from cohortlake.session import warehouse_dir
 from cohortlake.sources.store import TableStore
-from cohortlake.plans import activity, bias, marketing, profiling, quality, reports, revenue, silver, validation
+from cohortlake.plans import (
+    activity, bias, comparison, journeys, marketing, persons, profiling, quality, reports, revenue, silver, spelling, summaries,
+    validation,
+)
 
 
 def _lake(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> Lake:
@@ -225,14 +228,15 @@ def dq_audit_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven scalar audits in one row."""
     lk = _lake(spark, data_dir)
     users_policy = lk.policy("raw_users")
+    events = lk.event_groups.where("is_silver")
     return quality.one_row(
         {
-            "orphan_events": quality.dq_orphan_events(lk.silver_events, lk.silver_users, users_policy),
-            "null_user_events": quality.dq_null_user_events(lk.bronze_events),
+            "orphan_events": quality.dq_orphan_events(events, lk.silver_users, users_policy),
+            "null_user_events": quality.null_user_events(lk.event_groups),
             "events_before_signup": quality.dq_events_before_signup(
-                lk.silver_events, lk.silver_users, users_policy
+                events, lk.silver_users, users_policy
             ),
-            "duplicate_event_rows": quality.dq_duplicate_events(lk.silver_events),
+            "duplicate_event_rows": quality.dq_duplicate_events(events),
             "flag_exposures_before_signup": quality.dq_flags_before_signup(
                 lk.silver_feature_flags, lk.silver_users, users_policy
             ),
@@ -253,15 +257,8 @@ def dq_utm_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates of the main raw-data defects."""
     lk = _lake(spark, data_dir)
-    candidates = silver.plausible(silver.parsed_events(lk.bronze_events), lk.settings)
     return quality.dq_issue_rates(
-        lk.bronze_events,
-        candidates,
-        lk.silver_events,
-        lk.silver_users,
-        lk.silver_marketing_clicks,
-        lk.silver_subscriptions,
-        lk.policy("raw_users"),
+        lk.event_groups, lk.silver_users, lk.silver_marketing_clicks, lk.silver_subscriptions, lk.policy("raw_users")
     )
 
 
@@ -430,6 +427,30 @@ def channel_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.channel_adjusted_lift(_lake(spark, data_dir).gold_user_metrics)
 
 
+def conversion_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users activated, in a trial and paying by each day since signup, per exposure group."""
+    lk = _lake(spark, data_dir)
+    return comparison.conversion_curves(lk.gold_user_metrics, lk.settings)
+
+
+def lift_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exposure group's lift over control with a 95 % interval."""
+    return comparison.lift_confidence_intervals(_lake(spark, data_dir).gold_user_metrics)
+
+
+def balanced_control_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel rates of each exposure group beside a control group weighted to match its traits."""
+    lk = _lake(spark, data_dir)
+    return comparison.balanced_control_comparison(lk.gold_user_metrics, lk.silver_events, lk.policy("raw_events"))
+
+
+def paths_before_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent orders of steps that users took before each funnel anomaly."""
+    lk = _lake(spark, data_dir)
+    events = silver.plausible(silver.parsed_events(lk.bronze_events, event_type=normalize_lower), lk.settings)
+    return journeys.paths_before_anomalies(lk.gold_user_metrics, events, lk.policy("raw_users"))
+
+
 # -- event activity -----------------------------------------------------------
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily events, active users and known active users."""
@@ -477,6 +498,12 @@ def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame
     return activity.approx_daily_distinct_users(_lake(spark, data_dir).silver_events)
 
 
+def active_users_by_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users of every range of months, estimated from stored daily summaries."""
+    daily = summaries.daily_summaries(_lake(spark, data_dir).silver_events)
+    return summaries.active_users_by_month_range(_written(spark, "daily_activity", daily))
+
+
 def event_sample_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded uniform sample of up to 1000 silver events per event type."""
     return activity.event_sample_by_type(_lake(spark, data_dir).silver_events)
@@ -517,6 +544,12 @@ def linear_campaign_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.linear_campaign_credit(lk.silver_marketing_clicks, lk.per_user_payments, lk.policy("raw_users"))
 
 
+def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of paying users that would be lost without each marketing channel."""
+    lk = _lake(spark, data_dir)
+    return journeys.channel_removal_effect(lk.silver_marketing_clicks, lk.per_user_payments, lk.policy("raw_users"))
+
+
 def revenue_by_plan_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions and booked amount per plan and currency."""
     return revenue.revenue_by_plan_currency(revenue.booked_subscriptions(_lake(spark, data_dir).bronze_subscriptions))
@@ -546,6 +579,17 @@ def event_time_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.event_time_format_profile(_lake(spark, data_dir).bronze_events)
 
 
+def label_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested corrections for misspelled countries and traffic sources."""
+    lk = _lake(spark, data_dir)
+    users, clicks = lk.silver_users, lk.silver_marketing_clicks
+    return spelling.label_misspellings(
+        spelling.label_counts("country", (users, "country")).unionByName(
+            spelling.label_counts("source", (users, "utm_source"), (clicks, "utm_source"))
+        )
+    )
+
+
 # -- identity and propensity --------------------------------------------------
 def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """User ids linked through shared emails or CRM ids, transitively."""
@@ -557,6 +601,16 @@ def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.duplicate_account_clusters(lk.silver_users, lk.policy("raw_users", "raw_users"))
 
 
+def person_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of lifecycle metrics per person, over all of their accounts."""
+    lk = _lake(spark, data_dir)
+    clusters = duplicate_account_clusters(spark, data_dir).checkpoint()
+    found = persons.person_metrics(
+        lk.user_exposures, lk.silver_events, lk.silver_subscriptions, clusters, lk.settings, lk.policy("raw_users")
+    )
+    return _written(spark, "gold_person_metrics", found)
+
+
 def paid_conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likelihood to pay from signup attributes and first-48-hour behaviour, with a fixed holdout."""
     from cohortlake.plans import propensity

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cohortlake.config import Settings, settings_from_conf
 from cohortlake.operators.joins import JoinPolicy, hot_keys
-from cohortlake.plans import bronze, gold, silver
-from cohortlake.session import use_utc
+from cohortlake.plans import bronze, gold, quality, silver
+from cohortlake.session import checkpoint_dir, use_utc
 from cohortlake.sources.raw import read_all_raw
 
 
@@ -124,6 +124,12 @@ class Lake:
     def silver_events(self) -> DataFrame:
         return silver.silver_events(self.bronze_events, self.settings)
 
+    @cached_property
+    def event_groups(self) -> DataFrame:
+        """Raw events as the audits count them, written once so that they are read once."""
+        checkpoint_dir(self.spark)
+        return quality.event_groups(self.bronze_events, self.settings).checkpoint()
+
     @cached_property
     def valid_users(self) -> DataFrame:
         return silver.valid_users(self.bronze_users)

@@ -11,10 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.config import Settings
 from cohortlake.functions.labels import percent
-from cohortlake.functions.text import is_blank, normalize_lower
+from cohortlake.functions.text import is_blank, normalize_lower, not_blank
+from cohortlake.functions.times import parse_event_time
+from cohortlake.operators.columns import with_columns_once
 from cohortlake.operators.joins import JoinPolicy, keyed_join
 from cohortlake.plans.gold import user_signups
+from cohortlake.plans.silver import is_plausible
+
+
+def event_groups(bronze_events: DataFrame, settings: Settings) -> DataFrame:
+    """Raw events counted by what the audits ask about them, in one pass.
+
+    Rows that pass the silver filters are grouped by user, type and time, so each group is a silver event
+    and ``copies`` how many raw rows stand for it; all others are counted by ``missing_user``.  Counts
+    in a table, unlike counters filled along the way, stay right when a task is repeated.
+    """
+    parsed = with_columns_once(bronze_events, ["event_id", "user_id", "event_type"], {"event_ts": parse_event_time(F.col("event_ts"))})
+    passes = not_blank("event_id") & not_blank("user_id") & F.coalesce(is_plausible(settings), F.lit(False))
+    return parsed.select(
+        is_blank("user_id").alias("missing_user"), passes.alias("is_silver"),
+        *[F.when(passes, F.col(c)).alias(c) for c in ("user_id", "event_type", "event_ts")],
+    ).groupBy("missing_user", "is_silver", "user_id", "event_type", "event_ts").agg(F.count("*").alias("copies"))
 
 
 def user_ids(users: DataFrame) -> DataFrame:
@@ -49,6 +68,11 @@ def dq_null_user_events(bronze_events: DataFrame) -> DataFrame:
     return bronze_events.agg(F.count_if(is_blank("user_id")).alias("null_user_events"))
 
 
+def null_user_events(groups: DataFrame) -> DataFrame:
+    """The same count from ``event_groups``."""
+    return groups.agg(F.coalesce(F.sum(F.when(F.col("missing_user"), F.col("copies"))), F.lit(0)).alias("null_user_events"))
+
+
 def dq_events_before_signup(events: DataFrame, users: DataFrame, policy: JoinPolicy, hot=None) -> DataFrame:
     """(event, user row) pairs with the event before that row's signup."""
     joined = keyed_join(
@@ -159,24 +183,17 @@ def issue_row(issue: str, df: DataFrame, affected, total) -> DataFrame:
 
 
 def dq_issue_rates(
-    bronze_events: DataFrame,
-    candidate_events: DataFrame,
-    events: DataFrame,
+    groups: DataFrame,
     users: DataFrame,
     clicks: DataFrame,
     subscriptions: DataFrame,
     policy: JoinPolicy,
     hot=None,
 ) -> DataFrame:
-    """Rates of the main raw-data defects, one row per issue.
-
-    ``candidate_events`` are the rows that pass every silver filter except
-    deduplication; the duplicate count is those rows minus silver events.
-    """
+    """Rates of the main raw-data defects, one row per issue, with the raw events as ``event_groups``."""
     count = F.count(F.lit(1))
-    candidates_and_kept = candidate_events.select(F.lit(1).alias("_c"), F.lit(0).alias("_k")).unionByName(
-        events.select(F.lit(0).alias("_c"), F.lit(1).alias("_k"))
-    )
+    events = groups.where("is_silver")
+    rows_of = F.coalesce(F.sum("copies"), F.lit(0))
     known = keyed_join(
         events.select("user_id", "event_ts", "event_type"),
         earliest_signups(users),
@@ -187,13 +204,10 @@ def dq_issue_rates(
         hot=hot,
     )
     rows = [
-        issue_row("missing_user_events", bronze_events, F.count_if(is_blank("user_id")), count),
         issue_row(
-            "duplicate_events",
-            candidates_and_kept,
-            F.coalesce(F.sum("_c") - F.sum("_k"), F.lit(0)),
-            F.coalesce(F.sum("_c"), F.lit(0)),
+            "missing_user_events", groups, F.coalesce(F.sum(F.when(F.col("missing_user"), F.col("copies"))), F.lit(0)), rows_of
         ),
+        issue_row("duplicate_events", events, rows_of - count, rows_of),
         issue_row("unknown_source_users", users, F.count_if(F.col("utm_source_origin") == "unknown"), count),
         issue_row("unlinked_clicks", clicks, F.count_if(F.col("user_id").isNull()), count),
         issue_row(

@@ -19,7 +19,7 @@ from cohortlake.config import Settings, settings_from_conf
 from cohortlake.lake import Lake
 from cohortlake.operators.joins import JoinPolicy, keyed_join
 from cohortlake.plans import profiling, silver
-from cohortlake.session import use_utc
+from cohortlake.session import checkpoint_dir, use_utc
 from cohortlake.sources.raw import RAW_COLUMNS
 from cohortlake.sources.store import TableStore
 
@@ -127,6 +127,47 @@ def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], store: TableS
     return counts
 
 
+# -- erasure and expiry -------------------------------------------------------
+LAYER_TABLES = (
+    *(name for name, _ in BRONZE_TABLES), "silver_marketing_clicks", "silver_events", "silver_feature_flags", "silver_users",
+    "silver_campaign_touches", "silver_quickstart_exposure", "silver_subscriptions", "gold_user_metrics",
+)
+
+
+def erase_users(store: TableStore, user_ids: DataFrame, settings: Settings, tables: tuple[str, ...] = LAYER_TABLES) -> DataFrame:
+    """Remove all rows of the given users (column ``user_id``, exact text) from the stored tables and their old versions.
+
+    Every value of a user in silver and gold follows from rows of that user alone, so what is left equals
+    tables built without them.  Returns rows before, erased and left for each table.  Erasing again
+    changes nothing, so a run that stopped is simply started again.  If a version from another run
+    or one being read remains, an error names it, since the users could still be read there.
+    """
+    checkpoint_dir(store.spark)
+    ids = user_ids.where(F.col("user_id").isNotNull()).select("user_id").distinct().checkpoint()
+    policy = JoinPolicy(ids.count(), settings.broadcast_max_rows, settings.skew_split_rows)
+    report, remaining = [], []
+    for name in tables:
+        table = store.read(name)
+        before = table.count()
+        kept = keyed_join(table, ids, "user_id", "left_anti", policy, spread=[c for c in table.columns if c != "user_id"])
+        if keyed_join(table, ids, "user_id", "left_semi", policy, spread=["user_id"]).isEmpty():
+            left = before
+        else:
+            store.rewrite(name, kept.select(*table.columns))
+            left = store.read(name).count()
+        report.append((name, before, before - left, left))
+        remaining += [f"{name}/{version} ({fate})" for version, fate in store.expire(name, 0).items() if fate not in ("current", "removed")]
+    if remaining:
+        raise RuntimeError(f"erased users can still be read in old versions: {', '.join(remaining)}")
+    return store.spark.createDataFrame(report, "table_name string, rows_before long, rows_erased long, rows_left long")
+
+
+def expire_versions(store: TableStore, seconds: float, tables: tuple[str, ...] = LAYER_TABLES) -> DataFrame:
+    """Remove old versions of the stored tables (see ``TableStore.expire``); one row per version with what became of it."""
+    fates = [(name, version, fate) for name in tables for version, fate in store.expire(name, seconds).items()]
+    return store.spark.createDataFrame(fates, "table_name string, version string, fate string")
+
+
 # -- incremental merges -------------------------------------------------------
 SILVER_EVENTS = "silver_events"
 BUCKET = "user_bucket"

@@ -91,12 +91,14 @@ def parsed_events(
     )
 
 
+def is_plausible(settings: Settings, ts: str = "event_ts") -> Column:
+    """Whether a time is after the floor and at or before the run clock (NULL for NULL)."""
+    return (F.col(ts) > micros_lit(settings.time_floor_micros)) & (F.col(ts) <= micros_lit(settings.as_of_micros))
+
+
 def plausible(df: DataFrame, settings: Settings, ts: str = "event_ts") -> DataFrame:
     """Keep times after the floor and at or before the run clock (drops NULL)."""
-    return df.where(
-        (F.col(ts) > micros_lit(settings.time_floor_micros))
-        & (F.col(ts) <= micros_lit(settings.as_of_micros))
-    )
+    return df.where(is_plausible(settings, ts))
 
 
 def deduplicate_events(events: DataFrame) -> DataFrame:
