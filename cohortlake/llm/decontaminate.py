@@ -111,7 +111,7 @@ def build_windows(items: pa.Table, known: np.ndarray, counts: np.ndarray) -> Win
                 sizes.append(size)
                 rarest = int(rarity[at : at + size].argmin())
                 offers.setdefault(int(hashes[at + rarest]), set()).add((rarest, window))
-            if item not in holders[window]:
+            if holders[window][-1:] != [item]:  # items come one after the other
                 holders[window].append(item)
     keys = sorted(offers)
     lengths = [len(offers[k]) for k in keys]

@@ -8,7 +8,8 @@ are frozen after training, so the exact code length of every (context, byte)
 pair is worked out once and scoring a text is one table look-up for each byte.
 The language with the shortest code wins.
 
-Training reads a bounded sample of labelled texts (``texts_per_language``);
+Training reads a bounded sample of labelled texts (``texts_per_language`` for each
+language, however many there are), from which texts over ``max_chars`` are left out;
 scoring reads every byte of every text.
 
 A null text, an empty text and a text without any letter get ``und`` and score

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cohortlake.llm.text import named
 from cohortlake.session import checkpoint_dir
 
 #: Shares are whole numbers that add up to about this, so rounding moves no source by a block in 10 ** 12 slots.
@@ -98,7 +99,7 @@ def scheduled(spark: SparkSession, sizes: pa.Table, weights: dict | None, block_
 def mix_sources(
     docs: DataFrame, weights: dict[str | None, float] | None = None, source: str = "source", text: str = "text",
     key: str = "doc_id", block_bytes: int = 1 << 18, cycle: int = 1000, run_rows: int = 20_000,
-    slots_per_shard: int = 256,
+    slots_per_shard: int = 256, most_blocks: int = 2_000_000,
 ) -> DataFrame:
     """All columns of ``docs`` with their place in the mix.
 
@@ -107,12 +108,15 @@ def mix_sources(
     stream.  Reading by (slot, start) gives the mix.  Without ``weights`` a source
     counts by the square root of its size, which lifts small sources; sources
     that ``weights`` leaves out get one slot of every ``cycle`` together, divided in
-    the same way.  Added columns replace columns of the same name.
+    the same way.  Added columns replace columns of the same name.  For more than
+    ``most_blocks`` blocks of text, the blocks are made larger, so the timetable has at most
+    so many rows, and one more for each source.
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     sizes = docs.groupBy(F.col(source).alias("_source")).agg(F.sum(size).alias("bytes"), F.count("*").alias("n"))
     sizes = sizes.toArrow().sort_by("_source")
     rows = sum(sizes.column("n").to_pylist())
+    block_bytes = max(block_bytes, -(-sum(sizes.column("bytes").to_pylist()) // most_blocks))
     # A struct, so that a null source equals itself in joins.
     slots = scheduled(docs.sparkSession, sizes, weights, block_bytes, cycle).withColumn(
         "_stream", F.struct("_source")
@@ -122,12 +126,11 @@ def mix_sources(
     # documents, so that no task has to add up the sizes of a whole source.
     kept = docs.drop("shard", "slot", "release", "deadline", "start")
     draw = F.xxhash64(F.col(key), F.col(text))
-    placed = kept.withColumns({
-        "_stream": F.struct(F.col(source).alias("_source")),
-        "_draw": draw,
-        "_run": F.pmod(F.shiftright(draw, 20), F.lit(max(1, -(-rows // run_rows)))),
-        "_size": size,
-    })
+    # The document's own columns are kept apart, so no name can clash.
+    placed = docs.select(
+        F.struct(*map(named, kept.columns)).alias("row"), F.struct(F.col(source).alias("_source")).alias("_stream"),
+        draw.alias("_draw"), F.pmod(F.shiftright(draw, 20), F.lit(max(1, -(-rows // run_rows)))).alias("_run"), size.alias("_size"),
+    )
     before = Window.partitionBy("_stream").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     run_starts = placed.groupBy("_stream", "_run").agg(F.sum("_size").alias("_bytes")).select(
         "_stream", "_run", F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_from")
@@ -138,7 +141,7 @@ def mix_sources(
     ).withColumn("start", F.col("_from") + F.col("_before")).withColumn("_block", F.floor(F.col("start") / block_bytes))
     timed = started.join(slots, ["_stream", "_block"])
     return timed.select(
-        *kept.columns, F.floor(F.col("slot") / slots_per_shard).alias("shard"), "slot", "release", "deadline", "start"
+        "row.*", F.floor(F.col("slot") / slots_per_shard).alias("shard"), "slot", "release", "deadline", "start"
     )
 
 

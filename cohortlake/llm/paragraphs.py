@@ -83,7 +83,7 @@ def repeated_paragraphs(
     sketched = sketches(noted, "content", ["key", "paragraph", "lead"], like).where("n_shingles > 0").checkpoint()
     # Common paragraphs have very many copies; one of each is enough to find what is similar.
     similar = near_duplicates(
-        found.select("content").distinct(), sketched.select("node", "n_shingles", "bands").distinct(), "content", like
+        found.select("content"), sketched.select("node", "n_shingles", "bands").distinct(), "content", like
     )
     placed = sketched.select("key", "paragraph", "lead", "n_shingles", "node").join(similar, "node", "left").withColumn(
         "label", F.coalesce("component", "node")

@@ -174,8 +174,9 @@ def near_duplicates(docs: DataFrame, sketched: DataFrame, text: str, like: Liken
             F.when(draw % F.col("members") < HUBS, everywhere).otherwise(F.array((draw % F.col("parts")).cast("int")))
         ).alias("part"),
     ).checkpoint()
-    texts = docs.select(F.xxhash64(F.coalesce(text, F.lit(""))).alias("node"), F.col(text).alias("text"))
-    placed = dealt.join(texts, "node").dropDuplicates(["node", "part"])
+    # Copies leave before the shuffle, so a common text is one row from each task.
+    texts = docs.select(F.xxhash64(F.coalesce(text, F.lit(""))).alias("node"), F.col(text).alias("text")).dropDuplicates(["node"])
+    placed = dealt.join(texts, "node")
     links = verified(placed.withColumn("probe", F.lit(None).cast("boolean")), ["component", "part"], like).checkpoint()
     if not dealt.where("parts > 1").isEmpty():
         links = links.unionByName(rest_of_large(dealt, links, texts, like))
@@ -204,8 +205,7 @@ def rest_of_large(dealt: DataFrame, links: DataFrame, texts: DataFrame, like: Li
         "node", "component", F.col("part").cast("long"), "group", F.lit(True).alias("probe")
     )
     pairs = against.unionByName(asked).groupBy("node", "component", "part", "group").agg(F.max("probe").alias("probe"))
-    placed = pairs.join(texts, "node").dropDuplicates(["node", "component", "part", "group"])
-    return verified(placed, ["component", "part", "group"], like)
+    return verified(pairs.join(texts, "node"), ["component", "part", "group"], like)
 
 
 def verified(placed: DataFrame, by: list[str], like: Likeness) -> DataFrame:

@@ -20,12 +20,9 @@ def balanced_sample(rows: DataFrame, label: str, key: list[str], per_label: int)
     a rerun or a lost executor picks the same ones.
     """
     rows = rows.where(F.col(label).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(1000).collect()}
-    share = F.lit(0.0)
-    for value, count in counts.items():
-        share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, per_label / count))).otherwise(share)
     draw = F.pmod(F.xxhash64(*key), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.where(draw < share)
+    shares = rows.groupBy(F.col(label).alias("_label")).agg((F.lit(float(per_label)) / F.count("*")).alias("_share"))
+    return rows.join(shares, (F.col(label) == F.col("_label")) & (draw < F.col("_share"))).drop("_label", "_share")
 
 
 def labelled_texts(

@@ -454,7 +454,7 @@ def without_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
         changed["n_chars"] = F.when(F.col("cut"), F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(
             F.col("row.n_chars")
         )
-    return kept.select(*[changed.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
+    return kept.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_substring_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,7 +88,12 @@ def each_piece(texts: pa.Table, function: Callable, limit: int = 1 << 19) -> lis
 
 def whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
     """The ``columns``, and all columns together as ``row``, where names that an operator adds can't clash."""
-    return docs.select(*columns, F.struct(*docs.columns).alias("row"))
+    return docs.select(*columns, F.struct(*map(named, docs.columns)).alias("row"))
+
+
+def named(column: str) -> Column:
+    """The column of exactly this name, whatever signs the name has."""
+    return F.col("`" + column.replace("`", "``") + "`")
 
 
 def map_texts(

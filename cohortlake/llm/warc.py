@@ -89,11 +89,15 @@ def with_first_copies(pages: DataFrame, least_bytes: int) -> DataFrame:
 
 def write_archives(
     pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 100,
-    records_per_archive: int = 5000,
+    archive_bytes: int = 1 << 28,
 ) -> None:
-    """Write (page_id, url, html) as gzipped WARC files into the new folder ``path``."""
+    """Write (page_id, url, html) as gzipped WARC files into the new folder ``path``.
+
+    An archive is closed once it has ``archive_bytes``, so a single larger record makes a larger one.
+    """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive = size = 0
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 columns = batch.slice(start, 256).to_pydict()
@@ -101,11 +105,19 @@ def write_archives(
                     gzip_member(make_record(page, url, html.encode(), digest, refers_to, date))
                     for page, url, html, digest, refers_to in zip(*columns.values())
                 ]
-                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["value"])
+                numbers = []
+                for member in members:
+                    if size and size + len(member) > archive_bytes:
+                        archive, size = archive + 1, 0
+                    size += len(member) + 1
+                    numbers.append(archive)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(numbers, pa.int32()), pa.array(members, pa.binary())], names=["archive", "value"]
+                )
 
     rows = with_first_copies(pages, least_bytes).select("page_id", "url", "html", "digest", "refers_to")
-    members = rows.mapInArrow(records, "value binary").select(F.col("value").cast("string"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_archive).text(path)
+    members = rows.mapInArrow(records, "archive int, value binary").select("archive", F.col("value").cast("string"))
+    members.write.partitionBy("archive").option("lineSep", "\0").text(path)
 
 
 def take_member(content: memoryview, at: int) -> tuple[bytes, int]:
@@ -218,16 +230,20 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                         [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema
                     )
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").option("recursiveFileLookup", True).load(path)
     return files.select("path", "content").mapInArrow(records, RECORDS)
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages into WARC archives, read them back, and describe each page's record."""
+    """Write all pages into WARC archives, read them back, and describe each page's record.
+
+    The archives are new, so a gap in them is an error.
+    """
     path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
     number = lambda name: F.nullif(F.regexp_replace(name, "^urn:page:", ""), F.lit("")).cast("long")
-    return read_archives(spark, path, with_payload=False).where("error is null").select(
-        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+    damaged = F.raise_error(F.concat(F.lit("damaged archive "), "archive", F.lit(": "), "error")).cast("long")
+    return read_archives(spark, path, with_payload=False).select(
+        F.when(F.col("error").isNull(), number("record_id")).otherwise(damaged).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"),
     )

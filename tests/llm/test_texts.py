@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlake.llm import decontaminate, language, mixing, quality, toxicity, warc
+from cohortlake.llm.samples import balanced_sample
 
 # Made-up vocabularies that stand for languages and for toxic words.
 TONGUES = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["krzak", "szept", "chmura", "żółć"], "cc": ["ngoma", "mbali", "watu", "njia"]}
@@ -121,7 +122,10 @@ def test_timetable_keeps_every_source_within_a_block():
 
 
 def test_mix_keeps_all_rows_and_windows(spark, folder):
-    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("slot", F.lit("clash"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns(
+        {name: F.lit("clash") for name in ("slot", "_from", "_size", "_run", "row", "meta.url", "a`b")}
+    )
+    assert set(mixing.mix_sources(docs).columns) == {*docs.columns, "shard", "release", "deadline", "start"}
     mixed = mixing.mix_sources(docs, {"s0": 3, "s1": 1}, block_bytes=500, cycle=20, run_rows=50).cache()
     assert mixed.count() == docs.count()
     assert mixed.where("slot < release or slot >= deadline").isEmpty()
@@ -149,6 +153,38 @@ def test_mix_schedules_thousands_of_sources_by_exact_weight(spark, monkeypatch,
     assert all(abs(n - 3000 * w / sum(weights.values())) < 1.01 for n, w in zip(early, weights.values()))
 
 
+def test_blocks_grow_with_the_corpus(spark):
+    docs = spark.range(500).selectExpr("id doc_id", "concat('s', id % 3) source", "repeat('x', 1000) text")
+    slots = mixing.mix_sources(docs, block_bytes=10, most_blocks=20).select("slot").distinct().count()
+    assert 15 < slots <= 23
+
+
+def test_every_language_is_learned(spark):
+    texts = spark.range(2400).selectExpr("repeat(concat('w', id % 1200, ' '), 3) text", "concat('l', id % 1200) lang")
+    assert balanced_sample(texts, "lang", ["text"], 2).select("lang").distinct().count() == 1200
+
+
+def test_archives_are_closed_by_size_and_gaps_are_errors(spark, tmp_path, monkeypatch):
+    rng = random.Random(6)
+    pages = [(i, "u", rng.randbytes(3000).hex()) for i in range(40)] + [(99, "u", rng.randbytes(30000).hex())]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(table, f"{tmp_path}/a", archive_bytes=20_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "a").rglob("part-*")]
+    assert len(sizes) > 8 and sorted(sizes)[-2] <= 20_100
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: (r.payload_bytes, r.payload_digest) for r in warc.page_archive(spark, str(tmp_path)).collect()}
+    assert found == {i: (len(t), hashlib.sha256(t.encode()).hexdigest()) for i, _, t in pages}
+
+    def damaged(member: bytes) -> bytes:  # deliberately corrupted, as a faulty disk would
+        return member[:30] + bytes([member[30] ^ 255]) + member[31:]
+
+    records = b"".join(damaged(warc.gzip_member(warc.make_record(i, "u", b"x", "", None, "2024"))) for i in range(2))
+    monkeypatch.setattr(warc, "write_archives", lambda pages, path: (pages.sparkSession.createDataFrame(
+        [(records.decode("latin-1"),)], "value string").write.text(path)))
+    with pytest.raises(Exception, match="damaged archive"):
+        warc.page_archive(spark, str(tmp_path)).collect()
+
+
 def test_a_record_with_a_very_long_url_is_read():
     url = "http://a/" + "x" * (3 << 20)
     record = warc.gzip_member(warc.make_record(1, url, b"text", "", None, "2024-01-01T00:00:00Z")) + b"\0"
