@@ -7,11 +7,13 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlake.llm import decontaminate, language, mixing, quality, toxicity, warc
 from cohortlake.llm.samples import balanced_sample
+from cohortlake.llm.text import flat
 
 # Made-up vocabularies that stand for languages and for toxic words.
 TONGUES = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["krzak", "szept", "chmura", "żółć"], "cc": ["ngoma", "mbali", "watu", "njia"]}
@@ -213,3 +215,22 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     ]
     gaps = [(r[0], r[1]) for r in rows if r[2]]
     assert gaps[0] == (len(members[0]), len(members[1])) and gaps[1][1] == 50
+
+
+def test_toxicity_windows_equal_a_plain_version_and_copies_count_once():
+    rng = random.Random(12)
+    # Made-up texts, among them empty ones, copies and a word that is longer than a window.
+    texts = ["", "  ", "a", "x" * 300 + " b c d", *[" ".join(rng.choice("abcdefgh") * 2 for _ in range(n)) for n in (3, 4, 50, 51)]]
+    texts += texts[-2:]
+    data, bounds = flat(pa.array(texts))
+    starts, ends, first = toxicity.windows(data, bounds)
+    whole = data.tobytes().decode()
+    for i, text in enumerate(texts):
+        own, words = [whole[a:b] for a, b in zip(starts[first[i] : first[i + 1]], ends[first[i] : first[i + 1]])], text.split()
+        groups = [" ".join(words[j : j + 3]) for j in range(0, len(words), 3)]
+        assert own == [g[j : j + 128] for g in groups for j in range(0, len(g), 128)]
+    # A text and its copy count once.
+    once = toxicity.usage(pa.table({"text": ["p q r s t"]}))
+    twice = toxicity.usage(pa.table({"text": ["p q r s t", "z", "p q r s t", "z"]}))
+    inner = lambda u: {w: n for w, n in zip(u.names, u.n.tolist()) if w in (b"q", b"r", b"s")}
+    assert inner(once) == inner(twice) == {b"q": 1, b"r": 1, b"s": 1}
