@@ -1,8 +1,9 @@
 """Exact n-gram Jaccard join of documents, with set-relation skipping.
 
 The join itself is in ``cohortlake.llm.resemblance``: an index over the rarest
-shingles whose lists are skipped in blocks, by size and by component, so that a
-set gets its answer from a very similar set that was answered before.
+shingles whose lists are skipped in blocks, by the shingle's position and by
+component, and in which a set takes over what a very similar set was found not to
+link with.
 """
 
 from __future__ import annotations

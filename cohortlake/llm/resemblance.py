@@ -17,7 +17,7 @@ Equal texts are one node throughout, however many copies there are.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -101,13 +101,17 @@ def sketches(docs: DataFrame, text: str, keep: list[str], like: Likeness) -> Dat
 def linked(sets: list[np.ndarray], percent: int, probe: np.ndarray | None = None) -> np.ndarray:
     """For each set the number of another one in its component (or its own), after an exact join.
 
-    Sets are taken by size.  An index leads from each of the rarest shingles of the
-    sets seen so far to the sets that hold it; a linked pair shares at least one.
-    Its lists are kept in blocks, one for each component and in order of size.
-    The part of a block that is too small to reach ``percent`` is skipped, and so
-    is the whole block once its component is linked: all its members give the
-    same answer as the one that linked.  With ``probe``, only pairs with at least one
-    set marked there are compared.
+    Sets are taken by size, their shingles by rarity.  An index leads from each of the rarest
+    shingles of the sets seen so far to the sets that hold it; a linked pair shares at least one.
+    Its lists are kept in blocks, one for each component, in order of size and of the shingle's
+    position in the set.  Three kinds of entries are skipped:
+
+    * those after the last position that leaves enough shingles for ``percent``, up to the next size;
+    * all of a component that is linked already;
+    * those that a very similar set has been compared with, if the shingles in which the two
+      differ are too few to make up for what was missing there.
+
+    With ``probe``, only pairs with at least one set marked there are compared.
     """
     count, lengths = len(sets), np.array([len(s) for s in sets])
     _, token, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -122,29 +126,53 @@ def linked(sets: list[np.ndarray], percent: int, probe: np.ndarray | None = None
             x = root[x]
         return x
 
-    index: dict[int, dict[int, tuple[list[int], list[int]]]] = {}
+    def entry(size: int, position: int = 0, member: int = 0) -> int:
+        return size << 64 | position << 32 | member
+
+    low = (1 << 32) - 1
+    index: dict[int, dict[int, list[int]]] = {}
+    # Of each component, one member with the sets it doesn't link with and the most it can share with each.
+    answers: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}
     for x in np.argsort(lengths, kind="stable").tolist():
         n = int(lengths[x])
         least = -(-n * percent // 100)
-        own = np.partition(rare_first[x], n - least)[: n - least + 1].tolist() if n > least else [int(rare_first[x].min())]
-        failed: set[int] = set()
-        for key in own:
-            for block, (members, sizes) in index.get(key, {}).items():
-                if find(block) == find(x):
+        own = np.sort(np.partition(rare_first[x], n - least)[: n - least + 1]).tolist()
+        failed: dict[int, int] = {}
+        derived: dict[int, int] = {}
+        for place, key in enumerate(own):
+            for component, block in index.get(key, {}).items():
+                if find(component) == find(x):
                     continue
-                for y in members[bisect_left(sizes, least):]:
+                at = bisect_left(block, entry(least))
+                while at < len(block):
+                    size, position, y = block[at] >> 64, block[at] >> 32 & low, block[at] & low
+                    needed = -(-percent * (n + size) // (100 + percent))
+                    if place > n - needed:
+                        break
+                    if position > size - needed:
+                        at = bisect_left(block, entry(size + 1), at)
+                        continue
+                    at += 1
                     if y in failed or probe is not None and not (probe[x] or probe[y]):
                         continue
-                    common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                    if 100 * common >= percent * (n + len(sets[y]) - common):
-                        root[max(find(x), find(y))] = min(find(x), find(y))
-                        break
-                    failed.add(y)
+                    common = derived.get(y, needed)
+                    if common >= needed:
+                        common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                    if common < needed:
+                        failed[y] = common
+                        continue
+                    similar = answers.pop(find(y), None)
+                    root[max(find(x), find(y))] = min(find(x), find(y))
+                    if similar is not None:
+                        answers[find(x)] = similar
+                        differ = n - len(np.intersect1d(sets[x], sets[similar[0]], assume_unique=True))
+                        derived |= zip(similar[1].tolist(), (similar[2] + differ).tolist())
+                    break
         home = find(x)
-        for key in own:
-            members, sizes = index.setdefault(key, {}).setdefault(home, ([], []))
-            members.append(x)
-            sizes.append(n)
+        if failed:
+            answers[home] = x, np.array(list(failed), np.int32), np.array(list(failed.values()), np.int32)
+        for place, key in enumerate(own):
+            insort(index.setdefault(key, {}).setdefault(home, []), entry(n, place, x))
     return np.array([find(x) for x in range(count)])
 
 

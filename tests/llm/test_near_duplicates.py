@@ -234,3 +234,25 @@ def test_empty_tables(spark):
     assert substrings.without_repeats(docs, "doc_id", "text").count() == 0
     assert paragraphs.repeated_paragraphs(docs).count() == 0
     assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_set_join_finds_the_components_of_all_pairs(percent):
+    rng = random.Random(percent)
+    for _ in range(60):
+        sets: list[set[int]] = []
+        for _ in range(rng.randrange(1, 40)):
+            if sets and rng.random() < 0.75:
+                near = rng.choice(sets) ^ {rng.randrange(60) for _ in range(rng.randrange(4))}
+                sets.append(near or {0})
+            else:
+                sets.append({rng.randrange(60) for _ in range(rng.randrange(1, 30))})
+        asked = [rng.random() < 0.4 for _ in sets]
+        for probe in (None, asked):
+            label = list(range(len(sets)))
+            for a, b in combinations(range(len(sets)), 2):
+                if (probe is None or probe[a] or probe[b]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                    low, high = sorted((label[a], label[b]))
+                    label = [low if x == high else x for x in label]
+            arrays = [np.array(sorted(s), np.uint64) for s in sets]
+            assert resemblance.linked(arrays, percent, None if probe is None else np.array(probe)).tolist() == label
