@@ -9,7 +9,8 @@ size of the intersection of their sets is at least ``percent`` times that of the
    chance that a pair agrees in no band, ``(1 - (percent / 100) ** rows) ** bands``.
 2. Within a candidate component, an exact join over the full sets finds the
    real links (see ``linked``).  Components of more than ``CHUNK`` shingles are
-   dealt out to several tasks.
+   dealt out to several tasks; what these leave apart is then compared
+   band by band, so the work grows with the number of texts and not with its square.
 3. The components of the real links are the result.
 
 Equal texts are one node throughout, however many copies there are.
@@ -207,33 +208,47 @@ def near_duplicates(docs: DataFrame, sketched: DataFrame, text: str, like: Liken
     placed = dealt.join(texts, "node")
     links = verified(placed.withColumn("probe", F.lit(None).cast("boolean")), ["component", "part"], like).checkpoint()
     if not dealt.where("parts > 1").isEmpty():
-        links = links.unionByName(rest_of_large(dealt, links, texts, like))
+        links = links.unionByName(rest_of_large(dealt, links, sketched, texts, like))
     return connected_components(links)
 
 
-def rest_of_large(dealt: DataFrame, links: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
-    """Links still missing in components that were dealt out: members outside the main one, against all."""
-    large = dealt.where("parts > 1")
+def rest_of_large(dealt: DataFrame, links: DataFrame, sketched: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
+    """Links still missing in components that were dealt out, between texts that share a band.
+
+    In each band, the texts outside the main class of their component are compared with all
+    others.  Bands whose texts are all in one class have nothing left to find, and
+    of bands with the same texts one is enough.
+    """
+    large = dealt.where("parts > 1").select("node", "component").distinct()
     found = connected_components(links).withColumnRenamed("component", "label")
-    labelled = large.select("node", "component", "parts").distinct().join(found, "node", "left").withColumn(
-        "label", F.coalesce("label", "node")
-    )
+    labelled = large.join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
     main = labelled.groupBy("component", "label").count().groupBy("component").agg(
         F.max_by("label", F.struct("count", "label")).alias("main")
     )
-    outside = labelled.join(main, "component").where("label != main").select(
-        "node", "component", "parts", F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts")).alias("group")
-    )
-    groups = outside.select("component", "group").distinct()
-    draw = F.pmod(F.xxhash64("node", F.lit(3)), F.col("parts"))
-    against = labelled.select("node", "component", draw.alias("part")).join(groups, "component").withColumn(
-        "probe", F.lit(False)
+    marked = labelled.join(main, "component").select("node", "label", (F.col("label") != F.col("main")).alias("probe"))
+    own = sketched.select("node", "n_shingles", "bands").dropDuplicates(["node"])
+    banded = marked.join(own, "node").select(
+        "node", "label", "probe", "n_shingles", F.explode(F.array_distinct("bands")).alias("band")
+    ).checkpoint()
+    asking = F.when(F.col("probe"), F.col("n_shingles"))
+    open_bands = banded.groupBy("band").agg(
+        F.ceil(F.sum("n_shingles") / CHUNK).alias("parts"), F.ceil(F.sum(asking) / CHUNK).alias("groups"),
+        F.count("*").alias("members"), F.bit_xor("node").alias("mark"), F.bit_xor(F.xxhash64("node")).alias("other_mark"),
+        (F.min("label") != F.max("label")).alias("open"),
+    ).where("open").groupBy("parts", "groups", "members", "mark", "other_mark").agg(F.min("band").alias("band"))
+    placed = banded.join(open_bands.select("band", "parts", "groups"), "band").withColumns({
+        "part": F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts")),
+        "group": F.pmod(F.xxhash64("node", F.lit(3)), F.col("groups")),
+    })
+    against = placed.select(
+        "node", "band", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"),
+        F.lit(False).alias("probe"),
     )
-    asked = outside.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "node", "component", F.col("part").cast("long"), "group", F.lit(True).alias("probe")
+    asked = placed.where("probe").select(
+        "node", "band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "group", "probe"
     )
-    pairs = against.unionByName(asked).groupBy("node", "component", "part", "group").agg(F.max("probe").alias("probe"))
-    return verified(pairs.join(texts, "node"), ["component", "part", "group"], like)
+    pairs = against.unionByName(asked).groupBy("node", "band", "part", "group").agg(F.max("probe").alias("probe"))
+    return verified(pairs.join(texts, "node"), ["band", "part", "group"], like)
 
 
 def verified(placed: DataFrame, by: list[str], like: Likeness) -> DataFrame:

@@ -256,3 +256,27 @@ def test_set_join_finds_the_components_of_all_pairs(percent):
                     label = [low if x == high else x for x in label]
             arrays = [np.array(sorted(s), np.uint64) for s in sets]
             assert resemblance.linked(arrays, percent, None if probe is None else np.array(probe)).tolist() == label
+
+
+def test_chains_of_weakly_similar_texts_take_work_in_proportion(spark, monkeypatch):
+    """Neighbours in a chain share seven tenths of their shingles: all are candidates, none link."""
+    monkeypatch.setattr(resemblance, "CHUNK", 2000)
+    monkeypatch.setattr(resemblance, "HUBS", 1)
+    compared, verified = [], resemblance.verified
+
+    def noted(placed, by, like):
+        compared.append(placed.count())
+        return verified(placed, by, like)
+
+    monkeypatch.setattr(resemblance, "verified", noted)
+    rng = random.Random(3)
+    totals = []
+    for size in (150, 300):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(18 * size + 100)]
+        chain = [(i, " ".join(words[18 * i : 18 * i + 100]), "") for i in range(size)]
+        found = resemblance.classes(frame(spark, chain), "doc_id", "text", resemblance.Likeness()).collect()
+        assert all(r["component_id"] == r["doc_id"] for r in found)
+        assert len(compared) == 2
+        totals.append(sum(compared))
+        compared.clear()
+    assert totals[1] < 2.5 * totals[0]
