@@ -131,12 +131,36 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def compare(unit: np.ndarray, copies: np.ndarray, side: np.ndarray, earlier: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def counted_before(linked: np.ndarray, start: int, holder: np.ndarray, leaf: np.ndarray, width: int = 1024) -> np.ndarray:
+    """Which linked pairs, of the vectors from ``start`` on with all, share an earlier leaf.
+
+    Vector ``holder[i]`` was in ``leaf[i]`` before; both are sorted by leaf.  Only leaves of
+    linked vectors are looked up, ``width`` at a time, so memory doesn't grow with their number.
+    """
+    one, other = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    common = np.intersect1d(leaf[np.isin(holder, one + start)], leaf[np.isin(holder, other)])
+    shared = np.zeros((len(one), len(other)), bool)
+    for some in np.split(common, range(width, len(common), width)) if len(common) else []:
+        near = slice(np.searchsorted(leaf, some[0]), np.searchsorted(leaf, some[-1], "right"))
+        marks = []
+        for rows in (one + start, other):
+            held = np.isin(holder[near], rows) & np.isin(leaf[near], some)
+            marks.append(np.zeros((len(rows), len(some)), np.float32))
+            marks[-1][np.searchsorted(rows, holder[near][held]), np.searchsorted(some, leaf[near][held])] = 1
+        shared |= marks[0] @ marks[1].T > 0
+    before = np.zeros(linked.shape, bool)
+    before[np.ix_(one, other)] = shared
+    return before
+
+
+def compare(
+    unit: np.ndarray, copies: np.ndarray, side: np.ndarray, holder: np.ndarray, leaf: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray]:
     """(linked vectors that no earlier leaf has counted, root of each vector's links) within a leaf.
 
     ``side`` tells the two blocks of a pair of blocks apart: only pairs across are
-    compared, or all pairs if there is one block.  ``earlier`` marks each
-    vector's earlier leaves.
+    compared, or all pairs if there is one block.  ``holder`` and ``leaf`` name the
+    earlier leaves of each vector, sorted by leaf.
     """
     count, links, near = len(unit), np.zeros(len(unit), np.int64), []
     across = side.any() and not side.all()
@@ -146,7 +170,7 @@ def compare(unit: np.ndarray, copies: np.ndarray, side: np.ndarray, earlier: np.
         linked[np.arange(len(linked)), np.arange(start, start + len(linked))] = False
         if across:
             linked &= side[part, None] != side[None, :]
-        fresh = linked & ~(earlier[part] @ earlier.T > 0) if linked.any() and earlier.shape[1] else linked
+        fresh = linked & ~counted_before(linked, start, holder, leaf) if linked.any() else linked
         links[part] = fresh @ copies
         near.append(np.packbits(linked, axis=1))
     root = np.arange(count)
@@ -233,13 +257,12 @@ def leaf_links(
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
         before = table.column("earlier").combine_chunks()
-        names, which = np.unique(before.flatten().to_numpy(), return_inverse=True)
-        marks = np.zeros((len(table), len(names)), np.float32)
-        marks[pc.list_parent_indices(before).to_numpy(), which] = 1
+        leaf, holder = before.flatten().to_numpy(), pc.list_parent_indices(before).to_numpy()
+        order = np.argsort(leaf, kind="stable")
         own, node = table.column("own").to_numpy(), table.column("node").to_numpy()
         links, root = compare(
             unit_rows(table.column("vector").combine_chunks()), table.column("copies").to_numpy(),
-            own != own.min(), marks, least,
+            own != own.min(), holder[order], leaf[order], least,
         )
         busy = (links > 0) | (root != np.arange(len(root)))
         yield pa.RecordBatch.from_arrays(

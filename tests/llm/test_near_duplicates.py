@@ -280,3 +280,16 @@ def test_chains_of_weakly_similar_texts_take_work_in_proportion(spark, monkeypat
         totals.append(sum(compared))
         compared.clear()
     assert totals[1] < 2.5 * totals[0]
+
+
+@pytest.mark.parametrize("width", [1, 7, 1024])
+def test_pairs_of_earlier_leaves_equal_a_plain_search(width):
+    rng = np.random.default_rng(4)
+    held = [set(rng.choice(60, rng.integers(0, 6), replace=False).tolist()) for _ in range(50)]
+    pairs = sorted((leaf, row) for row, leaves in enumerate(held) for leaf in leaves)
+    leaf, holder = np.array(pairs).T
+    linked = rng.random((20, 50)) < 0.1
+    found = vectors.counted_before(linked, 10, holder, leaf, width)
+    for i, j in zip(*np.nonzero(linked)):
+        assert found[i, j] == bool(held[10 + i] & held[j])
+    assert not vectors.counted_before(linked, 10, holder[:0], leaf[:0], width).any()
