@@ -185,13 +185,14 @@ def merge_silver_events_into(store: TableStore, new_raw_events: DataFrame, setti
     use_utc(store.spark)
     if store.exists(SILVER_EVENTS) and not store.in_parts(SILVER_EVENTS):
         store.replace_parts(SILVER_EVENTS, store.read(SILVER_EVENTS), "event_date", whole=True)
-    batch = silver.silver_events(new_raw_events.select(*RAW_COLUMNS["raw_events"]), settings)
+    batch = silver.plausible(silver.parsed_events(new_raw_events.select(*RAW_COLUMNS["raw_events"])), settings)
     # At most one row for each date between the time floor and the run clock.
-    dates = [r.event_date for r in batch.select("event_date").distinct().collect()]
+    dates = [r[0] for r in batch.select(F.to_date("event_ts")).distinct().collect()]
     if dates and store.exists(SILVER_EVENTS):
-        batch = silver.deduplicate_events(store.read_parts(SILVER_EVENTS, dates).unionByName(batch))
+        batch = store.read_parts(SILVER_EVENTS, dates).select(*batch.columns).unionByName(batch)
     if dates or not store.exists(SILVER_EVENTS):
-        store.replace_parts(SILVER_EVENTS, batch, "event_date", dates)
+        # Old and new rows are deduplicated together, so each is shuffled for it once.
+        store.replace_parts(SILVER_EVENTS, silver.deduplicate_events(batch), "event_date", dates)
     return dates
 
 
