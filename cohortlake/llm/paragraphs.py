@@ -11,6 +11,11 @@ The bands are tuned for recall: a pair at the threshold of 0.8 shares one with a
 and each component of similar paragraphs keeps its first one, by document id and
 place; the others are removals.
 
+A passage may also repeat inside longer lines that otherwise differ.  Of every 50 words in a row,
+the 25 in a row with the smallest hash are a mark.  Texts that share 50 words in a row thus share
+a mark, wherever the words stand.  Shared runs of 25 to 49 words are found only if a mark lies in them.
+The first place of a mark stays.
+
 A null or empty text has no paragraph.  A null document id comes after all others.
 Paragraphs that repeat within one document count like any others.
 """
@@ -19,16 +24,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlake.llm.resemblance import Likeness, near_duplicates, sketches
+from cohortlake.llm.resemblance import IN_WORD, Likeness, near_duplicates, sketches
+from cohortlake.llm.text import ASCII_LOWER, flat, gram_hashes, pieces, prefix_hashes, span_hashes, words
 from cohortlake.session import checkpoint_dir
 
 HIGH_RECALL = Likeness(size=5, percent=80, bands=12, rows=4)
 LEAST_WORDS = 20
+#: Every passage of this many words that stands in two places is found.
+PASSAGE_WORDS = 50
 
 
 def paragraphs_of(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, str, str]]:
@@ -100,13 +109,67 @@ def repeated_paragraphs(
     )
 
 
+def passage_marks(data: np.ndarray, bounds: np.ndarray, n_words: int = PASSAGE_WORDS) -> tuple[np.ndarray, ...]:
+    """(text, first byte, hash) of the marks of every text: the smallest half passage of each passage."""
+    lowered = ASCII_LOWER[data]
+    starts, ends, first = words(lowered, bounds, IN_WORD)
+    half = n_words // 2
+    grams = gram_hashes(span_hashes(prefix_hashes(lowered), starts, ends), half)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+    inside = np.flatnonzero(text[: len(text) - n_words + 1] == text[n_words - 1 :]) if len(text) >= n_words else []
+    if not len(inside):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    choices = np.lib.stride_tricks.sliding_window_view(grams, n_words - half + 1)
+    chosen = np.unique(inside + choices.argmin(axis=1)[inside])
+    return text[chosen], starts[chosen], grams[chosen].view(np.int64)
+
+
+def all_marks(docs: DataFrame, key: str, text: str, least_words: int) -> DataFrame:
+    """(key, paragraph in which it starts, first byte, mark) of every mark."""
+    frame = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.col(key).alias("key"))
+    schema = T.StructType([frame.schema["key"], *T.StructType.fromDDL("paragraph int, at long, mark long").fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                data, bounds = flat(piece.column(0))
+                row, at, mark = passage_marks(data, bounds)
+                breaks = np.flatnonzero(data == 10)
+                line = np.searchsorted(breaks, at) - np.searchsorted(breaks, bounds[row])
+                paragraph = np.zeros(len(row), np.int32)
+                for i in np.unique(row):
+                    own = slice(*np.searchsorted(row, [i, i + 1]))
+                    begins = np.array([0, *(p[0] for p in paragraphs_of(piece.column(0)[i].as_py(), least_words))])
+                    paragraph[own] = begins[np.searchsorted(begins, line[own], "right") - 1]
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column(1).take(pa.array(row)), pa.array(paragraph), pa.array(at - bounds[row]), pa.array(mark)],
+                    names=schema.names,
+                )
+
+    return frame.mapInArrow(run, schema)
+
+
+def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """Paragraphs that hold a passage which stands earlier, and the documents where it stands first."""
+    checkpoint_dir(docs.sparkSession)
+    marks = all_marks(docs, key, text, least_words).checkpoint()
+    place = F.struct(F.col("key").isNull().alias("unknown"), F.col("key").alias("id"), "at")
+    first = marks.groupBy("mark").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return marks.join(first, "mark").where(place != F.col("first")).select(
+        F.col("key").alias(key), "paragraph", F.col("first.id").alias(f"first_{key}")
+    ).distinct()
+
+
 def document_paragraph_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how many of its paragraphs repeat an earlier one, where they start, and whose they repeat."""
+    """For every document, how many of its paragraphs repeat earlier text, where they start, and whose text they repeat.
+
+    A paragraph counts once, whether it repeats as a whole or holds a passage that does.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    removed = repeated_paragraphs(docs).where("not kept").groupBy("doc_id").agg(
-        F.count("*").alias("n_removed"), F.sort_array(F.collect_list("paragraph")).alias("removed"),
-        F.sort_array(F.collect_set("first_doc_id")).alias("repeats"),
+    whole = repeated_paragraphs(docs).where("not kept").select("doc_id", "paragraph", "first_doc_id")
+    removed = whole.unionByName(repeated_passages(docs)).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("paragraph")).alias("removed"), F.sort_array(F.collect_set("first_doc_id")).alias("repeats"),
     )
     return docs.select("doc_id").join(removed, "doc_id", "left").select(
-        "doc_id", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "removed", "repeats"
+        "doc_id", F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"), "removed", "repeats"
     )

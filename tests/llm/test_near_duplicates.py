@@ -196,6 +196,19 @@ def test_paragraph_repeats_of_every_document(spark, tmp_path):
     assert found == {1: (0, None, None), 2: (2, [0, 1], [1]), 3: (0, None, None), 4: (0, None, None)}
 
 
+def test_passages_inside_longer_lines_are_found(spark, tmp_path):
+    rng = random.Random(17)
+    passages = [text_of(rng, 50) for _ in range(20)]
+    docs = [(i, f"{text_of(rng, 30)} {passages[i % 20]} {text_of(rng, rng.randrange(40))}") for i in range(40)]
+    docs += [(40 + i, f"{text_of(rng, 25)}\n{text_of(rng, 90)}") for i in range(20)]
+    docs.append((60, f"{text_of(rng, 21)}\n{text_of(rng, 40)} {passages[0]}"))
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.n_removed, r.removed, r.repeats) for r in paragraphs.document_paragraph_repeats(spark, str(tmp_path)).collect()}
+    alone = (0, None, None)
+    expected = {i: alone if i < 20 or i >= 40 else (1, [0], [i - 20]) for i in range(60)}
+    assert found == expected | {60: (1, [1], [0])}
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((150, 16))
