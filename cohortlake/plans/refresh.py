@@ -227,8 +227,10 @@ def upsert_gold(
     """
     touched = touched_user_ids(new_batches)
     policy = JoinPolicy(touched_bound, (settings or Settings()).broadcast_max_rows)
+    # Gold has the users of raw_users alone, so the other inputs need no shuffle of their own to drop the rest.
     restricted = {
         name: keyed_join(df, touched, "user_id", "left_semi", policy, spread=list(RAW_COLUMNS[name]))
+        if policy.broadcastable or name == "raw_users" else df
         for name, df in all_raw.items()
     }
     bounds = {name: df.count() for name, df in all_raw.items()}
@@ -254,7 +256,7 @@ def merge_gold_batch(
     named = {name: df.where(F.col("user_id").isNotNull()).withColumn(BUCKET, user_bucket(settings)) for name, df in new_batches.items()}
     for name, df in named.items():
         store.replace_parts(f"received_{name}", df, BUCKET, range(settings.user_buckets), batch_id)
-    buckets = [r[0] for r in touched_user_ids(named).select(user_bucket(settings)).distinct().collect()]
+    buckets = sorted({r[0] for df in named.values() for r in df.select(BUCKET).distinct().collect()})
     if store.exists(gold) and not buckets:
         return store.read(gold).drop(BUCKET)
     received = {name: store.read_parts(f"received_{name}", buckets).drop(BUCKET) for name in RAW_COLUMNS}
