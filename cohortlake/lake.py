@@ -82,14 +82,15 @@ class Lake:
         counts bound every fact table joined on user_id.  Counting raw
         columns is a cheap scan, and it spares each join from computing its
         fact side twice.  The list is only used when a join is not broadcast.
+        It is short and every such join needs it, so it is counted once and kept.
         """
+        checkpoint_dir(self.spark)
         s = self.settings
         ids = None
         for df in self.raw.values():
             part = df.select("user_id")
             ids = part if ids is None else ids.unionByName(part)
-        return hot_keys(ids, "user_id", s.skew_split_rows)
-
+        return hot_keys(ids, "user_id", s.skew_split_rows).checkpoint()
 
     # -- bronze ---------------------------------------------------------------
     def bronze(self, raw_name: str) -> DataFrame:
