@@ -38,6 +38,8 @@ HIGH_RECALL = Likeness(size=5, percent=80, bands=12, rows=4)
 LEAST_WORDS = 20
 #: Every passage of this many words that stands in two places is found.
 PASSAGE_WORDS = 50
+#: Text whose marks are found in one go; the arrays for it take about 20 times as much memory.
+MARKED_BYTES = 1 << 19
 
 
 def paragraphs_of(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, str, str]]:
@@ -109,6 +111,19 @@ def repeated_paragraphs(
     )
 
 
+def first_smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the first smallest value among each ``width`` in a row.
+
+    Places of shorter runs are put together, so memory doesn't grow with the width.
+    """
+    best, covered = np.arange(len(values)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        left, right = best[:-step], best[step:]
+        best, covered = np.where(values[left] <= values[right], left, right), covered + step
+    return best
+
+
 def passage_marks(data: np.ndarray, bounds: np.ndarray, n_words: int = PASSAGE_WORDS) -> tuple[np.ndarray, ...]:
     """(text, first byte, hash) of the marks of every text: the smallest half passage of each passage."""
     lowered = ASCII_LOWER[data]
@@ -119,8 +134,7 @@ def passage_marks(data: np.ndarray, bounds: np.ndarray, n_words: int = PASSAGE_W
     inside = np.flatnonzero(text[: len(text) - n_words + 1] == text[n_words - 1 :]) if len(text) >= n_words else []
     if not len(inside):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    choices = np.lib.stride_tricks.sliding_window_view(grams, n_words - half + 1)
-    chosen = np.unique(inside + choices.argmin(axis=1)[inside])
+    chosen = np.unique(first_smallest(grams, n_words - half + 1)[inside])
     return text[chosen], starts[chosen], grams[chosen].view(np.int64)
 
 
@@ -131,7 +145,7 @@ def all_marks(docs: DataFrame, key: str, text: str, least_words: int) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, MARKED_BYTES):
                 data, bounds = flat(piece.column(0))
                 row, at, mark = passage_marks(data, bounds)
                 breaks = np.flatnonzero(data == 10)
@@ -154,7 +168,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     checkpoint_dir(docs.sparkSession)
     marks = all_marks(docs, key, text, least_words).checkpoint()
     place = F.struct(F.col("key").isNull().alias("unknown"), F.col("key").alias("id"), "at")
-    first = marks.groupBy("mark").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Once this is stored, Spark can split the join where very many texts share a mark.
+    first = marks.groupBy("mark").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     return marks.join(first, "mark").where(place != F.col("first")).select(
         F.col("key").alias(key), "paragraph", F.col("first.id").alias(f"first_{key}")
     ).distinct()

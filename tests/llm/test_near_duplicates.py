@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -209,6 +210,24 @@ def test_passages_inside_longer_lines_are_found(spark, tmp_path):
     assert found == expected | {60: (1, [1], [0])}
 
 
+def test_marks_take_memory_in_proportion_to_the_text():
+    data = np.frombuffer(text_of(random.Random(3), 200_000).encode(), np.uint8)
+    paragraphs.passage_marks(data, np.array([0, len(data)]))  # fills the cache of powers
+    tracemalloc.start()
+    text, at, _ = paragraphs.passage_marks(data, np.array([0, len(data)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) > 200_000 / 50 and peak < 30 * len(data)
+
+
+@pytest.mark.parametrize("width", [1, 2, 5, 26])
+def test_first_smallest_of_each_run(width):
+    values = np.random.default_rng(2).integers(0, 9, 300).astype(np.uint64)
+    expected = [i + int(values[i : i + width].argmin()) for i in range(300 - width + 1)]
+    assert paragraphs.first_smallest(values, width).tolist() == expected
+    assert len(paragraphs.first_smallest(values[: width - 1], width)) == 0
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((150, 16))
