@@ -299,10 +299,10 @@ def one_of_each(docs: DataFrame, key: str, text: str, like: Likeness) -> DataFra
     place = F.struct(F.col(key).isNull().alias("unknown"), F.col(key).alias("key"), "node")
     first = sketched.where("n_shingles > 0").join(found, "node", "left").groupBy(
         F.coalesce("component", "node").alias("label")
-    ).agg(F.min(place).alias("first")).select(F.col("first.node").alias("_node"), F.col("first.key").alias("_key"))
-    noted = whole_rows(docs, key).withColumn("node", F.xxhash64(F.coalesce(F.col(f"row.{text}"), F.lit(""))))
-    chosen = noted.join(
-        first, (F.col("node") == F.col("_node")) & F.col(key).eqNullSafe(F.col("_key")), "left_semi"
-    ).dropDuplicates(["node"])
-    wordless = sketched.where("n_shingles = 0").select("node").distinct()
-    return chosen.select("row").unionByName(noted.join(wordless, "node", "left_semi").select("row")).select("row.*")
+    ).agg(F.min(place).alias("place")).select("place")
+    body = F.coalesce(F.col(f"row.{text}"), F.lit(""))
+    rows = whole_rows(docs, key).withColumn("node", F.xxhash64(body)).select(place.alias("place"), "row")
+    has_words = body.rlike(r"[^\t-\r ]")
+    # Whole documents are shuffled once: the join and the removal of repeated rows go by the same column.
+    chosen = rows.where(has_words).join(first, "place", "left_semi").dropDuplicates(["place"])
+    return chosen.select("row").unionByName(rows.where(~has_words).select("row")).select("row.*")

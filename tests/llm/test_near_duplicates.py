@@ -85,6 +85,18 @@ def test_one_of_each_class_stays_with_all_columns(spark, rows):
     assert sorted(r[0] for r in kept.collect()) == sorted({c for _, c in classes.values()} | wordless)
 
 
+def test_whole_documents_are_shuffled_once(spark, rows):
+    kept = resemblance.one_of_each(frame(spark, rows), "doc_id", "text", THREE_WORDS)
+    plan = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(re.match(r"[ :+|-]*", line)[0]) for line in plan]
+    dealt = 0
+    for i, line in enumerate(plan):
+        if "Exchange hashpartitioning" in line:
+            below = next(x for x in plan[i + 1 :] if "Project" in x or "Aggregate" in x or "Filter" in x)
+            dealt += " AS row#" in below or "row#" in below
+    assert dealt == 1
+
+
 def test_suffix_order_is_sorted():
     rng = np.random.default_rng(1)
     for n in [*range(12), 50, 301]:
