@@ -134,6 +134,28 @@ LAYER_TABLES = (
 )
 
 
+#: A list of hashed ids may have so many times the rows of other broadcast tables, which are wider.
+HASHED_IDS = 4
+
+
+def split_by_user(table: DataFrame, ids: DataFrame, policy: JoinPolicy) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` without the given users, and the user_id of all other rows.
+
+    If the list is too long to broadcast as text, its hashes are broadcast.  Rows whose user has no such hash stay
+    where they are, and only the others meet the list itself.
+    """
+    spread = [c for c in table.columns if c != "user_id"]
+    sure, open_rows = None, table
+    if not policy.broadcastable and policy.dims_rows_bound <= HASHED_IDS * policy.broadcast_max_rows:
+        hashes = F.broadcast(ids.select(F.xxhash64("user_id").alias("_hash")).distinct())
+        hashed = table.withColumn("_hash", F.xxhash64("user_id"))
+        sure = hashed.join(hashes, "_hash", "left_anti").select(*table.columns)
+        open_rows = hashed.join(hashes, "_hash", "left_semi").select(*table.columns)
+    kept = keyed_join(open_rows, ids, "user_id", "left_anti", policy, spread).select(*table.columns)
+    gone = keyed_join(open_rows.select("user_id"), ids, "user_id", "left_semi", policy, ["user_id"])
+    return kept if sure is None else sure.unionByName(kept), gone
+
+
 def erase_users(store: TableStore, user_ids: DataFrame, settings: Settings, tables: tuple[str, ...] = LAYER_TABLES) -> DataFrame:
     """Remove all rows of the given users (column ``user_id``, exact text) from the stored tables and their old versions.
 
@@ -149,11 +171,11 @@ def erase_users(store: TableStore, user_ids: DataFrame, settings: Settings, tabl
     for name in tables:
         table = store.read(name)
         before = table.count()
-        kept = keyed_join(table, ids, "user_id", "left_anti", policy, spread=[c for c in table.columns if c != "user_id"])
-        if keyed_join(table, ids, "user_id", "left_semi", policy, spread=["user_id"]).isEmpty():
+        kept, gone = split_by_user(table, ids, policy)
+        if gone.isEmpty():
             left = before
         else:
-            store.rewrite(name, kept.select(*table.columns))
+            store.rewrite(name, kept)
             left = store.read(name).count()
         report.append((name, before, before - left, left))
         remaining += [f"{name}/{version} ({fate})" for version, fate in store.expire(name, 0).items() if fate not in ("current", "removed")]

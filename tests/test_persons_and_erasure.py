@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlake import Lake, jobs
 from cohortlake.functions.text import normalize_lower
+from cohortlake.operators.joins import JoinPolicy
 from cohortlake.plans import persons, refresh
 from cohortlake.sources.store import TableStore
 from tests.golden import ROWS
@@ -69,6 +70,19 @@ def test_erased_users_are_gone_as_if_never_received(spark, scratch, lake):
         refresh.erase_users(store, lake.silver_users.select("user_id"), lake.settings)
 
 
+def test_long_lists_of_users_dont_shuffle_the_rows_of_others(spark):
+    # Made-up ids; one row has none.
+    table = spark.createDataFrame([(f"u{i % 50}" if i else None, i) for i in range(500)], "user_id string, n int")
+    ids = spark.createDataFrame([(f"u{i}",) for i in range(5)], "user_id string")
+    expected = [(u, n) for u, n in map(tuple, table.collect()) if u not in {f"u{i}" for i in range(5)}]
+    for limit in (5, 2, 1):  # broadcast as text, as hashes, and not at all
+        kept, gone = refresh.split_by_user(table, ids, JoinPolicy(5, limit, 20))
+        assert rows(kept) == sorted(expected, key=str) and gone.count() == 500 - len(expected)
+    kept, _ = refresh.split_by_user(table, ids, JoinPolicy(5, 2, 20))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.splitlines()[0].startswith("Union") and "LeftAnti, (_hash" in plan
+
+
 def test_audits_read_raw_events_once(spark, small_dir):
     lk = Lake.from_folder(spark, small_dir)
     assert lk.event_groups.agg(F.sum("copies")).first()[0] == lk.raw["raw_events"].count()
